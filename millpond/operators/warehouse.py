@@ -138,7 +138,8 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(),
     first).  The first row opens a version; a row whose checked columns differ
     null-safely from the open version closes it and opens another.  Versions carry
     ``valid_from`` (the opening row's time) and ``valid_to`` (the time that closed
-    it, NULL while open).  Windows are per key, and a key's history is small, so
+    it, NULL while open); a version closed at its own opening instant is dropped,
+    so each key has one open version and no overlaps.  Windows are per key, and a key's history is small, so
     no task holds more than one entity's rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -152,9 +153,10 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(),
              .where(F.col("_first") | F.col("_chg")))
     wv = Window.partitionBy(*keys).orderBy(*order)
     out_cols = keys + [c for c in list(carry_cols) + list(check_cols) if c not in keys]
-    return opens.select(*out_cols,
-                        F.col(order_col).alias("valid_from"),
-                        F.lead(order_col).over(wv).alias("valid_to"))
+    versions = opens.select(*out_cols, F.col(order_col).alias("valid_from"),
+                            F.lead(order_col).over(wv).alias("valid_to"))
+    # A version opened and closed at the same instant was never visible.
+    return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key, check_cols, time_col: str,

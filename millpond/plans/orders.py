@@ -332,6 +332,25 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["status", "country"], "extracted_at", tie_cols=["status", "country"])
 
 
+ORDER_STATUS_HISTORY_SQL = "WITH " + STAGED_ORDERS_SQL + """,
+c AS (SELECT order_id, customer_id, odate, extracted_at, cstatus AS status,
+        CASE WHEN lower(trim(country)) IN ('korea','kr','south korea','대한민국') THEN 'South Korea'
+             WHEN lower(trim(country)) IN ('usa','us','united states') THEN 'USA'
+             WHEN lower(trim(country)) IN ('japan','jp') THEN 'Japan'
+             WHEN lower(trim(country)) IN ('china','cn') THEN 'China'
+             ELSE array_to_string(list_transform(string_split(lower(trim(country)), ' '),
+                                                 lambda w: upper(w[1:1]) || w[2:]), ' ') END AS country
+      FROM staged),
+o AS (SELECT *, lag(status) OVER w AS ps, lag(country) OVER w AS pc, row_number() OVER w AS rn FROM c
+      WINDOW w AS (PARTITION BY order_id, customer_id, odate ORDER BY extracted_at, status NULLS FIRST, country NULLS FIRST)),
+v AS (SELECT * FROM o WHERE rn = 1 OR status IS DISTINCT FROM ps OR country IS DISTINCT FROM pc),
+h AS (SELECT order_id AS original_order_id, customer_id, odate AS order_date, status, country, extracted_at AS valid_from,
+             lead(extracted_at) OVER (PARTITION BY order_id, customer_id, odate
+                                      ORDER BY extracted_at, status NULLS FIRST, country NULLS FIRST) AS valid_to
+      FROM v)
+SELECT * FROM h WHERE valid_to IS NULL OR valid_to > valid_from"""
+
+
 def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return W.star_schema(staged(spark, data_dir))
 
