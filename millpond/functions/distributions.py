@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millpond.functions.common import col_of
 
@@ -124,7 +125,7 @@ def t_quantile_value(p: float, dof: float) -> float:
     return q if upper else -q
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([t_quantile_value(a, b) if pd.notna(a) and pd.notna(b) else np.nan
                       for a, b in zip(p, dof)], dtype="float64")

@@ -47,14 +47,21 @@ def segment(df: DataFrame, by: list[str], ts: str, target_rows: int = TARGET_SEG
     into many.  The per-key widths are one small aggregate, broadcast after a
     size check.
     """
-    t = epoch_micros(ts)
+    return segment_on(df, by, epoch_micros(ts).cast("double"), target_rows)
+
+
+def segment_on(df: DataFrame, by: list[str], axis: Column, target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
+    """Add ``_seg`` from any numeric axis that is non-decreasing in the series order."""
     stats = (df.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(target_rows))
-                                        / F.col("_n")).cast("long"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(axis).alias("_t0"), F.max(axis).alias("_t1")))
+    width = (F.col("_t1") - F.col("_t0") + F.lit(1.0)) * F.lit(float(target_rows)) / F.col("_n")
     stats = stats.select(*by, "_t0", width.alias("_w"))
-    out = join_small(df, stats, by, "inner")
-    return out.withColumn(SEG, F.floor((t - F.col("_t0")) / F.col("_w")).cast("long")).drop("_t0", "_w")
+    if by:
+        out = join_small(df, stats, by, "inner")
+    else:
+        # A single series: its one-row summary is attached to every row.
+        out = df.crossJoin(F.broadcast(stats))
+    return out.withColumn(SEG, F.floor((axis - F.col("_t0")) / F.col("_w")).cast("long")).drop("_t0", "_w")
 
 
 def _order(order) -> list[Column]:
