@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millpond.session import BROADCAST_ROW_LIMIT
+from millpond.session import BROADCAST_ROW_LIMIT, cut_lineage
 
 
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a per-key summary onto a large table without shuffling the large side.
 
-    ``small`` is counted first; it is broadcast only when it holds at most
-    ``limit`` rows.  Beyond that the join shuffles both sides and adaptive
-    execution splits any hot key across tasks.
+    ``small`` is materialised once in the shared checkpoint folder (so its
+    upstream is not recomputed for the size check and again for the join) and
+    counted; it is broadcast only when it holds at most ``limit`` rows.  Beyond
+    that the join shuffles both sides and adaptive execution splits any hot key
+    across tasks.
     """
+    small = cut_lineage(small)
     if small.count() <= limit:
         return df.join(F.broadcast(small), on, how)
     return df.join(small, on, how)

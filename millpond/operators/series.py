@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from millpond.operators.relational import join_small
 
 SEG = "_seg"
-TARGET_SEGMENT_ROWS = 500_000
+TARGET_SEGMENT_ROWS = 200_000
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -39,29 +39,41 @@ def epoch_micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
 
 
-def segment(df: DataFrame, by: list[str], ts: str, target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
+def segment(df: DataFrame, by: list[str], ts: str, target_rows: int = TARGET_SEGMENT_ROWS,
+            stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``_seg``: a time segment of the key's series holding about ``target_rows`` rows.
 
     The segment width is the key's time span times ``target_rows / n``, so a
     sparse machine keeps its whole series in one segment while a dense one is cut
     into many.  The per-key widths are one small aggregate, broadcast after a
-    size check.
+    size check.  ``stats_from`` may name a cheaper frame with the same keys and
+    timestamps (say the raw table before deduplication, read for two columns):
+    the widths only need the density, not exact counts.
     """
-    return segment_on(df, by, epoch_micros(ts).cast("double"), target_rows)
+    return segment_on(df, by, epoch_micros(ts).cast("double"), target_rows,
+                      None if stats_from is None else stats_from.select(*by, epoch_micros(ts).cast("double").alias("_ax")),
+                      )
 
 
-def segment_on(df: DataFrame, by: list[str], axis: Column, target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
-    """Add ``_seg`` from any numeric axis that is non-decreasing in the series order."""
-    stats = (df.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(axis).alias("_t0"), F.max(axis).alias("_t1")))
+def segment_on(df: DataFrame, by: list[str], axis: Column, target_rows: int = TARGET_SEGMENT_ROWS,
+               stats_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_seg`` from any numeric axis that is non-decreasing in the series order.
+
+    ``stats_from`` holds the key columns and the axis as ``_ax``.
+    """
+    src, ax = (df, axis) if stats_from is None else (stats_from, F.col("_ax"))
+    stats = (src.groupBy(*by)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ax).alias("_t0"), F.max(ax).alias("_t1")))
     width = (F.col("_t1") - F.col("_t0") + F.lit(1.0)) * F.lit(float(target_rows)) / F.col("_n")
     stats = stats.select(*by, "_t0", width.alias("_w"))
     if by:
-        out = join_small(df, stats, by, "inner")
+        out = join_small(df, stats, by, "left")
     else:
         # A single series: its one-row summary is attached to every row.
         out = df.crossJoin(F.broadcast(stats))
-    return out.withColumn(SEG, F.floor((axis - F.col("_t0")) / F.col("_w")).cast("long")).drop("_t0", "_w")
+    # Rows outside the summarised range (possible with ``stats_from``) are clamped in.
+    seg = F.coalesce(F.floor((axis - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long")
+    return out.withColumn(SEG, F.greatest(seg, F.lit(0))).drop("_t0", "_w")
 
 
 def _order(order) -> list[Column]:
@@ -77,7 +89,9 @@ def _over_segments(by) -> Window:
 
 
 def _order_struct(order) -> Column:
-    return F.struct(*_order(order))
+    # A single order column is compared directly, which keeps aggregates hash-based.
+    cols = _order(order)
+    return cols[0] if len(cols) == 1 else F.struct(*cols)
 
 
 def _attach(df: DataFrame, seg_table: DataFrame, by) -> DataFrame:

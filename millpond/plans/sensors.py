@@ -23,6 +23,7 @@ from millpond.operators import series as S
 from millpond.operators.cleaning import dedupe_first, fill_group_mean, flag_duplicates
 from millpond.operators.profiling import box_summary, describe, histogram, key_profile, null_profile
 from millpond.operators.relational import join_small
+from millpond.session import cut_lineage
 from millpond.sources.tables import read_table
 
 TEMP_SENTINEL = -999.0
@@ -60,8 +61,17 @@ def clean_temperature(c="temperature") -> Column:
     return without_sentinel(c, TEMP_SENTINEL)
 
 
-def _segmented(df: DataFrame, target_rows: int) -> DataFrame:
-    return S.segment(df, KEY, "ts", target_rows)
+def _segmented(df: DataFrame, target_rows: int, raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cut each machine's series into segments and materialise the result once.
+
+    The segment widths come from a two-column read of the raw table.  The
+    segmented frame feeds several windows and per-segment aggregates; storing it
+    in the checkpoint folder lets each of them read it instead of recomputing
+    the deduplication, and lets the job restart from it if an executor is lost.
+    """
+    if columns:
+        df = df.select(*columns)
+    return cut_lineage(S.segment(df, KEY, "ts", target_rows, stats_from=raw), "segmented_readings")
 
 
 # ---------------------------------------------------------------- outliers
@@ -365,7 +375,8 @@ FROM v JOIN m USING (machine_id)"""
 def temperature_step_changes(spark: SparkSession, data_dir: str, delta: float = 2.0,
                              target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Change from the machine's previous reading, labelled rise, fall or normal."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows)
+    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+                    readings(spark, data_dir), ["reading_id", "machine_id", "ts", "temperature", "_t"])
     out = S.lag_diff(df, KEY, ["ts"], "_t", "diff")
     return out.select("reading_id", "machine_id", "ts", "temperature", "diff",
                       A.step_label(F.col("diff"), delta).alias("change"))
@@ -381,7 +392,8 @@ SELECT reading_id, machine_id, ts, temperature, diff,
 def temperature_jump_counts(spark: SparkSession, data_dir: str, delta: float = 5.0,
                             target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Per machine, the number of consecutive temperature changes of at least ``delta``."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows)
+    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+                    readings(spark, data_dir), ["machine_id", "ts", "_t"])
     out = S.lag_diff(df, KEY, ["ts"], "_t", "diff")
     return (out.where(F.abs("diff") >= delta).groupBy("machine_id")
             .agg(F.count(F.lit(1)).alias("jumps")))
@@ -396,7 +408,8 @@ SELECT machine_id, count(*) AS jumps FROM d WHERE abs(diff) >= 5 GROUP BY 1"""
 def repair_sensor_readings(spark: SparkSession, data_dir: str,
                            target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Dedupe, treat bad values as missing, interpolate by row position, mark error rows -999."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows)
+    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+                    readings(spark, data_dir), ["reading_id", "machine_id", "ts", "status", "_t"])
     out = S.interpolate(df, KEY, ["ts"], "_t", "_fixed")
     is_error = F.coalesce(norm_lower("status") == "error", F.lit(False))
     return out.select("reading_id", "machine_id", "ts",
@@ -429,10 +442,12 @@ def early_warning(spark: SparkSession, data_dir: str, k: float = 2.0,
     In order: drop NULL and NaN temperatures, dedupe, turn -999 into missing,
     interpolate by row position within each machine, then label.
     """
-    base = readings(spark, data_dir).where(present("temperature").isNotNull())
-    df = dedupe(base).withColumn("_t", clean_temperature())
-    df = S.interpolate(_segmented(df, target_rows), KEY, ["ts"], "_t", "_fixed").drop(S.SEG)
-    df = df.withColumn("temperature", F.col("_fixed")).drop("_fixed", "_t")
+    raw = readings(spark, data_dir)
+    df = dedupe(raw.where(present("temperature").isNotNull())).withColumn("_t", clean_temperature())
+    df = S.interpolate(_segmented(df, target_rows, raw, ["reading_id", "machine_id", "ts", "_t"]),
+                       KEY, ["ts"], "_t", "_fixed").drop(S.SEG)
+    # The repaired series feeds both the limits and the labels: store it once.
+    df = cut_lineage(df.withColumn("temperature", F.col("_fixed")).drop("_fixed", "_t"))
     return A.control_limits(df, F.col("temperature"), KEY, k)
 
 
@@ -444,7 +459,8 @@ def early_warning_labels(spark: SparkSession, data_dir: str, publish: bool = Fal
         from millpond.sources.tables import publish_table
         publish_table(_hourly_means(labelled.select("machine_id", "ts", "temperature")), "early_warning_hourly")
         publish_table(_first_peak(labelled), "early_warning_peaks")
-        seg = _segmented(labelled.select("machine_id", "ts", "temperature"), target_rows)
+        seg = _segmented(labelled.select("machine_id", "ts", "temperature"), target_rows,
+                         readings(spark, data_dir))
         jumps = (S.lag_diff(seg, KEY, ["ts"], "temperature", "diff").where(F.abs("diff") >= 5.0)
                  .groupBy("machine_id").agg(F.count(F.lit(1)).alias("jumps")))
         publish_table(jumps, "early_warning_jumps")
@@ -478,7 +494,8 @@ FROM f JOIN s USING (machine_id)"""
 def rolling_temperature_mean(spark: SparkSession, data_dir: str, n: int = 3, min_periods: int = 2,
                              target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Trailing mean of the last ``n`` readings per machine, needing ``min_periods`` present values."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows)
+    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+                    readings(spark, data_dir), ["reading_id", "machine_id", "ts", "temperature", "_t"])
     out = S.rolling_mean(df, KEY, ["ts"], "_t", n, min_periods, "rolling_mean")
     return out.select("reading_id", "machine_id", "ts", "temperature", "rolling_mean")
 
@@ -494,7 +511,8 @@ def fill_pressure_gaps(spark: SparkSession, data_dir: str,
                        target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Missing pressure filled forward, backward and by time-weighted interpolation."""
     df = _segmented(deduped(spark, data_dir).withColumn("_p", present("pressure"))
-                    .withColumn("_x", S.epoch_micros("ts")), target_rows)
+                    .withColumn("_x", S.epoch_micros("ts")), target_rows, readings(spark, data_dir),
+                    ["reading_id", "machine_id", "ts", "pressure", "_p", "_x"])
     df = S.with_fill(df, KEY, ["ts"], F.col("_p"), "ffill", "forward")
     df = S.with_fill(df, KEY, ["ts"], F.col("_p"), "bfill", "backward")
     df = S.interpolate(df, KEY, ["ts"], "_p", "time_interp", axis="_x", extend_last=False)
@@ -520,7 +538,8 @@ FROM n"""
 def error_context_rows(spark: SparkSession, data_dir: str, k: int = 2,
                        target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """For each collector error reading, the readings up to ``k`` positions before and after it."""
-    df = _segmented(deduped(spark, data_dir), target_rows)
+    df = _segmented(deduped(spark, data_dir), target_rows, readings(spark, data_dir),
+                    ["reading_id", "machine_id", "ts", "temperature", "status"])
     flag = F.coalesce(norm_lower("status") == "error", F.lit(False))
     return S.context_rows(df, KEY, ["ts"], flag, k,
                           ["reading_id", "machine_id", "ts", "temperature", "status"])
@@ -537,7 +556,7 @@ FROM o JOIN p ON p.machine_id = o.machine_id AND p.pos = o.fpos + o."offset\""""
 def machine_run_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                          target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Run sessions per machine, split at silences longer than ``gap_minutes``."""
-    df = _segmented(deduped(spark, data_dir).select("machine_id", "ts"), target_rows)
+    df = _segmented(deduped(spark, data_dir).select("machine_id", "ts"), target_rows, readings(spark, data_dir))
     return S.sessions(df, KEY, "ts", gap_minutes * 60).select(
         "machine_id", "session_start", "session_end", "readings")
 

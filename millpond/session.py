@@ -71,11 +71,14 @@ def new_run_folder(root: str, name: str) -> str:
     return f"{root}/{name}/run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Later stages then restart from the stored files, not from the source scan,
-    when an executor is lost.
+    Later stages restart from the stored files, not from the source scan, when
+    an executor is lost, and every branch of a plan that reads the copy reads
+    only the columns it needs.  Each call writes to a fresh folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(checkpoint_root(spark) + "/tables", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
