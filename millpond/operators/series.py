@@ -133,13 +133,15 @@ def with_fill(df: DataFrame, by, order, value: Column, out: str, direction: str
             .drop("_loc", "_carry"))
 
 
-def with_position(df: DataFrame, by, order, out: str = "pos") -> DataFrame:
-    """``out`` = 1-based position of the row in its key's series."""
+def with_position(df: DataFrame, by, order, out: str = "pos", total_out: str | None = None) -> DataFrame:
+    """``out`` = 1-based position of the row in its key's series; ``total_out`` = the series length."""
     wl = _local(by, order)
     offsets = (df.groupBy(*by, SEG).agg(F.count(F.lit(1)).alias("_c"))
                .withColumn("_off", F.coalesce(F.sum("_c").over(
-                   _over_segments(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("_c"))
+                   _over_segments(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    if total_out:
+        offsets = offsets.withColumn(total_out, F.sum("_c").over(Window.partitionBy(*by)))
+    offsets = offsets.drop("_c")
     local = df.withColumn("_rn", F.row_number().over(wl))
     return (_attach(local, offsets, by).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_rn", "_off"))

@@ -301,7 +301,10 @@ def mann_whitney(df: DataFrame, group: Column, value: str, a: str, b: str,
     z = (F.abs(u_a - mu) - 0.5) / F.sqrt(var)
     p_norm = F.least(F.lit(1.0), 2.0 * normal_upper_p(z))
     exact = (F.least(n_a, n_b) <= 8) & (F.col("_max_t") == 1)
-    p = F.when(exact, _mw_exact_p(u_a, n_a, n_b)).otherwise(p_norm)
+    # Python UDFs are evaluated before the CASE chooses a branch, so the exact
+    # distribution only receives arguments when it is the branch that counts.
+    p_exact = _mw_exact_p(F.when(exact, u_a), F.when(exact, n_a), F.when(exact, n_b))
+    p = F.when(exact, p_exact).otherwise(p_norm)
     return s.select(n_a.cast("bigint").alias("n_a"), n_b.cast("bigint").alias("n_b"), u_a.alias("u_a"),
                     p.alias("p_value"))
 
@@ -331,54 +334,47 @@ def _poly(coefs: list[float], x: Column) -> Column:
 def shapiro_wilk(df: DataFrame, group: str, value: str, target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Shapiro-Wilk W and p per group (Royston's approximation); groups below 3 values give NULL.
 
-    Every value gets its rank in the group (segmented positions), its normal
-    score, and Royston's weight, computed as Columns; W is then one weighted sum
-    per group.  ``calibrated`` is false above 5000 values, beyond the method's range.
+    Each value gets its rank in the group (segmented positions) and its normal
+    score.  Royston's weights depend only on the group size and the two
+    outermost scores, so the numerator of W splits into per-group sums -- the
+    two outer differences and the score-weighted sum of the inner values --
+    and the whole test is one aggregate after ranking.  ``calibrated`` is false
+    above 5000 values, beyond the method's range.
     """
     vals = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(
         group, F.col(value).cast("double").alias("_x"), F.monotonically_increasing_id().alias("_tie"))
     # Ties among equal values are broken by an arbitrary id: W only depends on the sorted values.
     seg = S.segment_on(vals, [group], F.col("_x"), target_rows)
-    ranked = S.with_position(seg, [group], ["_x", "_tie"], "_r")
-    n_tab = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"),
-                                    (F.var_pop("_x") * F.count(F.lit(1))).alias("_ss"))
-    from millpond.operators.relational import join_small
-    rows = join_small(ranked.select(group, "_x", "_r"), n_tab, group, "inner")
-    n = F.col("n").cast("double")
-
-    def score(i: Column) -> Column:
-        return normal_quantile((i - 0.375) / (n + 0.25))
-
-    # Lower-half index of each rank and the sign of its weight.
-    low_i = F.least(F.col("_r"), F.col("n") + 1 - F.col("_r")).cast("double")
-    sign = F.when(F.col("_r") * 2 == F.col("n") + 1, 0.0).when(F.col("_r") * 2 > F.col("n"), 1.0).otherwise(-1.0)
-    rows = rows.withColumn("_m", score(low_i)).withColumn("_sign", sign).withColumn("_low_i", low_i)
-    per = rows.groupBy(group).agg(F.sum(F.col("_m") * F.col("_m")).alias("_summ2"))
-    # Weights depend on the group size and the first two scores only.
-    u = 1.0 / F.sqrt(n)
-    m1, m2 = score(F.lit(1.0)), score(F.lit(2.0))
-    coef = n_tab.join(per, group).select(
-        group, "n", "_mean", "_ss", F.col("_summ2"),
-        (_poly(SW_C1, u) - m1 / F.sqrt(F.col("_summ2"))).alias("_a1"),
-        (_poly(SW_C2, u) - m2 / F.sqrt(F.col("_summ2"))).alias("_a2"),
-        m1.alias("_m1"), m2.alias("_m2"))
-    fac = F.when(F.col("n") > 5,
-                 F.sqrt((F.col("_summ2") - 2 * F.col("_m1") ** 2 - 2 * F.col("_m2") ** 2)
-                        / (1 - 2 * F.col("_a1") ** 2 - 2 * F.col("_a2") ** 2))
-                 ).otherwise(F.sqrt((F.col("_summ2") - 2 * F.col("_m1") ** 2) / (1 - 2 * F.col("_a1") ** 2)))
-    coef = coef.withColumn("_fac", fac)
-    rows = join_small(rows.drop("n", "_mean", "_ss"), coef.select(group, "_a1", "_a2", "_fac"), group, "inner")
-    rows = join_small(rows, n_tab.select(group, F.col("n").alias("_n2")), group, "inner")
-    weight = (F.when(F.col("_n2") == 3, F.lit(math.sqrt(0.5)))
-              .when(F.col("_low_i") == 1, F.col("_a1"))
-              .when((F.col("_low_i") == 2) & (F.col("_n2") > 5), F.col("_a2"))
-              .otherwise(-F.col("_m") / F.col("_fac")))
-    num = rows.groupBy(group).agg(F.sum(F.col("_sign") * weight * F.col("_x")).alias("_num"))
-    out = n_tab.join(num, group, "left")
-    w = F.when(F.col("_ss") == 0, F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.col("_num") * F.col("_num") / F.col("_ss")))
-    out = out.withColumn("w", F.when(F.col("n") >= 3, w))
+    rows = S.with_position(seg, [group], ["_x", "_tie"], "_r", total_out="_n")
+    n = F.col("_n").cast("double")
+    low_i = F.least(F.col("_r"), F.col("_n") + 1 - F.col("_r"))
+    sign = (F.when(F.col("_r") * 2 == F.col("_n") + 1, 0.0)
+            .when(F.col("_r") * 2 > F.col("_n"), 1.0).otherwise(-1.0))
+    m = normal_quantile((low_i.cast("double") - 0.375) / (n + 0.25))
+    rows = rows.select(group, "_x", "_n", low_i.alias("_i"), sign.alias("_sg"), m.alias("_m"))
+    sx = F.col("_sg") * F.col("_x")
+    agg = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"),
+        (F.var_pop("_x") * F.count(F.lit(1))).alias("_ss"),
+        F.sum(F.col("_m") * F.col("_m")).alias("_summ2"),
+        F.sum(F.when(F.col("_i") == 1, sx)).alias("_d1"),
+        F.sum(F.when(F.col("_i") == 2, sx)).alias("_d2"),
+        F.sum(F.when(F.col("_i") == 2, -F.col("_m") * sx)).alias("_r2"),
+        F.sum(F.when(F.col("_i") >= 3, -F.col("_m") * sx)).alias("_r3"))
     nn = F.col("n").cast("double")
+    u = 1.0 / F.sqrt(nn)
+    m1 = normal_quantile((F.lit(1.0) - 0.375) / (nn + 0.25))
+    m2 = normal_quantile((F.lit(2.0) - 0.375) / (nn + 0.25))
+    a1 = _poly(SW_C1, u) - m1 / F.sqrt(F.col("_summ2"))
+    a2 = _poly(SW_C2, u) - m2 / F.sqrt(F.col("_summ2"))
+    fac_big = F.sqrt((F.col("_summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * a1 * a1 - 2 * a2 * a2))
+    fac_small = F.sqrt((F.col("_summ2") - 2 * m1 * m1) / (1 - 2 * a1 * a1))
+    r3 = F.coalesce(F.col("_r3"), F.lit(0.0))
+    num = (F.when(F.col("n") == 3, F.lit(math.sqrt(0.5)) * F.col("_d1"))
+           .when(F.col("n") > 5, a1 * F.col("_d1") + a2 * F.col("_d2") + r3 / fac_big)
+           .otherwise(a1 * F.col("_d1") + (F.coalesce(F.col("_r2"), F.lit(0.0)) + r3) / fac_small))
+    w = F.when(F.col("_ss") == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), num * num / F.col("_ss")))
+    out = agg.withColumn("w", F.when(F.col("n") >= 3, w))
     y = F.log(1 - F.col("w"))
     gamma = _poly(SW_G, nn)
     small_z = (-F.log(gamma - y) - _poly(SW_C3, nn)) / F.exp(_poly(SW_C4, nn))
