@@ -17,7 +17,7 @@ from millpond.functions.text import full_match_unicode
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
 from millpond.operators.profiling import schema_profile
-from millpond.operators.relational import crosstab_counts, pivot_sum, value_counts
+from millpond.operators.relational import crosstab_counts, join_small, pivot_sum, value_counts
 from millpond.sources.tables import publish_table, read_table
 
 EMAIL_PATTERN = r"^[\w.-]+@[\w.-]+\.\w+$"
@@ -261,13 +261,13 @@ FROM (SELECT DISTINCT region FROM s) r, (SELECT DISTINCT cstatus FROM s) c"""
 def order_value_vs_customer_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total against its customer's mean total.
 
-    The means are one grouped aggregate joined back on the customer id; the join
-    is sort-merge with adaptive skew splitting, so a customer with a large share
-    of the orders is spread over several tasks.
+    The means are one grouped aggregate (partial sums map-side) joined back on
+    the customer id through a size-checked broadcast, so a customer with a large
+    share of the orders never lands in a single task.
     """
     df = raw(spark, data_dir).where(F.col("customer_id").isNotNull())
     means = df.groupBy("customer_id").agg(F.avg(F.col("total_amount").cast("double")).alias("customer_mean"))
-    out = df.join(means, "customer_id")
+    out = join_small(df, means, "customer_id", "inner")
     ratio = F.when(F.col("customer_mean") != 0,
                    F.col("total_amount").cast("double") / F.col("customer_mean"))
     return out.select("order_id", "customer_id", "total_amount", "customer_mean",

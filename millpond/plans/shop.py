@@ -11,6 +11,7 @@ from millpond.functions.canonical import EXACT_REGION_GROUPS, classify_region
 from millpond.functions.parsing import iso_date
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
+from millpond.operators.relational import join_small
 from millpond.sources.tables import publish_table, read_table
 
 # DuckDB text of the shop-order staging step, shared by the reference queries below.
@@ -60,9 +61,13 @@ STAGE_SHOP_ORDERS_SQL = "WITH " + STAGED_SHOP_ORDERS_SQL + " SELECT * FROM so"
 
 
 def fact_orders(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
-    """Each staged order with its customer's company and country; orphans kept."""
+    """Each staged order with its customer's company and country; orphans kept.
+
+    The customer table is attached with a size-checked broadcast, so a customer
+    with a large share of the orders does not become one task.
+    """
     cust = staged_customers.select("customer_id", "company_name", F.col("country").alias("customer_country"))
-    return staged_orders.join(cust, "customer_id", "left").select(
+    return join_small(staged_orders, cust, "customer_id", "left").select(
         "order_id", "customer_id", "order_date", "ship_city", "ship_country", "company_name",
         "customer_country", "loaded_at")
 
@@ -121,11 +126,24 @@ SELECT order_id, order_date, loaded_at FROM so WHERE order_date > current_date""
 
 
 def shop_customer_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full outer match of customers and order rows on the exact customer id."""
+    """Full outer match of customers and order rows on the exact customer id.
+
+    Customer ids are unique, so the full match is the orders with their customer
+    attached (a size-checked broadcast left join) plus the customers no order
+    names (an anti join against the distinct order customer ids).  Unlike a
+    shuffled full outer join, neither part puts a busy customer in one task.
+    """
     c = customers(spark, data_dir).select("customer_id", "company_name")
     o = orders(spark, data_dir).select("order_id", F.col("customer_id").alias("order_customer_id"), "loaded_at")
-    return c.join(o, c["customer_id"] == o["order_customer_id"], "full").select(
-        "customer_id", "company_name", "order_id", "order_customer_id", "loaded_at")
+    keyed = c.withColumnRenamed("customer_id", "order_customer_id").withColumn("_matched", F.lit(True))
+    with_customer = (join_small(o, keyed, "order_customer_id", "left")
+                     .withColumn("customer_id", F.when(F.col("_matched"), F.col("order_customer_id"))))
+    matched_ids = o.select(F.col("order_customer_id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
+    lonely = c.join(matched_ids, "customer_id", "left_anti").select(
+        "customer_id", "company_name", F.lit(None).cast("string").alias("order_id"),
+        F.lit(None).cast("string").alias("order_customer_id"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    cols = ["customer_id", "company_name", "order_id", "order_customer_id", "loaded_at"]
+    return with_customer.select(*cols).unionByName(lonely.select(*cols))
 
 
 SHOP_CUSTOMER_ORDER_COVERAGE_SQL = """
