@@ -44,3 +44,11 @@ def spelling_kind(c) -> Column:
             .when(text.rlike(r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+)$"),
                   "float")
             .otherwise("text"))
+
+
+def parse_timestamp(c, fmt: str | None = None, strict: bool = False) -> Column:
+    """Zone-less timestamp from text; bad text fails when ``strict``, else becomes NULL."""
+    c = col_of(c)
+    if strict:
+        return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)
+    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") if fmt else c.try_cast("timestamp_ntz")

@@ -50,3 +50,11 @@ def split_part(c, sep: str, index: int) -> Column:
     """Element ``index`` (0-based) of the text split on the literal ``sep``; NULL past the end."""
     import re
     return F.get(F.split(col_of(c), re.escape(sep)), index)
+
+
+def snake_case(name: str) -> str:
+    """Column-name style change: ``OrderDate`` and ``orderDate`` become ``order_date``."""
+    import re
+    step = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", name)
+    step = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", step)
+    return re.sub(r"[\s-]+", "_", step).lower()

@@ -118,3 +118,24 @@ def concat_rows(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None, style: str | None = None) -> DataFrame:
+    """Rename by an explicit map, or every column to ``'lower'`` or ``'snake'`` case."""
+    from millpond.functions.text import snake_case
+    if mapping:
+        return df.withColumnsRenamed(mapping)
+    if style == "lower":
+        return df.toDF(*[c.lower() for c in df.columns])
+    if style == "snake":
+        return df.toDF(*[snake_case(c) for c in df.columns])
+    return df
+
+
+def slice_rows(df: DataFrame, order_by: list, start: int, stop: int) -> DataFrame:
+    """Rows ``start`` to ``stop - 1`` (0-based) in ``order_by`` order.
+
+    The slice is a sorted top-``stop`` with an offset, so only ``stop`` rows per
+    task travel to the final merge.
+    """
+    return df.orderBy(*order_by).offset(start).limit(max(0, stop - start))
