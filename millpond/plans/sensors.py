@@ -52,8 +52,19 @@ def dedupe(df: DataFrame) -> DataFrame:
     return dedupe_first(df, ["machine_id", "ts"], ["reading_id"])
 
 
-def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe(readings(spark, data_dir))
+def deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+            store: bool = False) -> DataFrame:
+    """Deduplicated readings, narrowed to ``columns`` first.
+
+    ``store`` writes the result once to the checkpoint folder for jobs that read
+    it twice (statistics first, then a label per reading), so the
+    deduplication shuffle runs once and a lost executor restarts from the copy.
+    """
+    df = readings(spark, data_dir)
+    if columns:
+        df = df.select(*columns)
+    out = dedupe(df)
+    return cut_lineage(out, "deduplicated_readings") if store else out
 
 
 def clean_temperature(c="temperature") -> Column:
@@ -78,7 +89,7 @@ def _segmented(df: DataFrame, target_rows: int, raw: DataFrame, columns: list[st
 
 def vibration_sigma_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Vibration outside the table-wide mean +- k sample standard deviations."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "vibration"], store=True)
     out = A.outlier_flags(df, present("vibration"), None, k_sigma=k, sigma_col="is_outlier")
     return out.select("reading_id", "machine_id", "ts", "vibration", "is_outlier")
 
@@ -93,7 +104,7 @@ FROM v, s"""
 
 def vibration_outliers_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vibration against each machine's own 3-sigma band and 1.5-IQR fences."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "vibration"], store=True)
     out = A.outlier_flags(df, present("vibration"), KEY, k_sigma=3.0, k_iqr=1.5)
     return out.select("reading_id", "machine_id", "ts", "vibration", "sigma_outlier", "iqr_outlier")
 
@@ -110,7 +121,7 @@ FROM v JOIN s USING (machine_id)"""
 
 def anomaly_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-sigma vibration anomalies per machine and hour of day, with their rate."""
-    df = A.outlier_flags(deduped(spark, data_dir), present("vibration"), KEY, k_sigma=3.0)
+    df = A.outlier_flags(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "vibration"], store=True), present("vibration"), KEY, k_sigma=3.0)
     return (A.rate_report(df, F.col("sigma_outlier"), ["machine_id", F.hour("ts").alias("hour")],
                           "anomalies", "anomaly_rate")
             .select("machine_id", "hour", "anomalies", "total", "anomaly_rate"))
@@ -132,8 +143,8 @@ def sensor_anomaly_audit(spark: SparkSession, data_dir: str, publish: bool = Fal
     Line and plant labels are standardised first.  With ``publish`` the
     per-machine report and the per-machine, per-hour report are written as tables.
     """
-    df = deduped(spark, data_dir).withColumn("line", normalize_label("line")) \
-        .withColumn("plant", normalize_label("plant"))
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "vibration", "line", "plant"], store=True) \
+        .withColumn("line", normalize_label("line")).withColumn("plant", normalize_label("plant"))
     flagged = A.outlier_flags(df, present("vibration"), KEY, k_sigma=3.0, k_iqr=1.5)
     per_machine = (flagged.groupBy("machine_id")
                    .agg(F.count(F.lit(1)).alias("total"),
@@ -186,7 +197,7 @@ FROM v JOIN s USING (machine_id)"""
 
 def temperature_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings strictly above their machine's registered limit (missing values are safe)."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"])
     limits = machines(spark, data_dir).select("machine_id", "max_temp")
     out = join_small(df, limits, "machine_id", "left")
     breach = F.coalesce(present("temperature") > F.col("max_temp"), F.lit(False))
@@ -201,7 +212,7 @@ FROM dedup d LEFT JOIN machines m ON d.machine_id = m.machine_id"""
 
 def near_capacity_readings(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """All readings of machines whose mean temperature exceeds ``ratio`` of their limit."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"], store=True)
     means = df.groupBy("machine_id").agg(F.avg(clean_temperature()).alias("mean_temperature"))
     qualifying = (means.join(machines(spark, data_dir).select("machine_id", "max_temp"), "machine_id")
                   .where(F.col("max_temp").isNotNull() & (F.col("mean_temperature") > ratio * F.col("max_temp"))))
@@ -218,7 +229,7 @@ SELECT reading_id, machine_id, ts, temperature, mean_temperature, max_temp FROM
 
 def machine_instability_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines ranked by temperature standard deviation, least stable first."""
-    df = deduped(spark, data_dir).withColumn("t", clean_temperature())
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("t", clean_temperature())
     stats = (df.where(F.col("t").isNotNull()).groupBy("machine_id")
              .agg(F.count("t").alias("n"), F.avg("t").alias("mean"), F.stddev_samp("t").alias("std"),
                   F.min("t").alias("min"), F.max("t").alias("max")))
@@ -375,7 +386,7 @@ FROM v JOIN m USING (machine_id)"""
 def temperature_step_changes(spark: SparkSession, data_dir: str, delta: float = 2.0,
                              target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Change from the machine's previous reading, labelled rise, fall or normal."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("_t", clean_temperature()), target_rows,
                     readings(spark, data_dir), ["reading_id", "machine_id", "ts", "temperature", "_t"])
     out = S.lag_diff(df, KEY, ["ts"], "_t", "diff")
     return out.select("reading_id", "machine_id", "ts", "temperature", "diff",
@@ -392,7 +403,7 @@ SELECT reading_id, machine_id, ts, temperature, diff,
 def temperature_jump_counts(spark: SparkSession, data_dir: str, delta: float = 5.0,
                             target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Per machine, the number of consecutive temperature changes of at least ``delta``."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("_t", clean_temperature()), target_rows,
                     readings(spark, data_dir), ["machine_id", "ts", "_t"])
     out = S.lag_diff(df, KEY, ["ts"], "_t", "diff")
     return (out.where(F.abs("diff") >= delta).groupBy("machine_id")
@@ -408,7 +419,7 @@ SELECT machine_id, count(*) AS jumps FROM d WHERE abs(diff) >= 5 GROUP BY 1"""
 def repair_sensor_readings(spark: SparkSession, data_dir: str,
                            target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Dedupe, treat bad values as missing, interpolate by row position, mark error rows -999."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature", "status"]).withColumn("_t", clean_temperature()), target_rows,
                     readings(spark, data_dir), ["reading_id", "machine_id", "ts", "status", "_t"])
     out = S.interpolate(df, KEY, ["ts"], "_t", "_fixed")
     is_error = F.coalesce(norm_lower("status") == "error", F.lit(False))
@@ -443,7 +454,7 @@ def early_warning(spark: SparkSession, data_dir: str, k: float = 2.0,
     interpolate by row position within each machine, then label.
     """
     raw = readings(spark, data_dir)
-    df = dedupe(raw.where(present("temperature").isNotNull())).withColumn("_t", clean_temperature())
+    df = dedupe(raw.where(present("temperature").isNotNull()).select("reading_id", "machine_id", "ts", "temperature")).withColumn("_t", clean_temperature())
     df = S.interpolate(_segmented(df, target_rows, raw, ["reading_id", "machine_id", "ts", "_t"]),
                        KEY, ["ts"], "_t", "_fixed").drop(S.SEG)
     # The repaired series feeds both the limits and the labels: store it once.
@@ -494,7 +505,7 @@ FROM f JOIN s USING (machine_id)"""
 def rolling_temperature_mean(spark: SparkSession, data_dir: str, n: int = 3, min_periods: int = 2,
                              target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Trailing mean of the last ``n`` readings per machine, needing ``min_periods`` present values."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_t", clean_temperature()), target_rows,
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("_t", clean_temperature()), target_rows,
                     readings(spark, data_dir), ["reading_id", "machine_id", "ts", "temperature", "_t"])
     out = S.rolling_mean(df, KEY, ["ts"], "_t", n, min_periods, "rolling_mean")
     return out.select("reading_id", "machine_id", "ts", "temperature", "rolling_mean")
@@ -510,7 +521,7 @@ FROM t WINDOW w AS (PARTITION BY machine_id ORDER BY ts ROWS BETWEEN 2 PRECEDING
 def fill_pressure_gaps(spark: SparkSession, data_dir: str,
                        target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Missing pressure filled forward, backward and by time-weighted interpolation."""
-    df = _segmented(deduped(spark, data_dir).withColumn("_p", present("pressure"))
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "pressure"]).withColumn("_p", present("pressure"))
                     .withColumn("_x", S.epoch_micros("ts")), target_rows, readings(spark, data_dir),
                     ["reading_id", "machine_id", "ts", "pressure", "_p", "_x"])
     df = S.with_fill(df, KEY, ["ts"], F.col("_p"), "ffill", "forward")
@@ -538,7 +549,7 @@ FROM n"""
 def error_context_rows(spark: SparkSession, data_dir: str, k: int = 2,
                        target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """For each collector error reading, the readings up to ``k`` positions before and after it."""
-    df = _segmented(deduped(spark, data_dir), target_rows, readings(spark, data_dir),
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature", "status"]), target_rows, readings(spark, data_dir),
                     ["reading_id", "machine_id", "ts", "temperature", "status"])
     flag = F.coalesce(norm_lower("status") == "error", F.lit(False))
     return S.context_rows(df, KEY, ["ts"], flag, k,
@@ -556,7 +567,7 @@ FROM o JOIN p ON p.machine_id = o.machine_id AND p.pos = o.fpos + o."offset\""""
 def machine_run_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                          target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Run sessions per machine, split at silences longer than ``gap_minutes``."""
-    df = _segmented(deduped(spark, data_dir).select("machine_id", "ts"), target_rows, readings(spark, data_dir))
+    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts"]).select("machine_id", "ts"), target_rows, readings(spark, data_dir))
     return S.sessions(df, KEY, "ts", gap_minutes * 60).select(
         "machine_id", "session_start", "session_end", "readings")
 
@@ -591,7 +602,7 @@ def resample_temperature_10min(spark: SparkSession, data_dir: str, minutes: int
     met with the bucket aggregate on (machine, bucket).
     """
     width = f"{minutes} minutes"
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"])
     bucket = F.window("ts", width).start.cast("timestamp_ntz")
     agg = (df.groupBy("machine_id", bucket.alias("bucket_start"))
            .agg(F.avg(clean_temperature()).alias("avg_temperature"), F.count(F.lit(1)).alias("readings")))
@@ -614,7 +625,7 @@ FROM g LEFT JOIN a ON a.machine_id = g.machine_id AND a.bucket_start = g.bucket_
 
 def hourly_means_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean of each measure per machine, for hours with readings."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature", "vibration", "pressure"])
     return (df.groupBy("machine_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
             .agg(F.avg(clean_temperature()).alias("avg_temperature"),
                  F.avg(without_sentinel("vibration", VIBRATION_SENTINEL)).alias("avg_vibration"),
@@ -630,7 +641,7 @@ FROM dedup GROUP BY 1, 2"""
 
 def hourly_means_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean temperature per standardised production line and plant."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature", "line", "plant"])
     return (df.groupBy(normalize_label("plant").alias("plant"), normalize_label("line").alias("line"),
                        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
             .agg(F.avg(clean_temperature()).alias("avg_temperature"), F.count(F.lit(1)).alias("readings")))
@@ -645,7 +656,7 @@ FROM dedup GROUP BY 1, 2, 3"""
 
 def bucket_mean_on_rows(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
     """Each reading with its machine's 15-minute bucket mean, and that mean on bucket-start rows only."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"])
     start = F.window("ts", f"{minutes} minutes").start.cast("timestamp_ntz")
     df = df.withColumn("_b", start)
     means = df.groupBy("machine_id", "_b").agg(F.avg(clean_temperature()).alias("bucket_mean"))
@@ -663,7 +674,7 @@ FROM b JOIN m USING (machine_id, bs)"""
 
 def peak_hour_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour of day with the highest mean temperature per machine (ties: the earliest hour)."""
-    df = deduped(spark, data_dir)
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"])
     by_hour = (df.groupBy("machine_id", F.hour("ts").alias("hour"))
                .agg(F.avg(clean_temperature()).alias("avg_temperature"))
                .where(F.col("avg_temperature").isNotNull()))
@@ -737,7 +748,7 @@ def sample_readings(spark: SparkSession, data_dir: str, n: int = 1000, seed: int
 
 def hottest_readings_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` hottest plausible readings across all machines, numbered 1 to k."""
-    df = deduped(spark, data_dir).withColumn("_t", clean_temperature()).where(F.col("_t").isNotNull())
+    df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("_t", clean_temperature()).where(F.col("_t").isNotNull())
     top = df.orderBy(F.col("_t").desc(), "ts", "reading_id").limit(k)
     w = Window.orderBy(F.col("_t").desc(), "ts", "reading_id")
     return top.select(F.row_number().over(w).alias("position"), "reading_id", "machine_id", "ts",
