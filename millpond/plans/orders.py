@@ -74,7 +74,7 @@ def net_profit_by_region_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 NET_PROFIT_BY_REGION_STATUS_SQL = "WITH " + STAGED_ORDERS_SQL + """
 SELECT region, cstatus AS status, count(*) AS orders,
-       sum(total_amount - discount_amount - refund_amount) AS net_profit
+       CAST(sum(total_amount - discount_amount - refund_amount) AS DECIMAL(30,2)) AS net_profit
 FROM staged GROUP BY 1, 2"""
 
 
@@ -223,7 +223,7 @@ def customers_over_spend(spark: SparkSession, data_dir: str, threshold: float =
 
 
 CUSTOMERS_OVER_SPEND_SQL = """
-SELECT customer_id, count(*) AS orders, sum(total_amount) AS total_spent
+SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_spent
 FROM raw_orders WHERE customer_id IS NOT NULL GROUP BY 1 HAVING sum(total_amount) > 25000"""
 
 
@@ -237,11 +237,11 @@ def monthly_revenue_by_status(spark: SparkSession, data_dir: str,
 
 MONTHLY_REVENUE_BY_STATUS_SQL = "WITH " + STAGED_ORDERS_SQL + """
 SELECT date_trunc('month', odate)::DATE AS month,
-  coalesce(sum(total_amount) FILTER (WHERE cstatus = 'pending'), 0) AS pending,
-  coalesce(sum(total_amount) FILTER (WHERE cstatus = 'shipped'), 0) AS shipped,
-  coalesce(sum(total_amount) FILTER (WHERE cstatus = 'delivered'), 0) AS delivered,
-  coalesce(sum(total_amount) FILTER (WHERE cstatus = 'cancelled'), 0) AS cancelled,
-  coalesce(sum(total_amount) FILTER (WHERE cstatus = 'returned'), 0) AS returned
+  CAST(coalesce(sum(total_amount) FILTER (WHERE cstatus = 'pending'), 0) AS DECIMAL(28,2)) AS pending,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE cstatus = 'shipped'), 0) AS DECIMAL(28,2)) AS shipped,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE cstatus = 'delivered'), 0) AS DECIMAL(28,2)) AS delivered,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE cstatus = 'cancelled'), 0) AS DECIMAL(28,2)) AS cancelled,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE cstatus = 'returned'), 0) AS DECIMAL(28,2)) AS returned
 FROM staged GROUP BY 1"""
 
 

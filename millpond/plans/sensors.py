@@ -132,7 +132,7 @@ v AS (SELECT *, CASE WHEN isnan(vibration) THEN NULL ELSE vibration END AS vv FR
 s AS (SELECT machine_id, avg(vv) AS m, stddev_samp(vv) AS sd FROM v GROUP BY 1),
 f AS (SELECT machine_id, hour(ts) AS hour,
              coalesce(vv < m - 3 * sd OR vv > m + 3 * sd, false) AS a FROM v JOIN s USING (machine_id))
-SELECT machine_id, hour, count(*) FILTER (WHERE a) AS anomalies, count(*) AS total,
+SELECT machine_id, CAST(hour AS INT) AS hour, count(*) FILTER (WHERE a) AS anomalies, count(*) AS total,
        count(*) FILTER (WHERE a) / count(*) AS anomaly_rate
 FROM f GROUP BY 1, 2"""
 
@@ -242,7 +242,7 @@ MACHINE_INSTABILITY_RANK_SQL = "WITH " + DEDUP_SQL + """,
 t AS (SELECT machine_id, """ + CLEAN_TEMP_SQL + """ AS t FROM dedup),
 s AS (SELECT machine_id, count(t) AS n, avg(t) AS mean, stddev_samp(t) AS std, min(t) AS min, max(t) AS max
       FROM t WHERE t IS NOT NULL GROUP BY 1)
-SELECT *, row_number() OVER (ORDER BY std DESC NULLS LAST, machine_id) AS rank FROM s"""
+SELECT *, CAST(row_number() OVER (ORDER BY std DESC NULLS LAST, machine_id) AS INT) AS rank FROM s"""
 
 
 def machine_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,8 +306,9 @@ def reading_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READING_KEY_PROFILE_SQL = """
 WITH c AS (SELECT reading_id, count(*) AS n FROM sensor_readings WHERE reading_id IS NOT NULL GROUP BY 1)
-SELECT coalesce(sum(n), 0) AS non_null, count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
-       coalesce(sum(n) FILTER (WHERE n > 1), 0) AS repeated_rows FROM c"""
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS non_null, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS repeated_rows FROM c"""
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -686,7 +687,7 @@ def peak_hour_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_HOUR_PER_MACHINE_SQL = "WITH " + DEDUP_SQL + """,
 h AS (SELECT machine_id, hour(ts) AS hour, avg(""" + CLEAN_TEMP_SQL + """) AS a FROM dedup GROUP BY 1, 2)
-SELECT machine_id, hour AS peak_hour, a AS avg_temperature FROM h WHERE a IS NOT NULL
+SELECT machine_id, CAST(hour AS INT) AS peak_hour, a AS avg_temperature FROM h WHERE a IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY a DESC, hour) = 1"""
 
 
