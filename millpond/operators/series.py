@@ -110,6 +110,18 @@ def with_lag(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
             .drop("_rn", "_lag", "_carry"))
 
 
+def with_lead(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
+    """``out`` = ``value`` of the next row of the key's series (NULL on the last row)."""
+    wl = _local(by, order)
+    seg_first = (df.groupBy(*by, SEG).agg(F.min_by(F.col(value), _order_struct(order)).alias("_first"))
+                 .withColumn("_carry", F.lead("_first").over(_over_segments(by))).drop("_first"))
+    local = (df.withColumn("_is_last", F.lead(F.lit(1)).over(wl).isNull())
+             .withColumn("_lead", F.lead(value).over(wl)))
+    return (_attach(local, seg_first, by)
+            .withColumn(out, F.when(F.col("_is_last"), F.col("_carry")).otherwise(F.col("_lead")))
+            .drop("_is_last", "_lead", "_carry"))
+
+
 def with_fill(df: DataFrame, by, order, value: Column, out: str, direction: str = "forward") -> DataFrame:
     """``out`` = the nearest non-null ``value`` at or before (forward) or at or after (backward) the row.
 

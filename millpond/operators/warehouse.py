@@ -18,6 +18,9 @@ from millpond.functions.canonical import canonical_country, canonical_status, cl
 from millpond.functions.common import col_of
 from millpond.functions.keys import surrogate_key
 from millpond.functions.parsing import iso_date
+from millpond.operators import series as S
+from millpond.operators.relational import join_small
+from millpond.session import cut_lineage
 
 STAGING_DATE_LO = dt.date(2024, 1, 1)
 STAGING_DATE_HI = dt.date(2025, 12, 31)
@@ -130,8 +133,8 @@ def current_order_state(staged: DataFrame) -> DataFrame:
     return latest_per_key(staged, "original_order_id", order, cols)
 
 
-def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(),
-                 carry_cols=()) -> DataFrame:
+def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(), carry_cols=(),
+                 target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Type-2 history: a new version whenever a checked column changes.
 
     Rows of one key are taken in ``order_col`` order (ties by ``tie_cols``, nulls
@@ -139,26 +142,48 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(),
     null-safely from the open version closes it and opens another.  Versions carry
     ``valid_from`` (the opening row's time) and ``valid_to`` (the time that closed
     it, NULL while open); a version closed at its own opening instant is dropped,
-    so each key has one open version and no overlaps.  Windows are per key, and a key's history is small, so
-    no task holds more than one entity's rows.
+    so each key has one open version and no overlaps.
+
+    Keys are split by size: a key with more than ``target_rows`` rows (there are
+    at most rows / target_rows of them) goes through segmented windows
+    (:mod:`millpond.operators.series`), every other key through plain windows
+    partitioned by key, which are bounded by the same limit.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = [F.col(order_col).asc()] + [F.col(c).asc_nulls_first() for c in tie_cols]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    changed = F.lit(False)
-    for c in check_cols:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    opens = (df.withColumn("_first", F.row_number().over(w) == 1)
-             .withColumn("_chg", changed)
-             .where(F.col("_first") | F.col("_chg")))
-    wv = Window.partitionBy(*keys).orderBy(*order)
+    order = [order_col] + list(tie_cols)
     out_cols = keys + [c for c in list(carry_cols) + list(check_cols) if c not in keys]
-    versions = opens.select(*out_cols, F.col(order_col).alias("valid_from"),
-                            F.lead(order_col).over(wv).alias("valid_to"))
+    base = df.select(*dict.fromkeys(out_cols + order)).withColumn(
+        "_chk", F.struct(*[F.col(c) for c in check_cols]))
+    heavy = (base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
+             .select(*keys))
+    heavy = cut_lineage(heavy, "heavy_keys")
+    if heavy.isEmpty():
+        light_part, heavy_part = base, None
+    else:
+        light_part = join_small(base, heavy, keys, "left_anti")
+        heavy_part = join_small(base, heavy, keys, "left_semi")
+    versions = _scd2_windows(light_part, keys, order)
+    if heavy_part is not None:
+        versions = versions.unionByName(_scd2_segmented(heavy_part, keys, order, order_col, target_rows))
+    versions = versions.select(*out_cols, F.col(order_col).alias("valid_from"), "valid_to")
     # A version opened and closed at the same instant was never visible.
     return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
 
 
+def _scd2_windows(base: DataFrame, keys, order) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+    opens = (base.withColumn("_prev", F.lag("_chk").over(w))
+             .where(F.col("_prev").isNull() | ~F.col("_chk").eqNullSafe(F.col("_prev"))))
+    return opens.withColumn("valid_to", F.lead(order[0]).over(w)).drop("_prev")
+
+
+def _scd2_segmented(base: DataFrame, keys, order, order_col: str, target_rows: int) -> DataFrame:
+    seg = S.segment(base, keys, order_col, target_rows)
+    lagged = S.with_lag(seg, keys, order, "_chk", "_prev")
+    opens = lagged.where(F.col("_prev").isNull() | ~F.col("_chk").eqNullSafe(F.col("_prev")))
+    return S.with_lead(opens, keys, order, order_col, "valid_to").drop("_prev", S.SEG)
+
+
 def scd2_merge(history: DataFrame, batch: DataFrame, key, check_cols, time_col: str,
                tie_cols=(), carry_cols=()) -> DataFrame:
     """Apply one snapshot run to a stored history (pure function of old state and batch).

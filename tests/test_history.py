@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from millpond.operators import warehouse as W
 from millpond.plans import orders as O
 from millpond.plans import shop as SH
+from millpond.session import cut_lineage
 
 KEY = ["original_order_id", "customer_id", "order_date"]
 
@@ -24,7 +25,8 @@ def _fold_history(staged, key, checks, time_col, ties, carry, chunks):
             history = W.scd2_history(batch, key, checks, time_col, ties, carry)
         else:
             history = W.scd2_merge(history, batch, key, checks, time_col, ties, carry)
-        history = history.cache()
+        # Each run's history is stored, as the per-extract job stores its table.
+        history = cut_lineage(history)
     return history
 
 
@@ -65,3 +67,12 @@ def test_upsert_is_idempotent_and_replaces_matches(spark):
     once = W.upsert(t, b, "k", ["ts"])
     assert _rows(once) == [(1, "a", 1), (2, "B", 2), (3, "C", 3)]
     assert _rows(W.upsert(once, b, "k", ["ts"])) == _rows(once)
+
+
+def test_history_is_the_same_when_every_entity_is_cut_into_segments(spark, odd):
+    staged = SH.stage_orders(SH.orders(spark, odd))
+    args = (["order_id"], ["ship_city", "ship_country"], "loaded_at", ["ship_city", "ship_country"],
+            ["customer_id", "order_date"])
+    whole = W.scd2_history(staged, *args)
+    cut = W.scd2_history(staged, *args, target_rows=1)
+    assert _rows(cut) == _rows(whole)
