@@ -20,15 +20,29 @@ def dedupe_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(first.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
-def flag_duplicates(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def flag_duplicates(df: DataFrame, keys: list[str], order: list[str],
+                    target_rows: int | None = None) -> DataFrame:
     """Add ``later_copy`` (every row but the first of its key) and ``in_set`` (key has several rows).
 
-    Windows are keyed by the full duplicate key, so a group is one set of copies.
+    Ordinary duplicate sets are numbered with a window keyed by the duplicate
+    key.  A set larger than ``target_rows`` (one reading delivered millions of
+    times) is numbered with segmented positions along the first order column,
+    so it is spread over many tasks.
     """
+    from millpond.operators import series as S
+    target_rows = target_rows or S.TARGET_SEGMENT_ROWS
+    light, heavy = S.split_heavy(df, keys, target_rows)
     w = Window.partitionBy(*keys).orderBy(*order)
     wk = Window.partitionBy(*keys)
-    return (df.withColumn("later_copy", F.row_number().over(w) > 1)
-            .withColumn("in_set", F.count(F.lit(1)).over(wk) > 1))
+    out = (light.withColumn("later_copy", F.row_number().over(w) > 1)
+           .withColumn("in_set", F.count(F.lit(1)).over(wk) > 1))
+    if heavy is not None:
+        seg = S.segment_on(heavy, keys, F.col(order[0]).cast("double"), target_rows)
+        pos = S.with_position(seg, keys, order, "_pos", total_out="_total")
+        out = out.unionByName(pos.withColumn("later_copy", F.col("_pos") > 1)
+                              .withColumn("in_set", F.col("_total") > 1)
+                              .drop("_pos", "_total", S.SEG))
+    return out
 
 
 def null_sentinels(df: DataFrame, sentinels: dict[str, float]) -> DataFrame:

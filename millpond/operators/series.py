@@ -250,3 +250,19 @@ def sessions(df: DataFrame, by, ts: str, gap_seconds: int) -> DataFrame:
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.count(F.lit(1)).alias("readings"))
             .drop("_session"))
+
+
+def split_heavy(df: DataFrame, keys: list[str], target_rows: int = TARGET_SEGMENT_ROWS):
+    """Split rows into (light, heavy): heavy keys hold more than ``target_rows`` rows.
+
+    Light keys are safe for a plain window partitioned by key; heavy keys (at
+    most rows / target_rows of them) need segmented windows.  ``heavy`` is None
+    when no key is heavy.
+    """
+    from millpond.session import cut_lineage
+    big = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
+           .select(*keys))
+    big = cut_lineage(big, "heavy_keys")
+    if big.isEmpty():
+        return df, None
+    return join_small(df, big, keys, "left_anti"), join_small(df, big, keys, "left_semi")

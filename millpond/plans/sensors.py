@@ -355,9 +355,11 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_READINGS_SQL = "WITH " + DEDUP_SQL + " SELECT * FROM dedup"
 
 
-def flag_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_duplicate_readings(spark: SparkSession, data_dir: str,
+                            target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Mark later copies of a (machine_id, ts) and every member of a repeated set."""
-    return (flag_duplicates(readings(spark, data_dir), ["machine_id", "ts"], ["reading_id", "ingested_at"])
+    df = readings(spark, data_dir).select("reading_id", "machine_id", "ts", "ingested_at")
+    return (flag_duplicates(df, ["machine_id", "ts"], ["reading_id", "ingested_at"], target_rows)
             .select("reading_id", "machine_id", "ts", "later_copy", "in_set"))
 
 
