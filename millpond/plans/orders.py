@@ -29,7 +29,7 @@ ENTRY_STATUSES = ["cancelled", "delivered", "pending", "shipped", "refunded"]
 ENTRY_COUNTRIES = ["Japan", "USA", "South Korea", "France", "Germany", "KR", "korea"]
 ENTRY_EARLIEST_DATE = dt.date(2024, 12, 1)
 
-# DuckDB text of the staging step, shared by the reference queries below.
+# DuckDB text of the staging step, shared by the equivalent SQL below.
 STAGED_ORDERS_SQL = r"""
 staged AS (
   SELECT *,

@@ -30,7 +30,7 @@ TEMP_SENTINEL = -999.0
 VIBRATION_SENTINEL = 99.99
 KEY = ["machine_id"]
 
-# DuckDB text of the deduplication step, shared by the reference queries below.
+# DuckDB text of the deduplication step, shared by the equivalent SQL below.
 DEDUP_SQL = """
 dedup AS (
   SELECT * FROM sensor_readings

@@ -14,7 +14,7 @@ from millpond.operators import warehouse as W
 from millpond.operators.relational import join_small
 from millpond.sources.tables import publish_table, read_table
 
-# DuckDB text of the shop-order staging step, shared by the reference queries below.
+# DuckDB text of the shop-order staging step, shared by the equivalent SQL below.
 STAGED_SHOP_ORDERS_SQL = r"""
 so AS (SELECT order_id, customer_id, CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date,
               ship_city, ship_country, loaded_at

@@ -136,7 +136,7 @@ def test_mann_whitney_exact_small_samples(spark):
 
 
 def royston_numpy(x):
-    """Plain NumPy version of Royston's Shapiro-Wilk for one sample (test reference)."""
+    """Plain NumPy version of Royston's Shapiro-Wilk for one sample (test baseline)."""
     from statistics import NormalDist
     x = np.sort(np.asarray(x, dtype=float))
     n = len(x)

@@ -1,4 +1,4 @@
-"""Staff, shop, log and history jobs against reference SQL on DuckDB."""
+"""Staff, shop, log and history jobs against equivalent SQL on DuckDB."""
 
 import pytest
 
@@ -34,6 +34,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_equivalent_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), sql, path)
