@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct pieces remembered by one Python worker; beyond it the memory starts anew.
@@ -40,7 +40,7 @@ def plain_words(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit token ids."""
+    """Encodes texts to unsigned 32-bit token ids, little-endian as on all common processors."""
 
     def __init__(self, tokenizer_path: str, pieces: Callable[[str], list[str]]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -52,19 +52,26 @@ class TextEncoder:
     def _cut(self, text: str) -> list[str]:
         return [text] if _UNUSUAL_SPACE.search(text) else self.pieces(text)
 
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [self._cut(text) for text in texts]
-        missing = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        if len(self.known) + len(missing) > REMEMBERED_PIECES:
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-            missing = list({piece for pieces in cut for piece in pieces})
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(missing, encoded))
-        for pieces in cut:
-            yield b"".join(map(self.known.__getitem__, pieces))
-        for piece in missing:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self.known[piece]
+        cut, missing = [], {}
+        for text in texts:
+            pieces = self._cut(text)
+            found = list(map(self.known.get, pieces))
+            gaps, at = [], -1
+            for _ in range(found.count(None)):
+                at = found.index(None, at + 1)
+                gaps.append((at, pieces[at]))
+                missing[pieces[at]] = None
+            cut.append((found, gaps))
+        encoded = self.tokenizer.encode_batch_fast(list(missing), add_special_tokens=False)
+        new = {piece: array("I", e.ids).tobytes() for piece, e in zip(missing, encoded)}
+        for found, gaps in cut:
+            for at, piece in gaps:
+                found[at] = new[piece]
+        self.known.update((piece, ids) for piece, ids in new.items() if len(piece) <= LONGEST_REMEMBERED)
+        return [b"".join(found) for found, _ in cut]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, in order; none for NULL and for empty texts."""
