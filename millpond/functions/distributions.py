@@ -2,19 +2,15 @@
 
 Spark SQL has no distribution functions, but it ships Apache Commons Math, whose
 special functions are reached with ``reflect``.  These run on aggregated summary
-rows only, never per input row.  The t quantile, which Commons Math offers only
-as an instance method, is computed by a vectorised pandas UDF.
+rows only, never per input row.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millpond.functions.common import col_of
 
@@ -60,78 +56,19 @@ def chi2_upper_p(x, dof) -> Column:
     return _call(_GAMMA, "regularizedGammaQ", dof / 2.0, x / 2.0)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_quantile_value(p: float, dof: float) -> float:
-    """Quantile of Student's t (plain Python, for one summary value)."""
-    if p is None or dof is None or not (0.0 < p < 1.0) or not dof > 0:
-        return float("nan")
-    if p == 0.5:
-        return 0.0
-    upper = p > 0.5
-    tail = 1.0 - p if upper else p        # one-sided tail probability below 0.5
-    lo, hi = 0.0, 1.0
-    while 0.5 * regularized_beta(dof / (dof + hi * hi), dof / 2.0, 0.5) > tail:
-        hi *= 2.0
-        if hi > 1e300:
-            break
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if 0.5 * regularized_beta(dof / (dof + mid * mid), dof / 2.0, 0.5) > tail:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-13 * max(1.0, hi):
-            break
-    q = 0.5 * (lo + hi)
-    return q if upper else -q
-
-
-@F.pandas_udf(T.DoubleType())
-def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([t_quantile_value(a, b) if pd.notna(a) and pd.notna(b) else np.nan
-                      for a, b in zip(p, dof)], dtype="float64")
+def t_quantile(p, dof) -> Column:
+    """Quantile of Student's t law; for summary rows such as a fitted model.
 
+    Newton steps from the normal quantile of the upper tail; the density falls
+    there, so each step comes closer without passing the root.
+    """
+    p, dof = col_of(p).cast("double"), col_of(dof).cast("double")
+    upper = F.greatest(p, 1 - p)
+    log_scale = _call(_BETA, "logBeta", dof / 2, F.lit(0.5)) + F.log(dof) / 2
 
-def t_quantile(p, dof) -> Column:
-    """Quantile of Student's t law; for summary rows such as a fitted model."""
-    q = _t_quantile_udf(col_of(p).cast("double"), col_of(dof).cast("double"))
-    return F.when(~F.isnan(q), q)
+    def step(t: Column, _: Column) -> Column:
+        density = F.exp(-log_scale - (dof + 1) / 2 * F.log1p(t * t / dof))
+        return t + (upper - 1 + t_two_sided_p(t, dof) / 2) / density
+
+    quantile = F.aggregate(F.sequence(F.lit(1), F.lit(40)), normal_quantile(upper), step)
+    return F.when((p > 0) & (p < 1) & (dof > 0), F.signum(p - 0.5) * quantile)

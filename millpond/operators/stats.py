@@ -30,18 +30,17 @@ def _one_row(df: DataFrame, other: DataFrame) -> DataFrame:
 
 def two_proportion_z(xa: Column, na: Column, xb: Column, nb: Column) -> tuple[Column, Column]:
     """Pooled two-proportion z (a minus b, no continuity correction) and its two-sided p."""
-    pa, pb = xa / na, xb / nb
-    p0 = (xa + xb) / (na + nb)
-    den = F.sqrt(p0 * (1 - p0) * (1 / na + 1 / nb))
-    z = F.when(den > 0, (pa - pb) / den)
+    p0 = F.try_divide(xa + xb, na + nb)
+    den = F.sqrt(p0 * (1 - p0) * (F.try_divide(F.lit(1), na) + F.try_divide(F.lit(1), nb)))
+    z = F.try_divide(F.try_divide(xa, na) - F.try_divide(xb, nb), den)
     return z, normal_two_sided_p(z)
 
 
 def wald_interval(x: Column, n: Column, alpha: float = 0.05) -> tuple[Column, Column]:
     """Wald interval of a proportion, clipped to [0, 1]."""
-    rate = x / n
-    half = normal_quantile(F.lit(1 - alpha / 2)) * F.sqrt(rate * (1 - rate) / n)
-    return F.greatest(F.lit(0.0), rate - half), F.least(F.lit(1.0), rate + half)
+    rate = F.try_divide(x, n)
+    half = normal_quantile(F.lit(1 - alpha / 2)) * F.sqrt(F.try_divide(rate * (1 - rate), n))
+    return F.when(n > 0, F.greatest(F.lit(0.0), rate - half)), F.when(n > 0, F.least(F.lit(1.0), rate + half))
 
 
 def proportion_ci(df: DataFrame, group: str, outcome: str, alpha: float = 0.05) -> DataFrame:
@@ -77,16 +76,17 @@ def two_group_moments(df: DataFrame, group: Column, value: str, a: str, b: str)
 def student_t(n_a, n_b, mean_a, mean_b, v_a, v_b) -> tuple[Column, Column, Column]:
     """Pooled-variance t, its degrees of freedom and two-sided p."""
     dof = n_a + n_b - 2
-    sp2 = ((n_a - 1) * v_a + (n_b - 1) * v_b) / dof
-    t = (mean_a - mean_b) / F.sqrt(sp2 * (1 / n_a + 1 / n_b))
+    sp2 = F.try_divide((n_a - 1) * v_a + (n_b - 1) * v_b, dof)
+    t = F.try_divide(mean_a - mean_b, F.sqrt(sp2 * (F.try_divide(F.lit(1), n_a) + F.try_divide(F.lit(1), n_b))))
     return t, dof, t_two_sided_p(t, dof)
 
 
 def welch_t(n_a, n_b, mean_a, mean_b, v_a, v_b) -> tuple[Column, Column, Column]:
     """Unequal-variance t with Welch-Satterthwaite degrees of freedom and two-sided p."""
-    se2 = v_a / n_a + v_b / n_b
-    t = (mean_a - mean_b) / F.sqrt(se2)
-    dof = se2 * se2 / ((v_a / n_a) * (v_a / n_a) / (n_a - 1) + (v_b / n_b) * (v_b / n_b) / (n_b - 1))
+    se_a, se_b = F.try_divide(v_a, n_a), F.try_divide(v_b, n_b)
+    t = F.try_divide(mean_a - mean_b, F.sqrt(se_a + se_b))
+    dof = F.try_divide((se_a + se_b) * (se_a + se_b),
+                       F.try_divide(se_a * se_a, n_a - 1) + F.try_divide(se_b * se_b, n_b - 1))
     return t, dof, t_two_sided_p(t, dof)
 
 
@@ -115,7 +115,8 @@ def anova_oneway(df: DataFrame, group: str, value: Column) -> DataFrame:
     ssb = (_one_row(g.select("n", "mean"), tot.select("_g"))
            .agg(F.sum(F.col("n") * (F.col("mean") - F.col("_g")) * (F.col("mean") - F.col("_g"))).alias("ssb")))
     out = _one_row(tot, ssb)
-    f = (F.col("ssb") / (F.col("groups") - 1)) / (F.col("ssw") / (F.col("n") - F.col("groups")))
+    f = F.try_divide(F.try_divide(F.col("ssb"), F.col("groups") - 1),
+                     F.try_divide(F.col("ssw"), F.col("n") - F.col("groups")))
     return out.select("groups", F.col("n").cast("bigint").alias("n"), "ssb", "ssw", f.alias("f"),
                       f_upper_p(f, F.col("groups") - 1, F.col("n") - F.col("groups")).alias("p_value"))
 
@@ -191,9 +192,9 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 def linear_regression(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of y on x over complete pairs: slope, intercept, r, r2, stderr, p (one row)."""
     s = df.agg(*pearson(x, y)).withColumn("r", _r())
-    slope = F.col("sxy") / F.col("sxx")
-    stderr = F.sqrt((1 - F.col("r") * F.col("r")) * F.col("syy") / F.col("sxx") / (F.col("n") - 2))
-    t = slope / stderr
+    slope = F.try_divide("sxy", "sxx")
+    stderr = F.sqrt(F.try_divide(F.try_divide((1 - F.col("r") * F.col("r")) * F.col("syy"), "sxx"), F.col("n") - 2))
+    t = F.try_divide(slope, stderr)
     return s.select(F.col("n").cast("bigint").alias("n"), slope.alias("slope"),
                     (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"), "r",
                     (F.col("r") * F.col("r")).alias("r2"), stderr.alias("stderr"),
@@ -203,13 +204,13 @@ def linear_regression(df: DataFrame, x: str, y: str) -> DataFrame:
 def regression_fit(df: DataFrame, x: str, y: str, level: float = 0.95) -> DataFrame:
     """Fitted value and confidence band of the mean for every row (NULL where x is NULL)."""
     s = df.agg(*pearson(x, y))
-    model = s.select("n", "mean_x", "sxx", (F.col("sxy") / F.col("sxx")).alias("_slope"),
-                     (F.col("mean_y") - F.col("sxy") / F.col("sxx") * F.col("mean_x")).alias("_icpt"),
-                     F.sqrt((F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2)).alias("_s"),
+    model = s.select("n", "mean_x", "sxx", F.try_divide("sxy", "sxx").alias("_slope"),
+                     (F.col("mean_y") - F.try_divide("sxy", "sxx") * F.col("mean_x")).alias("_icpt"),
+                     F.sqrt(F.try_divide(F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), "sxx"), F.col("n") - 2)).alias("_s"),
                      t_quantile(F.lit(1 - (1 - level) / 2), F.col("n") - 2).alias("_tq"))
     out = df.crossJoin(F.broadcast(model))
     fitted = F.col("_icpt") + F.col("_slope") * F.col(x)
-    half = F.col("_tq") * F.col("_s") * F.sqrt(1 / F.col("n") + (F.col(x) - F.col("mean_x")) ** 2 / F.col("sxx"))
+    half = F.col("_tq") * F.col("_s") * F.sqrt(F.try_divide(F.lit(1), "n") + F.try_divide((F.col(x) - F.col("mean_x")) ** 2, "sxx"))
     return out.select(*df.columns, fitted.alias("fitted"), (fitted - half).alias("lower"), (fitted + half).alias("upper"))
 
 
@@ -223,7 +224,7 @@ def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
     rt = F.sum("observed").over(Window.partitionBy(row))
     ct = F.sum("observed").over(Window.partitionBy(col))
     tot = F.sum("observed").over(Window.partitionBy())
-    cells = cells.withColumn("expected", rt * ct / tot)
+    cells = cells.withColumn("expected", rt.cast("double") * ct / tot)
     levels = cells.agg(((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).cast("bigint").alias("dof"))
     cells = _one_row(cells, levels)
     dev = F.abs(F.col("observed") - F.col("expected"))
@@ -240,22 +241,11 @@ def _mw_exact_sf(u: float, m: int, n: int) -> float:
     """P(U >= u) for the Mann-Whitney U of samples of sizes m and n without ties."""
     counts = np.zeros(m * n + 1)
     counts[0] = 1.0
-    # Coefficients of the Gaussian binomial [m+n choose m]_q, built factor by factor.
-    poly = np.array([1.0])
+    # Coefficients of the product of (1 - q^(n+i)) / (1 - q^i), up to degree m * n.
     for i in range(1, m + 1):
-        num = np.zeros(n + i + 1)
-        num[0], num[n + i] = 1.0, -1.0
-        poly = np.convolve(poly, num)
-        den = np.zeros(i + 1)
-        den[0], den[i] = 1.0, -1.0
-        # Exact polynomial division by (1 - q^i).
-        out = np.zeros(len(poly) - i)
-        rem = poly.copy()
-        for k in range(len(out)):
-            out[k] = rem[k]
-            rem[k + i] += rem[k]
-        poly = out
-    counts = poly[: m * n + 1]
+        counts[n + i:] -= counts[:max(0, m * n + 1 - n - i)].copy()
+        for at in range(i):
+            counts[at::i] = np.cumsum(counts[at::i])
     total = counts.sum()
     k = int(math.ceil(u - 1e-9))
     return float(counts[k:].sum() / total) if k <= m * n else 0.0
@@ -291,14 +281,14 @@ def mann_whitney(df: DataFrame, group: Column, value: str, a: str, b: str,
     midrank = F.col("_cum") - F.col("_t") + (F.col("_t") + 1) / 2.0
     s = ranked.agg(F.sum(F.col("_ta") * midrank).alias("r_a"), F.sum("_ta").alias("n_a"),
                    F.sum(F.col("_t") - F.col("_ta")).alias("n_b"),
-                   F.sum(F.col("_t") * F.col("_t") * F.col("_t") - F.col("_t")).alias("_ties"),
+                   F.sum(F.pow("_t", F.lit(3)) - F.col("_t")).alias("_ties"),
                    F.max("_t").alias("_max_t"))
-    n_a, n_b = F.col("n_a"), F.col("n_b")
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     big_n = n_a + n_b
     u_a = F.col("r_a") - n_a * (n_a + 1) / 2.0
     mu = n_a * n_b / 2.0
-    var = n_a * n_b / 12.0 * ((big_n + 1) - F.col("_ties") / (big_n * (big_n - 1)))
-    z = (F.abs(u_a - mu) - 0.5) / F.sqrt(var)
+    var = n_a * n_b / 12.0 * ((big_n + 1) - F.try_divide("_ties", big_n * (big_n - 1)))
+    z = F.try_divide(F.abs(u_a - mu) - 0.5, F.sqrt(var))
     p_norm = F.least(F.lit(1.0), 2.0 * normal_upper_p(z))
     exact = (F.least(n_a, n_b) <= 8) & (F.col("_max_t") == 1)
     # Python UDFs are evaluated before the CASE chooses a branch, so the exact

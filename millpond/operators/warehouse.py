@@ -137,12 +137,12 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(), ca
                  target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Type-2 history: a new version whenever a checked column changes.
 
-    Rows of one key are taken in ``order_col`` order (ties by ``tie_cols``, nulls
-    first).  The first row opens a version; a row whose checked columns differ
-    null-safely from the open version closes it and opens another.  Versions carry
-    ``valid_from`` (the opening row's time) and ``valid_to`` (the time that closed
-    it, NULL while open); a version closed at its own opening instant is dropped,
-    so each key has one open version and no overlaps.
+    Rows of one key are taken in ``order_col`` order; of rows with equal time only
+    the last by ``tie_cols`` (nulls first) counts.  The first row opens a version; a
+    row whose checked columns differ null-safely from the open version closes it
+    and opens another.  Versions carry ``valid_from`` (the opening row's time) and
+    ``valid_to`` (the time that closed it, NULL while open), so each key has one
+    open version, none has zero length, and neighbours differ.
 
     Keys are split by size: a key with more than ``target_rows`` rows (there are
     at most rows / target_rows of them) goes through segmented windows
@@ -150,10 +150,12 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(), ca
     partitioned by key, which are bounded by the same limit.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = [order_col] + list(tie_cols)
+    order = [order_col]
     out_cols = keys + [c for c in list(carry_cols) + list(check_cols) if c not in keys]
-    base = df.select(*dict.fromkeys(out_cols + order)).withColumn(
-        "_chk", F.struct(*[F.col(c) for c in check_cols]))
+    values = [c for c in dict.fromkeys(out_cols + list(tie_cols)) if c not in keys + order]
+    ties = list(tie_cols) or values
+    base = (df.groupBy(*keys, order_col).agg(F.max_by(F.struct(*values), F.struct(*ties)).alias("_last"))
+            .select(*keys, order_col, "_last.*").withColumn("_chk", F.struct(*[F.col(c) for c in check_cols])))
     heavy = (base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
              .select(*keys))
     heavy = cut_lineage(heavy, "heavy_keys")
@@ -165,9 +167,7 @@ def scd2_history(df: DataFrame, key, check_cols, order_col: str, tie_cols=(), ca
     versions = _scd2_windows(light_part, keys, order)
     if heavy_part is not None:
         versions = versions.unionByName(_scd2_segmented(heavy_part, keys, order, order_col, target_rows))
-    versions = versions.select(*out_cols, F.col(order_col).alias("valid_from"), "valid_to")
-    # A version opened and closed at the same instant was never visible.
-    return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    return versions.select(*out_cols, F.col(order_col).alias("valid_from"), "valid_to")
 
 
 def _scd2_windows(base: DataFrame, keys, order) -> DataFrame:
@@ -191,6 +191,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key, check_cols, time_col:
     The batch's rows are appended to the open versions' state and the history is
     recomputed only for the keys the batch touches; closed versions of other
     keys pass through untouched.  Running the same batch twice changes nothing.
+    A late row opens its version between the stored ones.
     """
     keys = [key] if isinstance(key, str) else list(key)
     touched = batch.select(*keys).distinct()
@@ -200,16 +201,16 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key, check_cols, time_col:
     # Versions become rows again: one row per version start, then the batch rows.
     as_rows = touched_hist.select(*keys, *[c for c in hist_cols if c not in keys + ["valid_from", "valid_to"]],
                                   F.col("valid_from").alias(time_col))
-    newer = batch.join(touched_hist.groupBy(*keys).agg(F.max("valid_from").alias("_last")), keys, "left")
-    newer = newer.where(F.col("_last").isNull() | (F.col(time_col) >= F.col("_last"))).drop("_last")
-    rows = as_rows.unionByName(newer.select(*as_rows.columns))
+    rows = as_rows.unionByName(batch.select(*as_rows.columns))
     rebuilt = scd2_history(rows, keys, check_cols, time_col, tie_cols, carry_cols)
     return untouched.unionByName(rebuilt.select(*hist_cols))
 
 
-def incremental_load_days(staged: DataFrame, date_col: str, load_col: str) -> DataFrame:
+def incremental_load_days(staged: DataFrame, date_col: str, load_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Rows a day-by-day incremental load with a high-water mark would take.
 
+    ``stored`` is the table that earlier runs left, with its own greatest date.
+
     Runs are the load dates in order.  The first run takes everything it sees; a
     later run takes only rows dated strictly after the greatest date already in
     the table.  That mark before run ``d`` is the greatest date loaded before
@@ -219,8 +220,10 @@ def incremental_load_days(staged: DataFrame, date_col: str, load_col: str) -> Da
     day = F.to_date(F.col(load_col))
     per_day = (staged.groupBy(day.alias("_day")).agg(F.max(date_col).alias("_day_max")))
     w = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select("_day", F.max("_day_max").over(w).alias("_mark"),
-                           (F.row_number().over(Window.orderBy("_day")) == 1).alias("_first_run"))
+    reached = None if stored is None else stored.agg(F.max(date_col)).first()[0]
+    first_run = F.lit(False) if reached else F.row_number().over(Window.orderBy("_day")) == 1
+    marks = per_day.select("_day", F.greatest(F.max("_day_max").over(w), F.lit(reached).cast("date")).alias("_mark"),
+                           first_run.alias("_first_run"))
     taken = (staged.withColumn("_day", day).join(F.broadcast(marks), "_day")
              .where(F.col("_first_run") | (F.col(date_col) > F.col("_mark"))))
     return taken.drop("_day", "_mark", "_first_run")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from millpond.session import new_run_folder, warehouse_root
 from millpond.sources.landing import land_extracts
 from millpond.sources.tables import RAW_ORDERS, publish_table, table_path
 
+LOG = logging.getLogger(__name__)
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 ALERT_SCHEMA = T.StructType([
     T.StructField("reading_id", T.LongType()), T.StructField("machine_id", T.StringType()),
@@ -26,8 +29,14 @@ ALERT_SCHEMA = T.StructType([
 
 
 def land_raw_orders(spark: SparkSession, data_dir: str, table: str = "raw_orders_landed") -> DataFrame:
-    """Land the order extract files of a data folder into the raw order table and return it."""
+    """Land the order extract files of a data folder into the raw order table and return it.
+
+    The counts of landed and set-aside rows go to the table ``<table>_report``.
+    """
     landed, report = land_extracts(spark, [table_path(data_dir, "raw_orders")], table, RAW_ORDERS)
+    LOG.info("%s: %d rows landed, %d set aside", table, report.landed, report.rejected)
+    publish_table(spark.createDataFrame([(report.table, report.landed, report.rejected)],
+                                        "table string, landed long, rejected long"), f"{table}_report")
     return landed
 
 
@@ -63,49 +72,39 @@ def export_alert_readings_csv(spark: SparkSession, data_dir: str, name: str = "a
     return write_csv_export(alerts, name, ALERT_SCHEMA)
 
 
-def refresh_order_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
-                            raise_on_block: bool = False) -> DataFrame:
-    """Daily order warehouse refresh; returns one status row per stage.
+def refresh_order_warehouse(spark: SparkSession, data_dir: str, backload: bool = True,
+                            as_of: dt.date | None = None) -> DataFrame:
+    """Order warehouse refresh: one row per stage with its status and row count.
 
-    Stages: validate the raw extract behind the quality gate; snapshot the
-    status history; build staging and the marts; run the model tests.  A blocked
-    gate or a failed build stops the run and nothing further is written
-    (``raise_on_block`` turns a blocked gate into :class:`QualityGateError`);
-    snapshot and test failures are reported as warnings.
+    Validates the raw extracts, writes the status history, publishes staged
+    orders, earnings fact and customer dimension, and tests what was built.  With
+    ``backload`` all extracts are loaded as history: failed entry rules are
+    reported, and staging keeps the sound rows.  A daily run (``backload`` false)
+    raises :class:`QualityGateError` on a failed error rule before anything is
+    written.  A failed snapshot is a warning; a failed build stops the job.
     """
-    raw = O.raw(spark, data_dir)
-    stages: list[tuple[str, str, str]] = []
-
-    def report() -> DataFrame:
-        return spark.createDataFrame(stages, "stage string, status string, detail string")
-
-    gate = Q.quality_gate(Q.validate(raw, O.entry_rules(as_of))).first()
-    if not gate["proceed"]:
-        stages.append(("validate", "FAILED", f"{gate['failed_errors']} error rule(s) and "
-                                              f"{gate['failed_warnings']} warn rule(s) failed"))
-        if raise_on_block:
-            raise Q.QualityGateError(stages[-1][2])
-        stages += [(s, "SKIPPED", "quality gate blocked the load") for s in ("snapshot", "build", "test")]
-        return report()
-    stages.append(("validate", "OK", f"{gate['failed_warnings']} warn rule(s) failed"))
-
-    staged = W.stage_dirty_orders(raw)
+    stages: list[tuple[str, str, int | None]] = []
+    rules = Q.validate(O.raw(spark, data_dir), O.entry_rules(as_of)).cache()
+    if not backload:
+        Q.enforce_gate(Q.quality_gate(rules))
+    failed = rules.where("NOT success").count()
+    rules.unpersist()
+    stages.append(("validate", "WARN" if failed else "PASS", O.raw(spark, data_dir).count()))
+
     try:
-        history = W.scd2_history(staged, ["original_order_id", "customer_id", "order_date"],
-                                 ["status", "country"], "extracted_at", tie_cols=["status", "country"])
+        history = O.order_status_history(spark, data_dir)
         publish_table(history, "order_status_history")
-        stages.append(("snapshot", "OK", "history rebuilt"))
-    except Exception as exc:  # a failed snapshot warns and the refresh goes on
-        stages.append(("snapshot", "WARN", str(exc)[:500]))
+        stages.append(("snapshot", "PASS", history.count()))
+    except Exception:  # the marts do not depend on the history
+        LOG.exception("the order history was not refreshed")
+        stages.append(("snapshot", "WARN", None))
 
-    staged.createOrReplaceTempView("stg_dirty_orders")
-    publish_table(W.fact_earnings(staged), "fact_earnings")
+    staged = publish_table(O.staged(spark, data_dir), "staged_orders")
+    fact = publish_table(W.fact_earnings(staged), "fact_earnings")
     dim = publish_table(W.dim_customers(staged), "dim_customers")
-    stages.append(("build", "OK", "stg_dirty_orders, fact_earnings, dim_customers"))
-
-    tests = O.model_tests(spark.table("stg_dirty_orders"), dim).collect()
-    errors = [t["test"] for t in tests if t["status"] == "ERROR"]
-    warns = [t["test"] for t in tests if t["status"] == "WARN"]
-    status = "WARN" if errors or warns else "OK"
-    stages.append(("test", status, f"errors: {', '.join(errors) or 'none'}; warnings: {', '.join(warns) or 'none'}"))
-    return report()
+    stages += [(name, "PASS", df.count()) for name, df in
+               (("stage_orders", staged), ("fact_earnings", fact), ("dim_customers", dim))]
+
+    tests = O.model_tests(staged, dim).collect()
+    stages.append(("test", "PASS" if all(t["status"] == "PASS" for t in tests) else "WARN", len(tests)))
+    return spark.createDataFrame(stages, "stage string, status string, rows long")

@@ -16,10 +16,12 @@ from millpond.functions.canonical import ACCEPTED_STATUSES, canonical_country, c
 from millpond.functions.text import full_match_unicode
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
+from millpond.operators.incremental import merge_extracts, stored_name
 from millpond.operators.profiling import schema_profile
 from millpond.operators.relational import crosstab_counts, join_small, pivot_sum, value_counts
 from millpond.sources.tables import publish_table, read_table
 
+ORDER_KEY = ["original_order_id", "customer_id", "order_date"]
 EMAIL_PATTERN = r"^[\w.-]+@[\w.-]+\.\w+$"
 PHONE_PATTERN = r"^010-\d{4}-\d{4}$"
 
@@ -311,10 +313,15 @@ def approx_daily_distinct_customers(spark: SparkSession, data_dir: str, rsd: flo
 
 
 def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-state order table after merging every extract on the order id."""
-    return W.current_order_state(staged(spark, data_dir)).select(
-        "original_order_id", "customer_id", "status", "total_amount", "discount_amount", "refund_amount",
-        "order_date", "extracted_at")
+    """Current-state order table, brought up to date with the extracts since the last run."""
+    columns = ["original_order_id", "customer_id", "status", "total_amount", "discount_amount", "refund_amount",
+               "order_date", "extracted_at"]
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new.select(*columns)
+        return W.current_order_state(rows if stored is None else stored.unionByName(rows)).select(*columns)
+
+    return merge_extracts(staged(spark, data_dir), "extracted_at", stored_name("current_orders", data_dir), merge)
 
 
 UPSERT_LATEST_ORDERS_SQL = "WITH " + STAGED_ORDERS_SQL + """,
@@ -327,9 +334,13 @@ FROM ranked WHERE rn = 1"""
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of staged orders on (status, country) across successive extracts."""
-    return W.scd2_history(staged(spark, data_dir), ["original_order_id", "customer_id", "order_date"],
-                          ["status", "country"], "extracted_at", tie_cols=["status", "country"])
+    """Type-2 history of staged orders on (status, country), continued from the last merged extract."""
+    how = (ORDER_KEY, ["status", "country"], "extracted_at", ["status", "country"])
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return W.scd2_history(new, *how) if stored is None else W.scd2_merge(stored, new, *how)
+
+    return merge_extracts(staged(spark, data_dir), "extracted_at", stored_name("order_history", data_dir), merge)
 
 
 ORDER_STATUS_HISTORY_SQL = "WITH " + STAGED_ORDERS_SQL + """,
@@ -340,7 +351,8 @@ c AS (SELECT order_id, customer_id, odate, extracted_at, cstatus AS status,
              WHEN lower(trim(country)) IN ('china','cn') THEN 'China'
              ELSE array_to_string(list_transform(string_split(lower(trim(country)), ' '),
                                                  lambda w: upper(w[1:1]) || w[2:]), ' ') END AS country
-      FROM staged),
+      FROM staged QUALIFY row_number() OVER (PARTITION BY order_id, customer_id, odate, extracted_at
+                                              ORDER BY status DESC NULLS LAST, country DESC NULLS LAST) = 1),
 o AS (SELECT *, lag(status) OVER w AS ps, lag(country) OVER w AS pc, row_number() OVER w AS rn FROM c
       WINDOW w AS (PARTITION BY order_id, customer_id, odate ORDER BY extracted_at, status NULLS FIRST, country NULLS FIRST)),
 v AS (SELECT * FROM o WHERE rn = 1 OR status IS DISTINCT FROM ps OR country IS DISTINCT FROM pc),
@@ -348,7 +360,7 @@ h AS (SELECT order_id AS original_order_id, customer_id, odate AS order_date, st
              lead(extracted_at) OVER (PARTITION BY order_id, customer_id, odate
                                       ORDER BY extracted_at, status NULLS FIRST, country NULLS FIRST) AS valid_to
       FROM v)
-SELECT * FROM h WHERE valid_to IS NULL OR valid_to > valid_from"""
+SELECT * FROM h"""
 
 
 def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

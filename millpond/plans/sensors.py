@@ -137,7 +137,7 @@ SELECT machine_id, CAST(hour AS INT) AS hour, count(*) FILTER (WHERE a) AS anoma
 FROM f GROUP BY 1, 2"""
 
 
-def sensor_anomaly_audit(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
+def sensor_anomaly_audit(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
     """Per machine: sigma and IQR vibration anomalies and the sigma rate, with machine attributes.
 
     Line and plant labels are standardised first.  With ``publish`` the
@@ -465,7 +465,7 @@ def early_warning(spark: SparkSession, data_dir: str, k: float = 2.0,
     return A.control_limits(df, F.col("temperature"), KEY, k)
 
 
-def early_warning_labels(spark: SparkSession, data_dir: str, publish: bool = False,
+def early_warning_labels(spark: SparkSession, data_dir: str, publish: bool = True,
                          target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Early-warning labels; with ``publish`` also writes the hourly, peak and jump side reports."""
     labelled = early_warning(spark, data_dir, target_rows=target_rows)

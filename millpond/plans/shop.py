@@ -11,6 +11,7 @@ from millpond.functions.canonical import EXACT_REGION_GROUPS, classify_region
 from millpond.functions.parsing import iso_date
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
+from millpond.operators.incremental import merge_extracts, stored_name
 from millpond.operators.relational import join_small
 from millpond.sources.tables import publish_table, read_table
 
@@ -167,11 +168,19 @@ _ADDRESS_ORDER = ["loaded_at", "ship_city", "ship_country"]
 
 
 def incremental_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order table after day-by-day incremental loads with a high-water mark, merged on order id."""
-    so = stage_orders(orders(spark, data_dir))
-    taken = W.incremental_load_days(so, "order_date", "loaded_at")
-    return W.latest_per_key(taken, "order_id", _ADDRESS_ORDER,
-                            ["customer_id", "order_date", "ship_city", "ship_country", "loaded_at"])
+    """Order table after day-by-day incremental loads with a high-water mark, merged on order id.
+
+    A later run takes only the load days since the last one.
+    """
+    columns = ["customer_id", "order_date", "ship_city", "ship_country", "loaded_at"]
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        taken = W.incremental_load_days(new, "order_date", "loaded_at", stored)
+        rows = taken if stored is None else stored.unionByName(taken.select(*stored.columns))
+        return W.latest_per_key(rows, "order_id", _ADDRESS_ORDER, columns)
+
+    return merge_extracts(stage_orders(orders(spark, data_dir)), "loaded_at",
+                          stored_name("incremental_orders", data_dir), merge)
 
 
 INCREMENTAL_SHOP_ORDERS_SQL = "WITH " + STAGED_SHOP_ORDERS_SQL + """,
@@ -186,18 +195,23 @@ QUALIFY row_number() OVER (PARTITION BY order_id
 
 def shop_order_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each order's ship address (city, country)."""
-    so = stage_orders(orders(spark, data_dir))
-    return W.scd2_history(so, "order_id", ["ship_city", "ship_country"], "loaded_at",
-                          tie_cols=["ship_city", "ship_country"], carry_cols=["customer_id", "order_date"]).select(
-        "order_id", "customer_id", "order_date", "ship_city", "ship_country", "valid_from", "valid_to")
+    how = ("order_id", ["ship_city", "ship_country"], "loaded_at",
+           ["ship_city", "ship_country", "order_date", "customer_id"], ["customer_id", "order_date"])
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return W.scd2_history(new, *how) if stored is None else W.scd2_merge(stored, new, *how)
+
+    return merge_extracts(stage_orders(orders(spark, data_dir)), "loaded_at", stored_name("address_history", data_dir), merge)
 
 
 SHOP_ORDER_ADDRESS_HISTORY_SQL = "WITH " + STAGED_SHOP_ORDERS_SQL + """,
-o AS (SELECT *, lag(ship_city) OVER w AS pc, lag(ship_country) OVER w AS pk, row_number() OVER w AS rn FROM so
+l AS (SELECT * FROM so QUALIFY row_number() OVER (PARTITION BY order_id, loaded_at
+        ORDER BY ship_city DESC NULLS LAST, ship_country DESC NULLS LAST, order_date DESC, customer_id DESC NULLS LAST) = 1),
+o AS (SELECT *, lag(ship_city) OVER w AS pc, lag(ship_country) OVER w AS pk, row_number() OVER w AS rn FROM l
       WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at, ship_city NULLS FIRST, ship_country NULLS FIRST)),
 v AS (SELECT * FROM o WHERE rn = 1 OR ship_city IS DISTINCT FROM pc OR ship_country IS DISTINCT FROM pk),
 h AS (SELECT order_id, customer_id, order_date, ship_city, ship_country, loaded_at AS valid_from,
              lead(loaded_at) OVER (PARTITION BY order_id
                                    ORDER BY loaded_at, ship_city NULLS FIRST, ship_country NULLS FIRST) AS valid_to
       FROM v)
-SELECT * FROM h WHERE valid_to IS NULL OR valid_to > valid_from"""
+SELECT * FROM h"""

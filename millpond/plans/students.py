@@ -156,11 +156,15 @@ def compare_math_by_gender(spark: SparkSession, data_dir: str, alpha: float = 0.
 
     In order: both groups of at least 30 gives Student's t; both normal
     (Shapiro-Wilk) and equal variances (median Levene) gives Student's t; both
-    normal gives Welch's t; otherwise Mann-Whitney.  Every candidate is a one-row
-    aggregate, so computing all of them costs a few small scans.
+    normal gives Welch's t; otherwise Mann-Whitney.  The other tests run only for
+    small groups.
     """
     df = students(spark, data_dir).where(F.col("math_score").isNotNull() & F.col("gender").isin(MALE, FEMALE))
     tt = ST.ttests(df, F.col("gender"), "math_score", MALE, FEMALE)
+    sizes = df.agg(F.count_if(F.col("gender") == MALE), F.count_if(F.col("gender") == FEMALE)).first()
+    if min(sizes) >= 30:
+        return tt.select("n_a", "n_b", F.lit("student").alias("test"), F.col("t_student").alias("statistic"),
+                         F.col("p_student").alias("p_value"))
     sw = ST.shapiro_wilk(df, "gender", "math_score")
     normal = sw.agg(F.coalesce(F.min(F.col("p_value") > alpha), F.lit(False)).alias("_both_normal"),
                     F.count(F.lit(1)).alias("_groups"))
@@ -169,8 +173,7 @@ def compare_math_by_gender(spark: SparkSession, data_dir: str, alpha: float = 0.
         F.col("u_a").alias("_u"), F.col("p_value").alias("_p_mw"))
     one = tt.crossJoin(normal).crossJoin(lev).crossJoin(mw)
     both_normal = F.col("_both_normal") & (F.col("_groups") == 2)
-    test = (F.when((F.col("n_a") >= 30) & (F.col("n_b") >= 30), "student")
-            .when(both_normal & F.coalesce(F.col("_equal_var"), F.lit(False)), "student")
+    test = (F.when(both_normal & F.coalesce(F.col("_equal_var"), F.lit(False)), "student")
             .when(both_normal, "welch").otherwise("mann_whitney"))
     one = one.withColumn("test", test)
     stat = (F.when(F.col("test") == "student", F.col("t_student")).when(F.col("test") == "welch", F.col("t_welch"))
@@ -189,7 +192,7 @@ def ab_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_report(df: DataFrame, variant, outcome: str, a: str = "A", b: str = "B", alpha: float = 0.05) -> DataFrame:
     """Sizes, rates, Wald intervals, rate difference, z, p and the verdict of an A/B test (one row)."""
     c = ST.group_counts(df.where(F.col(outcome).isNotNull()), variant, outcome, a, b)
-    ra, rb = F.col("x_a") / F.col("n_a"), F.col("x_b") / F.col("n_b")
+    ra, rb = F.try_divide("x_a", "n_a"), F.try_divide("x_b", "n_b")
     a_lo, a_hi = ST.wald_interval(F.col("x_a"), F.col("n_a"), alpha)
     b_lo, b_hi = ST.wald_interval(F.col("x_b"), F.col("n_b"), alpha)
     z, p = ST.two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"))

@@ -36,4 +36,5 @@ def csv_scan(spark: SparkSession, paths, schema: T.StructType | None = None,
 
 def csv_write(df: DataFrame, path: str) -> None:
     """Write headered CSV with doubled-quote escaping and empty fields for NULL to a new folder."""
-    df.write.options(header="true", escape='"', quote='"', nullValue="").mode("errorifexists").csv(path)
+    df.write.options(header="true", escape='"', quote='"', nullValue="",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").mode("errorifexists").csv(path)

@@ -2,8 +2,9 @@
 
 The rows are counted while they are written (an ``Observation``), so the report
 needs no second pass.  Rows that do not fit the schema are never altered: CSV
-rows that fail to parse are set aside in a rejects folder and counted; a
-Parquet file whose types contradict the schema stops the job with its error.
+rows that fail to parse, or hold money with more decimals than its column, are
+set aside in a rejects folder and counted; a file whose header lacks or reorders
+columns, or a Parquet file that contradicts the schema, stops the job.
 """
 
 from __future__ import annotations
@@ -31,15 +32,29 @@ class LandingReport:
 
 
 def read_extract(spark: SparkSession, paths: list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read extract files with a declared schema; CSV keeps unparseable rows in ``_corrupt_record``."""
+    """Read extract files with a declared schema; CSV keeps rows that do not fit in ``_corrupt_record``."""
     if fmt == "parquet":
+        for path in paths:
+            missing = set(schema.names) - set(spark.read.parquet(path).columns)
+            if missing:
+                raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
         return spark.read.schema(schema).parquet(*paths)
     if fmt == "csv":
-        with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-        return (spark.read.schema(with_corrupt)
-                .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+        # Decimals are read as text: the CSV reader would round them to the declared scale.
+        decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
+        with_corrupt = T.StructType([T.StructField(f.name, T.StringType()) if f in decimals else f
+                                     for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
+        text = (spark.read.schema(with_corrupt)
+                .option("header", True).option("enforceSchema", False).option("escape", '"').option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", CORRUPT).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-                .csv(*paths))
+                .csv(paths))
+        exact = {f.name: F.expr(f"try_cast(`{f.name}` AS DECIMAL(38, 18))") for f in decimals}
+        fits = {f.name: F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") for f in decimals}
+        misfit = F.lit(False)
+        for f in decimals:
+            misfit |= F.col(f.name).isNotNull() & ~F.coalesce(exact[f.name] == fits[f.name], F.lit(False))
+        row = F.to_json(F.struct(*[f.name for f in schema.fields]))
+        return text.withColumn(CORRUPT, F.coalesce(CORRUPT, F.when(misfit, row))).withColumns(fits)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

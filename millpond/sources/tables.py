@@ -87,7 +87,8 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
 
     The rows go to a fresh folder first; only after the write succeeded is the
     catalog entry pointed at it, so readers never see a half-written table and a
-    failed write leaves the previous version in place.
+    failed write leaves the previous version in place.  The entry is a view over
+    the folder, so a new version may have other columns.
     """
     spark = df.sparkSession
     root = root or warehouse_root(spark)
@@ -97,9 +98,5 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     quoted = "`" + name.replace("`", "``") + "`"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
     return spark.table(name)

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millpond.operators.quality import QualityGateError
 from millpond.plans import jobs as J
@@ -14,8 +15,9 @@ from millpond.plans import orders as O
 from millpond.plans import sensors as S
 from millpond.plans import staff as ST
 from millpond.plans import wide_sensors as WS
+from millpond.sources.csv import csv_write
 from millpond.sources.landing import land_extracts
-from millpond.sources.tables import RAW_ORDERS
+from millpond.sources.tables import RAW_ORDERS, publish_table
 from tests.conftest import assert_same
 
 def test_land_raw_orders_keeps_every_row_and_type(spark, odd):
@@ -70,24 +72,63 @@ def test_export_alert_csv_round_trip(spark, odd):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
-def test_refresh_blocks_on_failed_gate(spark, odd):
-    report = {r.stage: r.status for r in J.refresh_order_warehouse(spark, odd).collect()}
-    gate = O.order_quality_gate(spark, odd).first()
-    if not gate["proceed"]:
-        assert report == {"validate": "FAILED", "snapshot": "SKIPPED", "build": "SKIPPED", "test": "SKIPPED"}
-        with pytest.raises(QualityGateError):
-            J.refresh_order_warehouse(spark, odd, raise_on_block=True)
+def test_refresh_loads_history_and_blocks_a_bad_daily_run(spark, odd):
+    report = {r.stage: (r.status, r.rows) for r in J.refresh_order_warehouse(spark, odd).collect()}
+    staged = O.staged(spark, odd).count()
+    assert list(report) == ["validate", "snapshot", "stage_orders", "fact_earnings", "dim_customers", "test"]
+    assert report["validate"] == ("WARN", O.raw(spark, odd).count())
+    assert report["stage_orders"] == report["fact_earnings"] == ("PASS", staged)
+    assert report["snapshot"] == ("PASS", O.order_status_history(spark, odd).count())
+    with pytest.raises(QualityGateError):
+        J.refresh_order_warehouse(spark, odd, backload=False)
 
 
-def test_refresh_builds_everything_on_a_clean_extract(spark):
+def test_a_daily_run_builds_everything_on_a_clean_extract(spark):
     folder = tempfile.mkdtemp(prefix="clean-extract-")
     # Made-up clean extract: valid ids, statuses, countries, dates, contacts.
     rows = [(i, 100 + i % 3, f"u{i}@example.com", "010-1234-5678", "Japan", "shipped",
              Decimal("10.00"), Decimal("1.00"), Decimal("0.00"), "2024-12-05", "2024-12-06",
              dt.datetime(2024, 12, 6, 1, 0)) for i in range(1, 8)]
     spark.createDataFrame(rows, RAW_ORDERS).write.parquet(os.path.join(folder, "raw_orders.parquet"))
-    report = {r.stage: r.status for r in J.refresh_order_warehouse(spark, folder, as_of=dt.date(2025, 1, 1)).collect()}
-    assert report == {"validate": "OK", "snapshot": "OK", "build": "OK", "test": "OK"}
+    report = J.refresh_order_warehouse(spark, folder, backload=False, as_of=dt.date(2025, 1, 1)).collect()
+    assert {r.status for r in report} == {"PASS"}
     assert spark.table("fact_earnings").count() == 7
     assert spark.table("dim_customers").count() == 3
     assert spark.table("order_status_history").where(F.col("valid_to").isNull()).count() == 7
+
+
+def test_landing_keeps_values_and_stops_on_other_columns(spark):
+    folder = tempfile.mkdtemp(prefix="extract-")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(18, 2))])
+    for name, text in (("fine", "id,price\n1,10.555\n2,10.50\n"), ("swapped", "price,id\n1.00,2\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    landed, report = land_extracts(spark, [f"{folder}/fine.csv"], "landed_prices", schema, fmt="csv")
+    assert (report.landed, report.rejected) == (1, 1) and landed.first().price == Decimal("10.50")
+    with pytest.raises(Exception, match="(?i)header"):
+        land_extracts(spark, [f"{folder}/swapped.csv"], "landed_prices", schema, fmt="csv")
+    spark.range(3).write.parquet(f"{folder}/short.parquet")
+    with pytest.raises(ValueError, match="price"):
+        land_extracts(spark, [f"{folder}/short.parquet"], "landed_prices", schema)
+
+
+def test_published_tables_take_new_columns_and_csv_keeps_spaces(spark):
+    publish_table(spark.createDataFrame([(1, "x")], "id int, a string"), "changing")
+    publish_table(spark.createDataFrame([(2, "y")], "id int, b string"), "changing")
+    assert [r.asDict() for r in spark.table("changing").collect()] == [{"id": 2, "b": "y"}]
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    csv_write(spark.createDataFrame([(" a ",)], "t string"), path)
+    assert spark.read.csv(path, header=True).first().t == " a "
+
+
+def test_stored_tables_resume_from_the_last_extract(spark, odd):
+    folder = tempfile.mkdtemp(prefix="growing-")
+    raw = spark.read.parquet(f"{odd}/raw_orders.parquet")
+    middle = raw.selectExpr("percentile_approx(extracted_at, 0.5)").first()[0]
+    raw.where(F.col("extracted_at") <= middle).write.parquet(f"{folder}/raw_orders.parquet")
+    for job in (O.upsert_latest_orders, O.order_status_history):
+        job(spark, folder)
+    raw.where(F.col("extracted_at") > middle).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    for job in (O.upsert_latest_orders, O.order_status_history):
+        resumed, whole = job(spark, folder), job(spark, odd)
+        assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0

@@ -6,16 +6,18 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from millpond.functions.distributions import regularized_beta, t_quantile_value
+from millpond.functions.distributions import t_quantile, t_two_sided_p
 from millpond.operators import stats as ST
 from millpond.plans import students as P
 from tests.conftest import assert_same, duck
 
 
 def t_p(t, dof):
-    return regularized_beta(dof / (dof + t * t), dof / 2, 0.5)
+    row = SparkSession.getActiveSession().range(1).select(t_two_sided_p(F.lit(float(t)), F.lit(float(dof))))
+    return row.first()[0]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -91,10 +93,20 @@ def test_chi2_p_value_matches_closed_form_for_two_dof(spark):
     assert got["p_value"] == pytest.approx(math.exp(-got["chi2"] / 2), rel=1e-9)
 
 
-def test_t_quantile_inverts_the_tail():
+def test_t_quantile_inverts_the_tail(spark):
     for dof in (1, 5, 38, 398):
-        q = t_quantile_value(0.975, dof)
+        q, lower = spark.range(1).select(t_quantile(F.lit(0.975), F.lit(dof)), t_quantile(F.lit(0.025), F.lit(dof))).first()
         assert t_p(q, dof) == pytest.approx(0.05, rel=1e-8)
+        assert lower == pytest.approx(-q, rel=1e-8)
+
+
+def test_groups_without_variance_and_large_ties(spark):
+    constant = spark.createDataFrame([("A", 1.0), ("A", 1.0), ("B", 1.0), ("B", 1.0)], "g string, v double")
+    row = ST.ttests(constant, F.col("g"), "v", "A", "B").first()
+    assert row.t_student is None and row.p_welch is None
+    assert ST.anova_oneway(constant.where("g = 'A'"), "g", F.col("v")).first().f is None
+    tied = spark.range(3_000_000).select(F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("g"), F.lit(5.0).alias("v"))
+    assert ST.mann_whitney(tied, F.col("g"), "v", "A", "B").first().u_a == pytest.approx(1_500_000 ** 2 / 2)
 
 
 def brute_mann_whitney(a, b):
