@@ -211,3 +211,47 @@ CONVERSION_AB_COUNTS_SQL = """
 WITH v AS (SELECT upper(trim(variant)) AS g, converted FROM ab_visits WHERE converted IS NOT NULL)
 SELECT count(*) FILTER (WHERE g = 'A') AS n_a, sum(converted) FILTER (WHERE g = 'A') AS conversions_a,
        count(*) FILTER (WHERE g = 'B') AS n_b, sum(converted) FILTER (WHERE g = 'B') AS conversions_b FROM v"""
+
+
+def ab_conversion_by_device(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """A/B report per device, with one Cochran-Mantel-Haenszel test across all devices on every row."""
+    variant = F.upper(trim_ws("variant"))
+    counts = (ab_visits(spark, data_dir).where(F.col("converted").isNotNull() & variant.isin("A", "B"))
+              .groupBy("device").agg(*[column for v in ("a", "b") for column in (
+                  F.count_if(variant == v.upper()).alias(f"n_{v}"),
+                  F.coalesce(F.sum(F.when(variant == v.upper(), F.col("converted"))), F.lit(0)).cast("bigint")
+                  .alias(f"conversions_{v}"))]))
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    n, x = n_a + n_b, F.col("conversions_a") + F.col("conversions_b")
+    pooled = counts.where(n > 1).agg(
+        F.sum(F.col("conversions_a") - n_a * x / n).alias("_difference"),
+        F.sum(n_a * n_b * x * (n - x) / (n * n * (n - 1))).alias("_variance"))
+    pooled_z = F.try_divide("_difference", F.sqrt("_variance"))
+    rate_a, rate_b = F.try_divide("conversions_a", "n_a"), F.try_divide("conversions_b", "n_b")
+    (a_low, a_high), (b_low, b_high) = (ST.wald_interval(F.col(f"conversions_{v}"), F.col(f"n_{v}"), alpha) for v in "ab")
+    z, p = ST.two_proportion_z(F.col("conversions_a"), F.col("n_a"), F.col("conversions_b"), F.col("n_b"))
+    return counts.crossJoin(F.broadcast(pooled)).select(
+        "device", "n_a", "conversions_a", rate_a.alias("rate_a"), a_low.alias("ci_a_low"), a_high.alias("ci_a_high"),
+        "n_b", "conversions_b", rate_b.alias("rate_b"), b_low.alias("ci_b_low"), b_high.alias("ci_b_high"),
+        (rate_b - rate_a).alias("effect"), z.alias("z"), p.alias("p_value"), (p < alpha).alias("significant"),
+        pooled_z.alias("pooled_z"), ST.normal_two_sided_p(pooled_z).alias("pooled_p_value"))
+
+
+def gender_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: one-sided tests of pass rates and t-tests of math scores, male against female students."""
+    def of(gender: str, column: str):
+        return F.when(F.col("gender") == gender, F.col(column))
+
+    sides = (("a", MALE), ("b", FEMALE))
+    counts = students(spark, data_dir).where(F.col("gender").isin(MALE, FEMALE)).groupBy("class").agg(
+        *[column for side, gender in sides for column in (
+            F.count_if(F.col("gender") == gender).alias(f"n_{side}"),
+            F.coalesce(F.sum(of(gender, "pass")), F.lit(0)).cast("bigint").alias(f"x_{side}"),
+            F.count(of(gender, "math_score")).alias(f"m_{side}"), F.avg(of(gender, "math_score")).alias(f"mean_{side}"),
+            F.var_samp(of(gender, "math_score")).alias(f"v_{side}"))])
+    z, _ = ST.two_proportion_z(F.col("x_a"), F.col("n_a"), F.col("x_b"), F.col("n_b"))
+    moments = [F.col(name) for name in ("m_a", "m_b", "mean_a", "mean_b", "v_a", "v_b")]
+    (t_student, _, p_student), (t_welch, _, p_welch) = ST.student_t(*moments), ST.welch_t(*moments)
+    return counts.select("class", "n_a", "x_a", "n_b", "x_b", z.alias("z"), ST.normal_upper_p(z).alias("p_a_higher"),
+                         ST.normal_upper_p(-z).alias("p_b_higher"), t_student.alias("t_student"),
+                         p_student.alias("p_student"), t_welch.alias("t_welch"), p_welch.alias("p_welch"))

@@ -15,7 +15,8 @@ import pytest
 from millpond.session import build_session
 
 TABLES = ["sensor_readings", "machines", "sensor_wide", "app_logs", "raw_orders", "shop_customers",
-          "shop_orders", "staff", "departments", "students", "ab_visits"]
+          "shop_orders", "staff", "departments", "students", "ab_visits", "lineitem", "orders",
+          "customer", "part"]
 
 
 def data_root() -> str:
