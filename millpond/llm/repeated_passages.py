@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.llm.shared_windows import covered_runs, repeated_windows
+from millpond.llm.shared_windows import covered_spans, list_slices, repeated_windows
 
 # The white space that bytes.split() cuts at: space, tab, line feed, vertical tab, form feed, return.
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -91,9 +91,10 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            for text, runs, firsts in zip(*(column.to_pylist() for column in batch.columns[1:])):
+            for text, runs, firsts in zip(batch.column(1).to_pylist(), list_slices(batch.column(2), "start", "n"),
+                                          list_slices(batch.column(3), "start", "n")):
                 count = len(text.split()) if text else 0
-                spans = covered_runs(runs, firsts or [], window, count) if runs else []
+                spans = covered_spans(runs, firsts, window, count)
                 if spans:
                     places = [word.span() for word in _WORD.finditer(text)]
                     ends = [*(place[0] for place in places), len(text)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.llm.shared_windows import covered_runs, repeated_windows
+from millpond.llm.shared_windows import covered_spans, list_slices, repeated_windows
 
 TEXT_SCHEMA = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
@@ -133,9 +133,10 @@ def remove_repeated_strings(docs: DataFrame, *, window: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_bytes, all_spans = [], [], []
-            for text, runs, firsts in zip(*(column.to_pylist() for column in batch.columns[1:])):
+            for text, runs, firsts in zip(batch.column(1).to_pylist(), list_slices(batch.column(2), "start", "n"),
+                                          list_slices(batch.column(3), "start", "n")):
                 text = text or b""
-                spans = covered_runs(runs, firsts or [], window, len(text)) if runs else []
+                spans = covered_spans(runs, firsts, window, len(text))
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 n_bytes.append(len(text))

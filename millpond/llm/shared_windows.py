@@ -100,16 +100,24 @@ def minimiser_runs(documents: Iterable[tuple[int, np.ndarray]], k: int, m: int)
             names=["doc_id", "start", "n", "minimiser"])
 
 
-def covered_runs(runs: list[dict], firsts: list[dict], k: int, n_units: int) -> list[tuple[int, int]]:
-    """Spans of units (start, end) covered by repeated windows: all of ``runs`` but ``firsts``."""
-    change = np.zeros(n_units + 2, np.int32)
-    for run in runs:
-        change[run["start"]] += 1
-        change[run["start"] + run["n"]] -= 1
-    for run in firsts:
-        change[run["start"]] -= 1 << 20
-        change[run["start"] + run["n"]] += 1 << 20
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False, append=False))
+def list_slices(column: pa.ListArray, *fields: str) -> Iterator[list[np.ndarray]]:
+    """For each row of an array of structs, its fields as numpy arrays; empty for NULL."""
+    values, offsets = column.values, column.offsets.to_pylist()
+    flat = [values.field(name).to_numpy(zero_copy_only=False) for name in fields]
+    for start, end in zip(offsets, offsets[1:]):
+        yield [field[start:end] for field in flat]
+
+
+def covered_spans(runs: list[np.ndarray], firsts: list[np.ndarray], k: int, n_units: int) -> list[tuple[int, int]]:
+    """Spans of units (start, end) covered by repeated windows: all of ``runs`` but ``firsts`` (starts, counts)."""
+    if not len(runs[0]):
+        return []
+
+    def inside(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        size = n_units + 1
+        return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + counts, minlength=size)) > 0
+
+    edges = np.flatnonzero(np.diff(inside(*runs) & ~inside(*firsts), prepend=False, append=False))
     spans: list[tuple[int, int]] = []
     for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
         end += k - 1
@@ -145,10 +153,11 @@ def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list],
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, own in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                         list_slices(batch.column(2), "minimiser", "start", "n")):
                 cut = pack(text)
-                rows += [(run["minimiser"], cut(run["start"], run["start"] + run["n"] + k - 1), doc_id, run["start"],
-                          run["n"]) for run in own]
+                rows += [(minimiser, cut(start, start + n + k - 1), doc_id, start, n)
+                         for minimiser, start, n in zip(*(field.tolist() for field in own))]
             yield _batch(rows, PACKED_SCHEMA)
 
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +168,25 @@ def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list],
 
     def earliest(strings: DataFrame) -> DataFrame:
         """Each different string with the first document that holds it, and where."""
-        starts = F.collect_list("start") if across_documents else F.array(F.min("start"))
-        return strings.groupBy("minimiser", "packed", "n", "doc_id").agg(starts.alias("starts")) \
-            .groupBy("minimiser", "packed", "n").agg(F.min(F.struct("doc_id", "starts")).alias("first")) \
+        place = F.struct("doc_id", F.array("start").alias("starts"))
+        if across_documents:
+            strings = strings.groupBy("minimiser", "packed", "n", "doc_id").agg(F.collect_list("start").alias("starts"))
+            place = F.struct("doc_id", "starts")
+        return strings.groupBy("minimiser", "packed", "n").agg(F.min(place).alias("first")) \
             .select("minimiser", "packed", "n", "first.*")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
-        if held:
-            yield first_windows(pa.Table.from_batches(held))
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        _, own, counts = np.unique(table.column("minimiser").to_numpy(), return_inverse=True, return_counts=True)
+        alone = counts[own] == 1
+        yield _batch([(doc_id, start, n) for doc_id, starts, n in
+                      zip(*(table.column(name).filter(pa.array(alone)).to_pylist() for name in ("doc_id", "starts", "n")))
+                      for start in starts], FIRST_SCHEMA)
+        if not alone.all():
+            yield first_windows(table.filter(pa.array(~alone)))
 
     all_runs = docs.mapInArrow(runs, RUN_SCHEMA)
     if across_documents:
@@ -179,15 +198,14 @@ def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list],
                                           "runs", "start", "n", "minimiser"), "candidate_runs")
 
     strings = cut_lineage(earliest(docs.join(candidates, "doc_id").mapInArrow(packed, PACKED_SCHEMA)), "strings")
-    counted = strings.join(strings.groupBy("minimiser").count(), "minimiser")
     size = strings.agg(F.sum(F.octet_length("packed"))).first()[0] or 0
-    alone = counted.where("count = 1").select("doc_id", F.explode("starts").alias("start"), "n")
-    compared = counted.where(F.col("count").between(2, STRINGS_PER_MINIMISER)).drop("n", "count") \
+    busy = strings.groupBy("minimiser").count().where(F.col("count") > STRINGS_PER_MINIMISER).select("minimiser")
+    compared = strings.join(busy, "minimiser", "left_anti") \
         .repartition(1 + size // BUCKET_BYTES, "minimiser").mapInArrow(compare, FIRST_SCHEMA)
-    spread = earliest(counted.where(F.col("count") > STRINGS_PER_MINIMISER).select("packed", "doc_id", "starts")
+    spread = earliest(strings.join(busy, "minimiser", "left_semi").select("packed", "doc_id", "starts")
                       .mapInArrow(single_windows, PACKED_SCHEMA)) \
         .select("doc_id", F.explode("starts").alias("start"), "n")
-    firsts = _by_document(alone.unionByName(compared).unionByName(spread), "firsts", "start", "n")
+    firsts = _by_document(compared.unionByName(spread), "firsts", "start", "n")
     return docs.join(candidates, "doc_id", "left").join(firsts, "doc_id", "left")
 
 
