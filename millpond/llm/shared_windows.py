@@ -200,12 +200,15 @@ def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list],
     strings = cut_lineage(earliest(docs.join(candidates, "doc_id").mapInArrow(packed, PACKED_SCHEMA)), "strings")
     size = strings.agg(F.sum(F.octet_length("packed"))).first()[0] or 0
     busy = strings.groupBy("minimiser").count().where(F.col("count") > STRINGS_PER_MINIMISER).select("minimiser")
-    compared = strings.join(busy, "minimiser", "left_anti") \
-        .repartition(1 + size // BUCKET_BYTES, "minimiser").mapInArrow(compare, FIRST_SCHEMA)
-    spread = earliest(strings.join(busy, "minimiser", "left_semi").select("packed", "doc_id", "starts")
-                      .mapInArrow(single_windows, PACKED_SCHEMA)) \
-        .select("doc_id", F.explode("starts").alias("start"), "n")
-    firsts = _by_document(compared.unionByName(spread), "firsts", "start", "n")
+    any_busy = not busy.isEmpty()  # without one, no string needs to move for this
+    ordinary = strings.join(busy, "minimiser", "left_anti") if any_busy else strings
+    found = ordinary.repartition(1 + size // BUCKET_BYTES, "minimiser").mapInArrow(compare, FIRST_SCHEMA)
+    if any_busy:
+        found = found.unionByName(
+            earliest(strings.join(busy, "minimiser", "left_semi").select("packed", "doc_id", "starts")
+                     .mapInArrow(single_windows, PACKED_SCHEMA))
+            .select("doc_id", F.explode("starts").alias("start"), "n"))
+    firsts = _by_document(found, "firsts", "start", "n")
     return docs.join(candidates, "doc_id", "left").join(firsts, "doc_id", "left")
 
 
