@@ -2,7 +2,7 @@
 
 Each job reads its source folder as a file stream with a declared schema (files
 are taken oldest first, so the stream follows landing order), processes every
-micro-batch with :func:`millpond.streaming.merge.append_improvements`, and keeps
+micro-batch with :func:`millpond.streaming.merge.append_best`, and keeps
 its progress in a checkpoint folder.  ``trigger(availableNow=True)`` drains what
 has landed and stops; a later run with the same checkpoint resumes with the
 files that arrived since.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millpond.functions.common import present, without_sentinel
 from millpond.operators import warehouse as W
 from millpond.sources.tables import MACHINES, RAW_ORDERS, SENSOR_READINGS
-from millpond.streaming.merge import append_improvements, read_collapsed, read_if_exists
+from millpond.streaming.merge import append_best, read_collapsed, read_if_exists
 
 READING_KEY = ["machine_id", "ts"]
 READING_COLUMNS = [f.name for f in SENSOR_READINGS.fields]
@@ -45,11 +45,10 @@ def land_readings(spark: SparkSession, feed: str, table: str, checkpoint: str,
     """Land the sensor feed into a clean table: one row per (machine_id, ts), smallest reading_id.
 
     Repeated deliveries and re-sent readings never add a second row for a key;
-    late readings are kept however late.  The table is partitioned by reading
-    date, so a micro-batch reads only the days it touches.
+    late readings are kept however late.  The table is partitioned by reading date.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_improvements(_with_day(batch), table, READING_KEY, ["reading_id"], "min", ["ts_date"])
+        append_best(_with_day(batch), table, READING_KEY, ["reading_id"], "min", ["ts_date"])
 
     _run(_source(spark, feed, SENSOR_READINGS, max_files_per_trigger), handle, checkpoint)
     return clean_readings(spark, table)
@@ -70,11 +69,11 @@ def limit_alerts(spark: SparkSession, feed: str, machines_path: str, table: str,
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         t = present("temperature")
-        hits = (batch.join(F.broadcast(limits), "machine_id")
+        hits = (batch.join(limits, "machine_id")
                 .where(t.isNotNull() & F.col("max_temp").isNotNull() & (t > F.col("max_temp")))
                 .select("reading_id", "machine_id", "ts", "temperature", "max_temp",
                         (F.col("temperature") - F.col("max_temp")).alias("excess")))
-        append_improvements(hits, table, ["reading_id"], ["reading_id"], "min")
+        append_best(hits, table, ["reading_id"], ["reading_id"], "min")
 
     _run(_source(spark, feed, SENSOR_READINGS, max_files_per_trigger), handle, checkpoint)
     return alerts(spark, table)
@@ -104,12 +103,14 @@ def hourly_machine_means(spark: SparkSession, feed: str, table: str, checkpoint:
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         on_time = batch.where(F.col("ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-        append_improvements(_with_day(on_time), readings_table, READING_KEY, ["reading_id"], "min", ["ts_date"])
+        append_best(_with_day(on_time), readings_table, READING_KEY, ["reading_id"], "min", ["ts_date"])
+        # The lateness rule bounds the days of a batch; as literals they prune partitions.
+        days = [row[0] for row in on_time.select(F.to_date("ts")).distinct().collect()]
+        if not days:
+            return
         touched = (on_time.select("machine_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
                    .distinct())
-        days = touched.select(F.to_date("hour_start").alias("ts_date")).distinct()
-        accepted = read_if_exists(spark, readings_table).join(days, "ts_date", "left_semi")
-        accepted = read_collapsed_frame(accepted)
+        accepted = read_collapsed_frame(read_if_exists(spark, readings_table).where(F.col("ts_date").isin(days)))
         cells = (accepted.withColumn("hour_start", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
                  .join(touched, ["machine_id", "hour_start"], "left_semi")
                  .groupBy("machine_id", "hour_start")
@@ -130,6 +131,9 @@ def read_collapsed_frame(df: DataFrame) -> DataFrame:
 def hourly_means(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly means: per (machine, hour) the cell written by the latest batch."""
     cells = read_if_exists(spark, f"{table}/hours")
+    if cells is None:
+        return spark.createDataFrame([], "machine_id string, hour_start timestamp_ntz, avg_temperature double, "
+                                         "readings bigint")
     return (W.latest_per_key(cells, ["machine_id", "hour_start"], ["batch_id", "readings"],
                              ["avg_temperature", "readings"])
             .select("machine_id", "hour_start", "avg_temperature", "readings"))
@@ -151,7 +155,7 @@ def order_current_state(spark: SparkSession, feed: str, table: str, checkpoint:
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged = W.stage_dirty_orders(batch).select(*ORDER_STATE_COLUMNS)
-        append_improvements(staged, table, ["original_order_id"], ORDER_STATE_ORDER, "max")
+        append_best(staged, table, ["original_order_id"], ORDER_STATE_ORDER, "max")
 
     _run(_source(spark, feed, RAW_ORDERS, max_files_per_trigger), handle, checkpoint)
     return current_orders(spark, table)

@@ -1,15 +1,11 @@
 """Idempotent micro-batch merges into append-only Parquet tables.
 
-A streamed table here is a folder of Parquet files that only grows.  Each
-micro-batch appends the rows that *improve* on what the table already holds for
-their key (a key not seen before, or a better row by the table's preference).
-Readers collapse the table to the best row per key.
-
-Because a row is appended only when it beats the stored one, replaying a batch
-after a crash -- even one whose files were partly written -- appends nothing
-new, and the order in which batches arrive does not change the final table.
-No state store is needed: the table is the state, and a batch only reads the
-partitions its own rows fall into.
+A streamed table here is a folder of Parquet files that only grows: each
+micro-batch appends its own best row per key, and never reads what is stored.
+Readers collapse the table to the best row per key.  So a batch costs what its
+own rows cost, a replayed batch adds rows that readers merge away, and the order
+in which batches arrive does not change the result.  ``read_collapsed`` is also
+the way to write a compacted copy from time to time.
 """
 
 from __future__ import annotations
@@ -42,25 +38,10 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[str], prefer: str)
             .select(*keys, "_b.*").select(*df.columns))
 
 
-def append_improvements(batch: DataFrame, path: str, keys: list[str], order: list[str], prefer: str,
-                        partition_by: list[str] | None = None) -> None:
-    """Append the batch rows that beat the stored row of their key."""
-    spark = batch.sparkSession
-    best = best_per_key(batch, keys, order, prefer)
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        if partition_by:
-            # Only the partitions the batch touches are read.
-            stored = stored.join(best.select(*partition_by).distinct(), partition_by, "left_semi")
-        current = best_per_key(stored.select(*best.columns), keys, order, prefer).select(
-            *keys, _rank(order).alias("_cur"))
-        cand = best.join(current, keys, "left")
-        better = _rank(order) < F.col("_cur") if prefer == "min" else _rank(order) > F.col("_cur")
-        best = cand.where(F.col("_cur").isNull() | better).drop("_cur")
-    writer = best.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_best(batch: DataFrame, path: str, keys: list[str], order: list[str], prefer: str,
+                partition_by: list[str] | None = None) -> None:
+    """Append the best row per key of one micro-batch."""
+    best_per_key(batch, keys, order, prefer).write.mode("append").partitionBy(*partition_by or []).parquet(path)
 
 
 def read_collapsed(spark: SparkSession, path: str, keys: list[str], order: list[str], prefer: str,
