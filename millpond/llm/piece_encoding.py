@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 LONGEST_REMEMBERED = 64
 # No piece goes on from a letter to a space or across a line end, so chunks are encoded apart.
 _CHUNKS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
@@ -64,7 +65,7 @@ class PieceEncoder:
         """Would BPE leave these two neighbours as they are?"""
         key = (one, other)
         if key not in self.together:
-            if len(self.together) >= REMEMBERED_CHUNKS:
+            if len(self.together) >= REMEMBERED_PAIRS:
                 self.together.clear()
             self.together[key] = self.merge(one + other) == [one, other]
         return self.together[key]
