@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millpond.operators.relational import join_small
+from millpond.session import cut_lineage
 
 
-def dedupe_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the first in ``order`` (for example the smallest delivery id).
+# Columns whose running value an aggregate can change in place; others make Spark sort every row.
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-    ``min_by`` over a struct of all columns is an aggregate with a map-side
-    partial step: repeated deliveries collapse before the shuffle, and no key is
-    ever held whole by a window.
+
+def dedupe_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per key: the one with the smallest ``order`` (for example the delivery id).
+
+    Rows of a key that tie must be copies of each other; ``order`` is never NULL.
+    Repeated deliveries collapse before the shuffle, and no key is ever held whole
+    by a window.  With numbers and times alone this is a hash aggregate; select
+    only the columns a job needs, and turn texts into flags first where possible.
     """
-    rest = [c for c in df.columns if c not in keys]
-    first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(first.alias("_r")).select(*keys, "_r.*").select(*df.columns)
+    rest = [field for field in df.schema.fields if field.name not in keys]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in rest):
+        first = [(F.min(order) if field.name == order else F.min_by(field.name, order)).alias(field.name) for field in rest]
+        return df.groupBy(*keys).agg(*first).select(*df.columns)
+    row = F.min_by(F.struct(*[field.name for field in rest]), order)
+    return df.groupBy(*keys).agg(row.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
-def flag_duplicates(df: DataFrame, keys: list[str], order: list[str],
-                    target_rows: int | None = None) -> DataFrame:
+def flag_duplicates(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add ``later_copy`` (every row but the first of its key) and ``in_set`` (key has several rows).
 
-    Ordinary duplicate sets are numbered with a window keyed by the duplicate
-    key.  A set larger than ``target_rows`` (one reading delivered millions of
-    times) is numbered with segmented positions along the first order column,
-    so it is spread over many tasks.
+    Rows get a number that is stored with them.  One aggregate finds the first row
+    of each key, and only keys with several rows are joined back; adaptive
+    execution splits the rows of a key that was delivered millions of times.
     """
-    from millpond.operators import series as S
-    target_rows = target_rows or S.TARGET_SEGMENT_ROWS
-    light, heavy = S.split_heavy(df, keys, target_rows)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    wk = Window.partitionBy(*keys)
-    out = (light.withColumn("later_copy", F.row_number().over(w) > 1)
-           .withColumn("in_set", F.count(F.lit(1)).over(wk) > 1))
-    if heavy is not None:
-        seg = S.segment_on(heavy, keys, F.col(order[0]).cast("double"), target_rows)
-        pos = S.with_position(seg, keys, order, "_pos", total_out="_total")
-        out = out.unionByName(pos.withColumn("later_copy", F.col("_pos") > 1)
-                              .withColumn("in_set", F.col("_total") > 1)
-                              .drop("_pos", "_total", S.SEG))
-    return out
+    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    sets = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]) \
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order, "_row")).alias("_first")).where("_n > 1")
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+    return rows.join(sets, same_key, "left").select(
+        *df.columns, F.coalesce(F.col("_row") != F.col("_first._row"), F.lit(False)).alias("later_copy"),
+        F.col("_n").isNotNull().alias("in_set"))
 
 
 def null_sentinels(df: DataFrame, sentinels: dict[str, float]) -> DataFrame:

@@ -122,29 +122,6 @@ def with_lead(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
             .drop("_is_last", "_lead", "_carry"))
 
 
-def with_fill(df: DataFrame, by, order, value: Column, out: str, direction: str = "forward") -> DataFrame:
-    """``out`` = the nearest non-null ``value`` at or before (forward) or at or after (backward) the row.
-
-    ``value`` may be a struct (for example position and reading) that is NULL
-    where the reading is missing.
-    """
-    fwd = direction == "forward"
-    order_cols = _order(order)
-    if not fwd:
-        order_cols = [c.desc() for c in order_cols]
-    wl = Window.partitionBy(*by, SEG).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    pick = F.max_by if fwd else F.min_by
-    key = F.when(value.isNotNull(), _order_struct(order))
-    seg_edge = df.groupBy(*by, SEG).agg(pick(value, key).alias("_edge"))
-    ws = (Window.partitionBy(*by).orderBy(F.col(SEG) if fwd else F.col(SEG).desc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    seg_edge = seg_edge.withColumn("_carry", F.last("_edge", ignorenulls=True).over(ws)).drop("_edge")
-    local = df.withColumn("_loc", F.last(value, ignorenulls=True).over(wl))
-    return (_attach(local, seg_edge, by)
-            .withColumn(out, F.coalesce(F.col("_loc"), F.col("_carry")))
-            .drop("_loc", "_carry"))
-
-
 def with_position(df: DataFrame, by, order, out: str = "pos", total_out: str | None = None) -> DataFrame:
     """``out`` = 1-based position of the row in its key's series; ``total_out`` = the series length."""
     wl = _local(by, order)
@@ -177,46 +154,71 @@ def lag_diff(df: DataFrame, by, order, value: str, out: str = "diff", fill: floa
     return lagged.withColumn(out, F.coalesce(F.col(value) - F.col("_prev"), F.lit(fill))).drop("_prev")
 
 
-def interpolate(df: DataFrame, by, order, value: str, out: str, axis: str | None = None,
-                extend_last: bool = True) -> DataFrame:
-    """Linear interpolation of missing ``value`` between the nearest present neighbours.
+def with_neighbours(df: DataFrame, by, order, value: str, axis: str | None = None) -> DataFrame:
+    """Add ``_prev`` and ``_next``: the nearest present ``value`` at or before, and at or after, each row.
 
-    ``axis`` is a numeric column to interpolate along (a timestamp's microseconds
-    for time weighting); without it the axis is the row position.  Leading gaps
-    stay NULL; trailing gaps repeat the last present value when ``extend_last``.
+    Both are structs of a place ``x`` and the value ``y``; ``_x`` is the row's own
+    place.  Places are those of ``axis``, or row positions in the series.  One
+    small table with a row per segment carries positions and both neighbours.
     """
-    if axis is None:
-        df = with_position(df, by, order, "_ax")
-        ax = F.col("_ax")
-    else:
-        ax = F.col(axis)
-    point = F.when(F.col(value).isNotNull(), F.struct(ax.cast("double").alias("x"), F.col(value).alias("y")))
-    df = with_fill(df, by, order, point, "_iprev", "forward")
-    df = with_fill(df, by, order, point, "_inext", "backward")
-    between = F.col("_iprev.y") + (F.col("_inext.y") - F.col("_iprev.y")) * (ax.cast("double") - F.col("_iprev.x")) \
-        / (F.col("_inext.x") - F.col("_iprev.x"))
-    filled = (F.when(F.col(value).isNotNull(), F.col(value))
-              .when(F.col("_iprev").isNotNull() & F.col("_inext").isNotNull(), between))
-    if extend_last:
-        filled = filled.when(F.col("_iprev").isNotNull() & F.col("_inext").isNull(), F.col("_iprev.y"))
-    out_df = df.withColumn(out, filled).drop("_iprev", "_inext")
-    return out_df.drop("_ax") if axis is None else out_df
-
-
-def rolling_mean(df: DataFrame, by, order, value: str, n: int, min_periods: int, out: str) -> DataFrame:
+    df = df.withColumn("_rn", F.row_number().over(_local(by, order)))
+    place = F.col(axis or "_rn").cast("double")
+    point = F.when(F.col(value).isNotNull(), F.struct(place.alias("x"), F.col(value).alias("y")))
+    when_present = F.when(F.col(value).isNotNull(), _order_struct(order))
+    earlier = _over_segments(by).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*by).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+    def moved(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct((F.col(f"{c}.x") + F.col("_off")).alias("x"), F.col(f"{c}.y").alias("y")))
+
+    offset = F.lit(0) if axis else F.coalesce(F.sum("_c").over(earlier), F.lit(0))
+    segments = df.groupBy(*by, SEG).agg(F.count(F.lit(1)).alias("_c"), F.min_by(point, when_present).alias("_first"),
+                                        F.max_by(point, when_present).alias("_last")) \
+        .withColumn("_off", offset) \
+        .select(*by, SEG, "_off", F.last(moved("_last"), ignorenulls=True).over(earlier).alias("_before"),
+                F.last(moved("_first"), ignorenulls=True).over(later).alias("_after"))
+    back = Window.partitionBy(*by, SEG).orderBy(*[c.desc() for c in _order(order)])
+    local = df.withColumn("_x", place) \
+        .withColumn("_prev", F.last(point, ignorenulls=True).over(_local(by, order).rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_next", F.last(point, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)))
+    return _attach(local, segments, by) \
+        .withColumn("_x", F.col("_x") + F.col("_off")) \
+        .withColumn("_prev", F.coalesce(moved("_prev"), F.col("_before"))) \
+        .withColumn("_next", F.coalesce(moved("_next"), F.col("_after"))) \
+        .drop("_rn", "_off", "_before", "_after")
+
+
+def between_neighbours() -> Column:
+    """The value on the line between ``_prev`` and ``_next``; NULL where one of them is missing."""
+    share = F.try_divide(F.col("_x") - F.col("_prev.x"), F.col("_next.x") - F.col("_prev.x"))
+    return F.col("_prev.y") + (F.col("_next.y") - F.col("_prev.y")) * share
+
+
+def interpolate(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
+    """Linear interpolation of missing ``value`` by row position between its present neighbours.
+
+    Leading gaps stay NULL; trailing gaps repeat the last present value.
+    """
+    return with_neighbours(df, by, order, value) \
+        .withColumn(out, F.coalesce(F.col(value), between_neighbours(), F.col("_prev.y"))) \
+        .drop("_prev", "_next", "_x")
+
+
+def rolling_mean(df: DataFrame, by, order, value: str, n: int, min_periods: int, out: str,
+                 block_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
     """Mean of the present values among the current and ``n - 1`` previous rows.
 
-    NULL unless at least ``min_periods`` values are present.  Each row sends its
-    value to the ``n`` positions whose window contains it; the sums are one
-    aggregate keyed by (key, position), which spreads a busy key evenly.
+    NULL unless at least ``min_periods`` values are present.  A series is cut by
+    position into blocks of ``block_rows``; the last ``n - 1`` rows of a block also
+    open the next one, so a plain row window inside each block sees all it needs.
     """
-    df = with_position(df, by, order, "_pos")
-    contrib = (df.select(*by, F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (n - 1))).alias("_pos"),
-                         F.col(value).alias("_v"))
-               .groupBy(*by, "_pos").agg(F.sum("_v").alias("_s"), F.count("_v").alias("_c")))
-    out_df = df.join(contrib, [*by, "_pos"], "left")
-    return (out_df.withColumn(out, F.when(F.col("_c") >= min_periods, F.col("_s") / F.col("_c")))
-            .drop("_s", "_c", "_pos"))
+    width = max(block_rows, n)
+    pos = F.col("_pos")
+    blocks = F.sequence(F.floor(pos / width), F.floor((pos + n - 1) / width))
+    rows = Window.partitionBy(*by, "_block").orderBy("_pos").rowsBetween(1 - n, 0)
+    return with_position(df, by, order, "_pos").withColumn("_block", F.explode(blocks)) \
+        .withColumn(out, F.when(F.count(value).over(rows) >= min_periods, F.avg(value).over(rows))) \
+        .where(F.col("_block") == F.floor(pos / width)).drop("_pos", "_block")
 
 
 def context_rows(df: DataFrame, by, order, flag: Column, k: int, keep: list[str]) -> DataFrame:
@@ -250,19 +252,3 @@ def sessions(df: DataFrame, by, ts: str, gap_seconds: int) -> DataFrame:
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.count(F.lit(1)).alias("readings"))
             .drop("_session"))
-
-
-def split_heavy(df: DataFrame, keys: list[str], target_rows: int = TARGET_SEGMENT_ROWS):
-    """Split rows into (light, heavy): heavy keys hold more than ``target_rows`` rows.
-
-    Light keys are safe for a plain window partitioned by key; heavy keys (at
-    most rows / target_rows of them) need segmented windows.  ``heavy`` is None
-    when no key is heavy.
-    """
-    from millpond.session import cut_lineage
-    big = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
-           .select(*keys))
-    big = cut_lineage(big, "heavy_keys")
-    if big.isEmpty():
-        return df, None
-    return join_small(df, big, keys, "left_anti"), join_small(df, big, keys, "left_semi")

@@ -49,7 +49,7 @@ def machines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe(df: DataFrame) -> DataFrame:
     """One reading per (machine_id, ts): the smallest reading_id."""
-    return dedupe_first(df, ["machine_id", "ts"], ["reading_id"])
+    return dedupe_first(df, ["machine_id", "ts"], "reading_id")
 
 
 def deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
@@ -233,9 +233,10 @@ def machine_instability_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = (df.where(F.col("t").isNotNull()).groupBy("machine_id")
              .agg(F.count("t").alias("n"), F.avg("t").alias("mean"), F.stddev_samp("t").alias("std"),
                   F.min("t").alias("min"), F.max("t").alias("max")))
-    # One row per machine: ranking the summary needs no partitioning.
-    w = Window.orderBy(F.col("std").desc_nulls_last(), F.col("machine_id").asc())
-    return stats.withColumn("rank", F.row_number().over(w))
+    # A machine with one reading has no deviation and comes last, next to those with none.
+    ranked = S.segment_on(cut_lineage(stats, "machine_stability"), [], -F.coalesce("std", F.lit(0.0)))
+    return S.with_position(ranked, [], [F.col("std").desc_nulls_last(), F.col("machine_id")], "rank") \
+        .select("machine_id", "n", "mean", "std", "min", "max", F.col("rank").cast("int").alias("rank"))
 
 
 MACHINE_INSTABILITY_RANK_SQL = "WITH " + DEDUP_SQL + """,
@@ -355,11 +356,10 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_READINGS_SQL = "WITH " + DEDUP_SQL + " SELECT * FROM dedup"
 
 
-def flag_duplicate_readings(spark: SparkSession, data_dir: str,
-                            target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
+def flag_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark later copies of a (machine_id, ts) and every member of a repeated set."""
     df = readings(spark, data_dir).select("reading_id", "machine_id", "ts", "ingested_at")
-    return (flag_duplicates(df, ["machine_id", "ts"], ["reading_id", "ingested_at"], target_rows)
+    return (flag_duplicates(df, ["machine_id", "ts"], ["reading_id", "ingested_at"])
             .select("reading_id", "machine_id", "ts", "later_copy", "in_set"))
 
 
@@ -422,12 +422,12 @@ SELECT machine_id, count(*) AS jumps FROM d WHERE abs(diff) >= 5 GROUP BY 1"""
 def repair_sensor_readings(spark: SparkSession, data_dir: str,
                            target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Dedupe, treat bad values as missing, interpolate by row position, mark error rows -999."""
-    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature", "status"]).withColumn("_t", clean_temperature()), target_rows,
-                    readings(spark, data_dir), ["reading_id", "machine_id", "ts", "status", "_t"])
-    out = S.interpolate(df, KEY, ["ts"], "_t", "_fixed")
+    raw = readings(spark, data_dir)
     is_error = F.coalesce(norm_lower("status") == "error", F.lit(False))
+    df = dedupe(raw.select("reading_id", "machine_id", "ts", clean_temperature().alias("_t"), is_error.alias("is_error")))
+    out = S.interpolate(_segmented(df, target_rows, raw), KEY, ["ts"], "_t", "_fixed")
     return out.select("reading_id", "machine_id", "ts",
-                      F.when(is_error, F.lit(TEMP_SENTINEL)).otherwise(F.col("_fixed")).alias("temperature"))
+                      F.when(F.col("is_error"), F.lit(TEMP_SENTINEL)).otherwise(F.col("_fixed")).alias("temperature"))
 
 
 REPAIR_SENSOR_READINGS_SQL = "WITH " + DEDUP_SQL + """,
@@ -510,7 +510,7 @@ def rolling_temperature_mean(spark: SparkSession, data_dir: str, n: int = 3, min
     """Trailing mean of the last ``n`` readings per machine, needing ``min_periods`` present values."""
     df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"]).withColumn("_t", clean_temperature()), target_rows,
                     readings(spark, data_dir), ["reading_id", "machine_id", "ts", "temperature", "_t"])
-    out = S.rolling_mean(df, KEY, ["ts"], "_t", n, min_periods, "rolling_mean")
+    out = S.rolling_mean(df, KEY, ["ts"], "_t", n, min_periods, "rolling_mean", target_rows)
     return out.select("reading_id", "machine_id", "ts", "temperature", "rolling_mean")
 
 
@@ -525,12 +525,11 @@ def fill_pressure_gaps(spark: SparkSession, data_dir: str,
                        target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
     """Missing pressure filled forward, backward and by time-weighted interpolation."""
     df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "pressure"]).withColumn("_p", present("pressure"))
-                    .withColumn("_x", S.epoch_micros("ts")), target_rows, readings(spark, data_dir),
-                    ["reading_id", "machine_id", "ts", "pressure", "_p", "_x"])
-    df = S.with_fill(df, KEY, ["ts"], F.col("_p"), "ffill", "forward")
-    df = S.with_fill(df, KEY, ["ts"], F.col("_p"), "bfill", "backward")
-    df = S.interpolate(df, KEY, ["ts"], "_p", "time_interp", axis="_x", extend_last=False)
-    return df.select("reading_id", "machine_id", "ts", "pressure", "ffill", "bfill", "time_interp")
+                    .withColumn("_micros", S.epoch_micros("ts")), target_rows, readings(spark, data_dir),
+                    ["reading_id", "machine_id", "ts", "pressure", "_p", "_micros"])
+    df = S.with_neighbours(df, KEY, ["ts"], "_p", axis="_micros")
+    return df.select("reading_id", "machine_id", "ts", "pressure", F.col("_prev.y").alias("ffill"),
+                     F.col("_next.y").alias("bfill"), F.coalesce("_p", S.between_neighbours()).alias("time_interp"))
 
 
 FILL_PRESSURE_GAPS_SQL = "WITH " + DEDUP_SQL + """,
@@ -662,8 +661,8 @@ def bucket_mean_on_rows(spark: SparkSession, data_dir: str, minutes: int = 15) -
     df = deduped(spark, data_dir, ["reading_id", "machine_id", "ts", "temperature"])
     start = F.window("ts", f"{minutes} minutes").start.cast("timestamp_ntz")
     df = df.withColumn("_b", start)
-    means = df.groupBy("machine_id", "_b").agg(F.avg(clean_temperature()).alias("bucket_mean"))
-    out = df.join(means, ["machine_id", "_b"], "left")
+    # A machine has at most a few readings a second, so its buckets are small.
+    out = df.withColumn("bucket_mean", F.avg(clean_temperature()).over(Window.partitionBy("machine_id", "_b")))
     return out.select("reading_id", "machine_id", "ts", "bucket_mean",
                       F.when(F.col("ts") == F.col("_b"), F.col("bucket_mean")).alias("aligned_mean"))
 
@@ -738,15 +737,14 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 def sample_readings(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly ``n`` distinct readings, every reading equally likely.
 
-    Readings are ranked by a seeded hash of their id and the lowest ``n`` kept
-    (a top-n per partition, merged once); repeated deliveries share an id and
-    collapse first.
+    Ids are ranked by a seeded hash and the lowest ``n`` kept (a top-n per
+    partition, merged once); only the rows of these ids are read in full.
     """
     df = readings(spark, data_dir).select("reading_id", "machine_id", "ts", "temperature", "vibration",
                                           "pressure", "status")
-    distinct = df.dropDuplicates(["reading_id"])
-    h = F.xxhash64(F.lit(seed), F.col("reading_id"))
-    return distinct.orderBy(h, "reading_id").limit(n)
+    chosen = df.select("reading_id").distinct() \
+        .orderBy(F.xxhash64(F.lit(seed), F.col("reading_id")), "reading_id").limit(n)
+    return df.join(F.broadcast(chosen), "reading_id", "left_semi").dropDuplicates(["reading_id"])
 
 
 def hottest_readings_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

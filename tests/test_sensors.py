@@ -63,12 +63,6 @@ SEGMENTED = [
 ]
 
 
-def test_oversized_duplicate_sets_are_numbered_in_segments(spark, odd):
-    """With a limit of one row per set, every repeated set takes the segmented path."""
-    job = functools.partial(S.flag_duplicate_readings, target_rows=1)
-    assert_same(job(spark, odd), S.FLAG_DUPLICATE_READINGS_SQL, odd)
-
-
 @pytest.mark.parametrize("job,sql", SEGMENTED, ids=[c[0].__name__ for c in SEGMENTED])
 def test_many_small_segments_give_the_same_result(spark, odd, job, sql):
     """Cutting every machine's series into ~37-row segments must not change any result."""
