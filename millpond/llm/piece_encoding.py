@@ -44,7 +44,7 @@ class PieceEncoder:
         reachable = [piece for piece in self.ids if len(piece) == 1 or self.merge(piece) == [piece]]
         self.automaton = ahocorasick.Automaton()
         for piece in reachable:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         self.reachable = set(reachable)
         self.together: dict[tuple[str, str], bool] = {}
@@ -73,9 +73,8 @@ class PieceEncoder:
     def _longest_at(self, text: str) -> list[int]:
         """Length of the longest piece at each place; 0 for letters outside the vocabulary."""
         longest = [0] * len(text)
-        for end, piece in self.automaton.iter(text):
-            start = end - len(piece) + 1
-            longest[start] = max(longest[start], len(piece))
+        for end, size in self.automaton.iter(text):  # ends ascend, so the longest piece of a place comes last
+            longest[end - size + 1] = size
         return longest
 
     def _split(self, text: str) -> list[str]:
