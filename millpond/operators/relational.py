@@ -75,10 +75,10 @@ def pivot_sum(df: DataFrame, by, pivot_col: str, levels: list[str], value: str)
 def crosstab_counts(df: DataFrame, row: str, col: str, name: str = "rows") -> DataFrame:
     """Counts for every (row level, column level) pair of occurring levels, zero cells included.
 
-    The level lists are distinct values (small); the dense grid is their product,
+    Rows are counted once; the levels come from the stored counts.  The dense grid is their product,
     which is bounded by the number of cells the table reports, never by rows.
     """
-    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
+    counts = cut_lineage(df.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)), "cell_counts")
     rows = counts.select(row).distinct()
     cols = counts.select(col).distinct()
     grid = rows.join(cols, how="cross")

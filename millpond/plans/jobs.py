@@ -13,7 +13,7 @@ from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
 from millpond.plans import orders as O
 from millpond.plans import sensors as S
-from millpond.session import new_run_folder, warehouse_root
+from millpond.session import new_run_folder, temporary_copies, warehouse_root
 from millpond.sources.landing import land_extracts
 from millpond.sources.tables import RAW_ORDERS, publish_table, table_path
 
@@ -67,9 +67,10 @@ def write_csv_export(df: DataFrame, name: str, schema: T.StructType) -> DataFram
 
 def export_alert_readings_csv(spark: SparkSession, data_dir: str, name: str = "alert_readings_csv") -> DataFrame:
     """Export the early-warning ALERT readings as headered CSV and return the files read back."""
-    alerts = (S.early_warning(spark, data_dir).where(F.col("label") == "ALERT")
-              .select(*[f.name for f in ALERT_SCHEMA.fields]))
-    return write_csv_export(alerts, name, ALERT_SCHEMA)
+    with temporary_copies(spark):
+        alerts = (S.early_warning(spark, data_dir).where(F.col("label") == "ALERT")
+                  .select(*[f.name for f in ALERT_SCHEMA.fields]))
+        return write_csv_export(alerts, name, ALERT_SCHEMA)
 
 
 def refresh_order_warehouse(spark: SparkSession, data_dir: str, backload: bool = True,
@@ -84,27 +85,28 @@ def refresh_order_warehouse(spark: SparkSession, data_dir: str, backload: bool =
     written.  A failed snapshot is a warning; a failed build stops the job.
     """
     stages: list[tuple[str, str, int | None]] = []
-    rules = Q.validate(O.raw(spark, data_dir), O.entry_rules(as_of)).cache()
-    if not backload:
-        Q.enforce_gate(Q.quality_gate(rules))
-    failed = rules.where("NOT success").count()
-    rules.unpersist()
-    stages.append(("validate", "WARN" if failed else "PASS", O.raw(spark, data_dir).count()))
-
-    try:
-        history = O.order_status_history(spark, data_dir)
-        publish_table(history, "order_status_history")
-        stages.append(("snapshot", "PASS", history.count()))
-    except Exception:  # the marts do not depend on the history
-        LOG.exception("the order history was not refreshed")
-        stages.append(("snapshot", "WARN", None))
-
-    staged = publish_table(O.staged(spark, data_dir), "staged_orders")
-    fact = publish_table(W.fact_earnings(staged), "fact_earnings")
-    dim = publish_table(W.dim_customers(staged), "dim_customers")
-    stages += [(name, "PASS", df.count()) for name, df in
-               (("stage_orders", staged), ("fact_earnings", fact), ("dim_customers", dim))]
-
-    tests = O.model_tests(staged, dim).collect()
-    stages.append(("test", "PASS" if all(t["status"] == "PASS" for t in tests) else "WARN", len(tests)))
+    with temporary_copies(spark):
+        rules = Q.validate(O.raw(spark, data_dir), O.entry_rules(as_of)).cache()
+        if not backload:
+            Q.enforce_gate(Q.quality_gate(rules))
+        failed = rules.where("NOT success").count()
+        rules.unpersist()
+        stages.append(("validate", "WARN" if failed else "PASS", O.raw(spark, data_dir).count()))
+
+        try:
+            history = O.order_status_history(spark, data_dir)
+            publish_table(history, "order_status_history")
+            stages.append(("snapshot", "PASS", history.count()))
+        except Exception:  # the marts do not depend on the history
+            LOG.exception("the order history was not refreshed")
+            stages.append(("snapshot", "WARN", None))
+
+        staged = publish_table(O.staged(spark, data_dir), "staged_orders")
+        fact = publish_table(W.fact_earnings(staged), "fact_earnings")
+        dim = publish_table(W.dim_customers(staged), "dim_customers")
+        stages += [(name, "PASS", df.count()) for name, df in
+                   (("stage_orders", staged), ("fact_earnings", fact), ("dim_customers", dim))]
+
+        tests = O.model_tests(staged, dim).collect()
+        stages.append(("test", "PASS" if all(t["status"] == "PASS" for t in tests) else "WARN", len(tests)))
     return spark.createDataFrame(stages, "stage string, status string, rows long")

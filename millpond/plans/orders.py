@@ -142,31 +142,32 @@ FROM staged WHERE discount_amount > total_amount"""
 def model_tests(stg: DataFrame, dim: DataFrame, accepted=tuple(ACCEPTED_STATUSES)) -> DataFrame:
     """Warehouse model tests with PASS / WARN / ERROR and a failure count each.
 
-    All row-level tests of the staged model are one aggregate; the two
-    uniqueness tests are one grouped aggregate each.
+    All tests of the staged model come from one aggregate per order id, summed up.
     """
-    row_tests = stg.agg(
-        F.count_if(F.col("order_sk").isNull()).alias("not_null_order_sk"),
-        F.count_if(F.col("original_order_id").isNull()).alias("not_null_original_order_id"),
-        F.count_if(F.col("customer_id").isNull()).alias("not_null_customer_id"),
-        F.count_if(F.col("order_date").isNull()).alias("not_null_order_date"),
-        F.count_if(F.col("status").isNull()).alias("not_null_status"),
-        F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(list(accepted))).alias("accepted_values_status"),
-        F.count_if(F.col("refund_amount") > F.col("total_amount")).alias("refund_lte_total"),
-        F.count_if(F.col("discount_amount") > F.col("total_amount")).alias("discount_lte_total"))
-    names = ["not_null_order_sk", "not_null_original_order_id", "not_null_customer_id", "not_null_order_date",
-             "not_null_status", "accepted_values_status", "refund_lte_total", "discount_lte_total"]
+    breaks = {
+        "not_null_order_sk": F.col("order_sk").isNull(),
+        "not_null_original_order_id": F.col("original_order_id").isNull(),
+        "not_null_customer_id": F.col("customer_id").isNull(),
+        "not_null_order_date": F.col("order_date").isNull(),
+        "not_null_status": F.col("status").isNull(),
+        "accepted_values_status": ~F.col("status").isin(list(accepted)),
+        "refund_lte_total": F.col("refund_amount") > F.col("total_amount"),
+        "discount_lte_total": F.col("discount_amount") > F.col("total_amount"),
+    }
+    per_order = stg.groupBy("original_order_id").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(name) for name, broken in breaks.items()])
+    repeated = F.count_if(F.col("original_order_id").isNotNull() & (F.col("_rows") > 1))
+    row_tests = per_order.agg(repeated.alias("unique_original_order_id"),
+                              *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in breaks])
+    names = ["unique_original_order_id", *breaks]
     warn = {"refund_lte_total", "discount_lte_total"}
     rows = row_tests.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("test"), F.lit("stg_orders").alias("model"), F.col(n).alias("failures"),
                  F.lit("warn" if n in warn else "error").alias("severity")) for n in names])).alias("r")).select("r.*")
-    uniq_stg = (Q.duplicate_keys(stg, "original_order_id").agg(F.count(F.lit(1)).alias("failures"))
-                .select(F.lit("unique_original_order_id").alias("test"), F.lit("stg_orders").alias("model"),
-                        "failures", F.lit("error").alias("severity")))
     uniq_dim = (Q.duplicate_keys(dim, "customer_id").agg(F.count(F.lit(1)).alias("failures"))
                 .select(F.lit("unique_dim_customer_id").alias("test"), F.lit("dim_customers").alias("model"),
                         "failures", F.lit("error").alias("severity")))
-    out = uniq_stg.unionByName(rows).unionByName(uniq_dim)
+    out = rows.unionByName(uniq_dim)
     status = (F.when(F.col("failures") == 0, "PASS")
               .when(F.col("severity") == "warn", "WARN").otherwise("ERROR"))
     return out.select("test", "model", F.col("failures").cast("bigint").alias("failures"), status.alias("status"))

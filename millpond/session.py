@@ -8,6 +8,9 @@ Jobs never invent machine-local folders: lineage is cut in the folder named by
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,14 +74,39 @@ def new_run_folder(root: str, name: str) -> str:
     return f"{root}/{name}/run-{uuid.uuid4().hex}"
 
 
+# Folders that cut_lineage made inside the current ``temporary_copies`` block.
+_made: ContextVar[list[str] | None] = ContextVar("stored_copies", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the copies that ``cut_lineage`` stored inside it.
+
+    For jobs that have written their result elsewhere by then: a DataFrame that
+    still reads such a copy no longer works after the block.
+    """
+    folders: list[str] = []
+    token = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Later stages restart from the stored files, not from the source scan, when
     an executor is lost, and every branch of a plan that reads the copy reads
-    only the columns it needs.  Each call writes to a fresh folder.
+    only the columns it needs.  Each call writes to a fresh folder, which stays
+    until the caller removes it or the surrounding ``temporary_copies`` block ends.
     """
     spark = df.sparkSession
     path = new_run_folder(checkpoint_root(spark) + "/tables", name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
