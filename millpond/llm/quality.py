@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,13 +18,20 @@ _NO_CHARACTER = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, an
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COUNT_SCHEMA = "doc_id long, stratum string, n_lines long, " + ", ".join(f"{name} long" for name in COUNTS)
 
-# Cutoffs tried for each score; a document above a certified cutoff is rejected.
-RULES = {
-    "symbols_per_word": [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 1.0],
-    "repeated_line_share": [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7],
-    "repeated_word_share": [0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4],
-    "word_length": [6.0, 7.0, 8.0, 9.0, 10.0, 12.0, 15.0],
-}
+# One cutoff tightened a step, from loose to strict: first those that running text hardly
+# reaches, last those that lists and refrains come near.  A setting is a number of steps.
+STEPS = [
+    ("symbols_per_word", 1.0), ("word_length", 15.0), ("repeated_line_share", 0.7),
+    ("symbols_per_word", 0.5), ("word_length", 12.0), ("repeated_line_share", 0.5),
+    ("symbols_per_word", 0.3), ("word_length", 10.0), ("repeated_line_share", 0.4),
+    ("symbols_per_word", 0.2), ("symbols_per_word", 0.15), ("symbols_per_word", 0.1),
+    ("symbols_per_word", 0.05), ("symbols_per_word", 0.02),
+    ("repeated_word_share", 0.4), ("word_length", 9.0), ("repeated_line_share", 0.3),
+    ("repeated_word_share", 0.3), ("word_length", 8.0), ("repeated_line_share", 0.2),
+    ("repeated_word_share", 0.25), ("word_length", 7.0), ("repeated_line_share", 0.1),
+    ("repeated_word_share", 0.2), ("word_length", 6.0), ("repeated_line_share", 0.05),
+    ("repeated_word_share", 0.15), ("repeated_word_share", 0.1), ("repeated_word_share", 0.05),
+]
 
 
 def count_features(text: bytes | None) -> tuple[int, int, int, int, int, int]:
@@ -62,35 +69,46 @@ def tail_probability(n: int, k: int, rate: float) -> float:
     return min(1.0, total)
 
 
-def certified_cutoffs(features: DataFrame, labels: DataFrame, *, risk: float, confidence: float) -> DataFrame:
-    """The strictest cutoff per stratum and rule that is certain enough to spare good documents.
+def _first_step() -> Column:
+    """The first step whose cutoff a document exceeds, NULL if none: every setting from there on rejects it."""
+    scores = _scores()
+    return F.coalesce(*[F.when(scores[rule] > cutoff, F.lit(step)) for step, (rule, cutoff) in enumerate(STEPS, 1)])
 
-    A cutoff passes when, if it did reject more than its share of ``risk`` of a
-    stratum's good documents, so few rejections among the labelled ones would
-    have a probability below ``1 - confidence``, divided by the number of
-    cutoffs tried (Bonferroni).  All rules of a stratum together then reject at
-    most ``risk`` of its good documents, with the given confidence for all
-    strata at once.  A stratum with too few labels gets no cutoff.
+
+def certified_steps(n: int, rejected: Sequence[int], risk: float, chance: float) -> int:
+    """How many steps pass, one after the other, when they reject so many of ``n`` good documents."""
+    for step, k in enumerate(rejected):
+        if k >= n * risk or tail_probability(n, k, risk) > chance:
+            return step
+    return len(rejected)
+
+
+def certified_settings(features: DataFrame, labels: DataFrame, *, risk: float, confidence: float) -> DataFrame:
+    """The strictest setting per stratum (``last_step``) that is certain enough to spare good documents.
+
+    A setting rejects a document that exceeds any of its cutoffs.  It passes
+    when, if it did reject more than ``risk`` of a stratum's good documents, so
+    few rejections among the labelled ones would have a probability below
+    ``1 - confidence``, divided by the number of strata with labels (Bonferroni).
+    Settings are tested in the order of ``STEPS`` up to the first that fails, so
+    trying many needs no further correction.  The settings then reject at most
+    ``risk`` of the good documents, with the given confidence for all strata at
+    once.  A stratum with too few labels rejects nothing: with a risk of 0.02, a
+    confidence of 0.95 and four strata, each needs 217 good documents.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    tried = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                                         (score > cutoff).cast("long").alias("rejected"))
-                                for rule, score in _scores().items() for cutoff in RULES[rule]]))
-    counted = features.join(good, "doc_id", "left_semi").select("stratum", tried.alias("t")) \
-        .groupBy("stratum", "t.rule", "t.cutoff").agg(F.count("*").alias("n"), F.sum("t.rejected").alias("k"))
-    per_stratum = sum(map(len, RULES.values()))
-    share = risk / len(RULES)
+    counted = features.join(good, "doc_id", "left_semi").select("stratum", _first_step().alias("step")) \
+        .groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[
+            F.count_if(F.col("step") <= step) for step in range(1, len(STEPS) + 1)]).alias("rejected"))
 
     def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["p"] = [tail_probability(n, k, share) if k < n * share else 1.0 for n, k in zip(batch.n, batch.k)]
-            yield batch[["stratum", "rule", "cutoff", "p"]]
+            batch["last_step"] = [certified_steps(n, rejected, risk, (1 - confidence) / strata)
+                                  for n, rejected, strata in zip(batch.n, batch.rejected, batch.n_strata)]
+            yield batch[["stratum", "last_step"]]
 
-    tests = counted.mapInPandas(test, "stratum string, rule string, cutoff double, p double")
-    n_strata = features.select("stratum").distinct().agg(F.count("*").alias("n_strata"))
-    return tests.join(F.broadcast(n_strata)) \
-        .where(F.col("p") <= (1 - confidence) / (per_stratum * F.col("n_strata"))) \
-        .groupBy("stratum").pivot("rule", list(RULES)).agg(F.min("cutoff"))
+    n_strata = counted.agg(F.count("*").alias("n_strata"))
+    return counted.join(F.broadcast(n_strata)).mapInPandas(test, "stratum string, last_step int")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", risk: float = 0.02,
@@ -99,8 +117,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
 
     A document fails the base rules with fewer than ``least_words`` words, or
     with more than ``repeat_percent`` of its words in 3-word windows that occur
-    twice.  Others are rejected when a score exceeds the cutoff certified for
-    their stratum (see ``certified_cutoffs``).  Returns ``doc_id``, the counts,
+    twice.  Others are rejected when a score exceeds a cutoff of the setting
+    certified for their stratum (see ``certified_settings``).  Returns ``doc_id``, the counts,
     ``base_failed`` and ``kept``.
 
     A NULL text has no words; documents without a stratum form one of their own;
@@ -118,10 +136,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
                         F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                         F.col("text").cast("binary").alias("text"))
     features = cut_lineage(texts.mapInArrow(count, COUNT_SCHEMA), "text_counts")
-    cutoffs = certified_cutoffs(features, labels, risk=risk, confidence=confidence)
+    settings = certified_settings(features, labels, risk=risk, confidence=confidence)
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    rejected = [F.coalesce(score > F.col(rule), F.lit(False)) for rule, score in _scores().items()]
-    return features.join(cutoffs, "stratum", "left") \
+    rejected = F.coalesce(_first_step() <= F.col("last_step"), F.lit(False))
+    return features.join(settings, "stratum", "left") \
         .withColumn("base_failed", base_failed) \
-        .withColumn("kept", ~base_failed & ~(rejected[0] | rejected[1] | rejected[2] | rejected[3])) \
+        .withColumn("kept", ~base_failed & ~rejected) \
         .select("doc_id", *COUNTS, "base_failed", "kept")

@@ -28,6 +28,24 @@ def test_cutoffs_spare_good_documents(spark):
     assert all(kept[i] == (i % 10 > 0 or i >= 4000) for i in range(4040))
 
 
+def test_languages_with_few_hundred_labels_lose_bad_documents(spark):
+    """Made-up documents in four languages; 217 good labels in each are just enough, 216 are not."""
+    words = " ".join(f"word{i}" for i in range(60))
+    good = {"en": 900, "de": 217, "fr": 217, "es": 216}
+    rows = [(lang, label) for lang, n in good.items() for label in [1] * n + [0] * 5]
+    docs = spark.createDataFrame([(i, words + " ###" * (20 * (1 - label)), lang) for i, (lang, label) in enumerate(rows)],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(rows)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, labels).collect()}
+    assert all(kept[i] == (label == 1 or lang == "es") for i, (lang, label) in enumerate(rows))
+
+
+def test_settings_pass_up_to_the_first_failure():
+    assert quality.certified_steps(1000, [0, 2, 5, 30, 30], 0.02, 0.0125) == 3
+    assert quality.certified_steps(1000, [0, 0], 0.02, 0.0125) == 2
+    assert quality.certified_steps(1000, [40, 40], 0.02, 0.0125) == quality.certified_steps(0, [0], 0.02, 0.0125) == 0
+
+
 def test_awkward_documents(awkward, no_rows, spark):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
     rows = quality.judge_quality(awkward, labels).collect()
