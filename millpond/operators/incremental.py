@@ -1,38 +1,57 @@
-"""Stored tables that take in one extract after another and remember how far they got."""
+"""Stored tables that take in one extract after another and remember which files they hold."""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millpond.operators.relational import same_keys
 from millpond.sources.tables import publish_table
 
+# What tells a source file from others, and from an earlier file of its name.
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 
 def stored_name(name: str, data_dir: str) -> str:
     """Name of the stored table for one source folder."""
     return f"{name}_{zlib.crc32(data_dir.encode()):08x}"
 
 
-def merge_extracts(source: DataFrame, time_col: str, table: str,
-                   merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Merge the rows of ``source`` that came after the last merged extract into ``table``.
+def merge_extracts(raw: DataFrame, stage: Callable[[DataFrame], DataFrame], time: Column, table: str,
+                   merge: Callable[[DataFrame | None, DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Merge the files of ``raw`` that are not in ``table`` yet, whatever times their rows have.
 
-    ``merge`` gets the stored table (None before the first run) and the new rows.
-    The new state is written first, then readers are switched to it, and last the
-    progress is noted.  A run that stops in between merges the same extracts
-    again, so ``merge`` must not mind seeing a row twice.
+    ``merge`` gets the stored table (None before the first run), the staged rows
+    of the new files, and, when some of these are not later in ``time`` than all
+    merged before, the staged rows of all files (else None): a late row can bring
+    back rows that the stored table no longer shows.  The new state is written
+    first, then readers are switched to it, and last the files are noted.  A run
+    that stops in between merges the same files again, as does a file that was
+    rewritten, so ``merge`` must not mind seeing a row twice.
     """
-    spark, progress = source.sparkSession, f"{table}_progress"
-    stored, new = None, source
+    spark, progress = raw.sparkSession, f"{table}_files"
+    files = raw.select(*[f"_metadata.{part}" for part in _FILE]).distinct()
+    stored = merged = every = None
+    new = stage(raw)
     if spark.catalog.tableExists(table) and spark.catalog.tableExists(progress):
-        stored = spark.table(table)
-        new = source.where(F.col(time_col) > F.lit(spark.table(progress).first()["merged_up_to"]))
-    reached = new.agg(F.max(time_col).alias("merged_up_to"))
-    if stored is not None and reached.first()[0] is None:
-        return stored
-    result = publish_table(merge(stored, new), table)
-    publish_table(reached, progress)
+        stored, merged = spark.table(table), spark.table(progress)
+        files = files.join(merged, _FILE, "left_anti")
+        paths = [row.file_path for row in files.collect()]
+        if not paths:
+            return stored
+        new = stage(raw.where(F.col("_metadata.file_path").isin(paths)))
+        reached = F.lit(merged.agg(F.max("merged_up_to")).first()[0])
+        if not new.where(F.coalesce(time <= reached, F.lit(True))).isEmpty():
+            every = stage(raw)
+    noted = files.join(F.broadcast(new.agg(F.max(time).alias("merged_up_to"))))
+    result = publish_table(merge(stored, new, every), table)
+    publish_table(noted if merged is None else merged.unionByName(noted), progress)
     return result
+
+
+def rows_of_touched_keys(new: DataFrame, every: DataFrame | None, keys: list[str]) -> DataFrame:
+    """The new rows, or all rows of their keys when late ones are among them."""
+    return new if every is None else same_keys(every, new, keys, "left_semi")

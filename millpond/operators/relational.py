@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner",
     return df.join(small, on, how)
 
 
+def same_keys(df: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows of ``df`` whose keys occur in ``other`` (``left_semi``) or do not (``left_anti``); NULL equals NULL."""
+    found = other.select(*[F.col(key).alias(f"_found_{key}") for key in keys]).distinct()
+    return df.join(found, reduce(and_, [F.col(key).eqNullSafe(F.col(f"_found_{key}")) for key in keys]), how)
+
+
 def self_left_join(df: DataFrame, id_col: str, parent_col: str, name_col: str,
                    default: str | None = "Null", how: str = "left") -> DataFrame:
     """Each row with the ``name_col`` of the row its ``parent_col`` points at.

@@ -19,7 +19,7 @@ from millpond.functions.common import col_of
 from millpond.functions.keys import surrogate_key
 from millpond.functions.parsing import iso_date
 from millpond.operators import series as S
-from millpond.operators.relational import join_small
+from millpond.operators.relational import join_small, same_keys
 from millpond.session import cut_lineage
 
 STAGING_DATE_LO = dt.date(2024, 1, 1)
@@ -191,13 +191,13 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key, check_cols, time_col:
     The batch's rows are appended to the open versions' state and the history is
     recomputed only for the keys the batch touches; closed versions of other
     keys pass through untouched.  Running the same batch twice changes nothing.
-    A late row opens its version between the stored ones.
+    A late row opens its version between the stored ones; as these leave out rows
+    that changed nothing, a batch with late rows must hold all rows of their keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    touched = batch.select(*keys).distinct()
     hist_cols = history.columns
-    untouched = history.join(touched, keys, "left_anti")
-    touched_hist = history.join(touched, keys, "left_semi")
+    untouched = same_keys(history, batch, keys, "left_anti")
+    touched_hist = same_keys(history, batch, keys, "left_semi")
     # Versions become rows again: one row per version start, then the batch rows.
     as_rows = touched_hist.select(*keys, *[c for c in hist_cols if c not in keys + ["valid_from", "valid_to"]],
                                   F.col("valid_from").alias(time_col))

@@ -13,6 +13,7 @@ from millpond.operators.quality import QualityGateError
 from millpond.plans import jobs as J
 from millpond.plans import orders as O
 from millpond.plans import sensors as S
+from millpond.plans import shop as SH
 from millpond.plans import staff as ST
 from millpond.plans import wide_sensors as WS
 from millpond.sources.csv import csv_write
@@ -132,3 +133,30 @@ def test_stored_tables_resume_from_the_last_extract(spark, odd):
     for job in (O.upsert_latest_orders, O.order_status_history):
         resumed, whole = job(spark, folder), job(spark, odd)
         assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
+
+
+@pytest.mark.parametrize("table, jobs", [
+    ("raw_orders", [O.upsert_latest_orders, O.order_status_history]),
+    ("shop_orders", [SH.incremental_shop_orders, SH.shop_order_address_history])])
+def test_late_and_equal_time_extracts_are_merged(spark, table, jobs):
+    """Made-up orders: the second file holds rows from before the first one's last, and more of its last time."""
+    first = [(1, 1, "pending"), (1, 3, "pending"), (1, 5, "shipped"), (2, 5, "pending")]
+    second = [(1, 2, "delivered"), (1, 5, "shipping"), (2, 4, "shipped"), (2, 5, "returned"), (3, 1, "pending")]
+    grown, whole = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="whole-")
+
+    def land(folder, rows):
+        at = "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(day)"
+        spark.createDataFrame(rows, "id long, day int, state string").coalesce(1).selectExpr(*{
+            "raw_orders": ["id order_id", "id customer_id", "'Japan' country", "state status",
+                           "cast(day as decimal(18,2)) total_amount", "'2024-03-01' order_date", f"{at} extracted_at"],
+            "shop_orders": ["cast(id as string) order_id", "'c' customer_id", "concat('2024-03-0', day) order_date",
+                            "state ship_city", "'Japan' ship_country", f"{at} loaded_at"]}[table]) \
+            .write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+    land(grown, first)
+    land(whole, first + second)
+    for job in jobs:
+        job(spark, grown)
+    land(grown, second)
+    for job in jobs:
+        assert sorted(map(str, job(spark, grown).collect())) == sorted(map(str, job(spark, whole).collect())), job.__name__
