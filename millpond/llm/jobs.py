@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.llm import (near_duplicates, near_vectors, packing, piece_encoding, piece_lengths, quality, repeated_passages,
-                          repeated_strings, sequences)
+                          repeated_strings, secrets, sequences, source_divergence, spelling_variants)
 from millpond.sources.tables import read_table
 
 
@@ -77,3 +77,23 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings of equal label with a cosine of at least 0.93."""
     return near_vectors.link_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of all sources of a language with each other and with the whole language."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace rare spellings in all documents to frequent words; one word in 199 loses a letter first, as a test of recall."""
+    return spelling_variants.group_spellings(read_table(spark, data_dir, "documents"), drop_letter_in=199)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of all documents: counts by kind, and where they are."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    place = "s -> concat_ws(':', s.kind, s.start, s.end)"
+    return found.selectExpr(
+        "doc_id", *[f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as bigint) as n_{kind}" for kind in secrets.KINDS[:3]],
+        f"sha2(array_join(transform(filter(secrets, s -> s.kind <> 'guess'), {place}), ','), 256) as base_sha256",
+        f"array_join(transform(secrets, {place}), ',') as spans")
