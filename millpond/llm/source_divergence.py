@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from millpond.session import cut_lineage
 FIRST_LEVEL = 6  # bytes; each further level is twice as long
 MAP_BITS = 1 << 25
 BUCKET_BITS = 1 << 15  # bits in one row of Spark's bitmap functions
-HELD_COUNTS = 200_000  # counts and terms that one task holds at a time
+HELD_COUNTS = 400_000  # counts and terms that one task holds at a time
 END = b" "  # closes a complete term; no term holds it
 
 # Letters and all bytes of non-ASCII characters are parts of terms, A-Z as a-z.
@@ -64,10 +65,15 @@ def _counted(docs: DataFrame, keys: list[str], distinct: bool, extended: Callabl
     """
 
     def rows(counts: dict[tuple, Counter]) -> pa.RecordBatch:
-        flat = [(*group, prefix, n) for group, held in counts.items() for prefix, n in held.items() if prefix]
-        columns = list(zip(*flat)) or [()] * (len(keys) + 2)
-        kinds = [*[pa.string()] * len(keys), pa.binary(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
+        prefixes, numbers, owner = [], [], []
+        for place, held in enumerate(counts.values()):
+            held.pop(None, None)
+            prefixes += held
+            numbers += held.values()
+            owner.append(np.full(len(held), place))
+        owner = np.concatenate(owner or [np.zeros(0, np.int64)])
+        groups = [pa.array([group[at] for group in counts], pa.string()).take(pa.array(owner)) for at in range(len(keys))]
+        return pa.RecordBatch.from_arrays([*groups, pa.array(prefixes, pa.binary()), pa.array(numbers, pa.int64())],
                                           names=[*keys, "prefix", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,9 @@ Words are arranged in a trie by how often they hold the letters of group 0, of
 group 1, and so on.  One inserted, deleted or replaced letter raises at most one
 of these counts by one and lowers at most one other by one.  So a search walks down
 the trie with one surplus and one deficit to spend, and only the words it ends at
-are compared.  The first counts of a word choose the task that holds its part of
-the trie; every search is sent to the parts that it can reach.
+are compared.  Of two near words only one finds the other: the deficit can be
+spent only after the surplus.  The first counts of a word choose the task that
+holds its part of the trie; every search is sent to the parts that it can reach.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from millpond.session import cut_lineage
 
 GROUPS = 12  # letter groups: code points with equal remainder
-SPREAD_GROUPS = 4  # their counts name the part of the trie
+SPREAD_GROUPS = 5  # their counts name the part of the trie
 PART_WORDS = 20_000  # words of one trie in memory
 HELD_COUNTS = 200_000  # counts that one task holds at a time
 
@@ -37,12 +38,14 @@ def letter_counts(word: str) -> tuple[int, ...]:
     return tuple(counts)
 
 
-def within_budget(counts: tuple[int, ...]) -> set[tuple[int, ...]]:
-    """All counts with at most one more and at most one fewer."""
-    changed = {counts}
-    for step in (1, -1):
-        changed |= {(*one[:at], one[at] + step, *one[at + 1:]) for one in changed for at in range(len(one))}
-    return {one for one in changed if min(one) >= 0}
+def within_budget(counts: tuple[int, ...]) -> list[tuple[tuple[int, ...], int]]:
+    """All counts with at most one more and then at most one fewer, and which of both were spent: 0, 1 or 2."""
+    reached = [(counts, 0)]
+    for up in range(len(counts)):
+        more = (*counts[:up], counts[up] + 1, *counts[up + 1:])
+        reached.append((more, 1))
+        reached += [((*more[:down], more[down] - 1, *more[down + 1:]), 2) for down in range(up + 1, len(counts)) if more[down]]
+    return reached
 
 
 def one_letter_apart(one: str, other: str) -> bool:
@@ -68,24 +71,20 @@ class CountTrie:
                 node = node.setdefault(count, {})
             node.setdefault(counts[-1], []).append((word, n))
 
-    def near(self, word: str, part: tuple[int, ...]) -> list[tuple[str, int]]:
-        """Words one letter apart, where ``part`` holds the first counts of all words here."""
+    def near(self, word: str, spent: int) -> list[tuple[str, int]]:
+        """Words one letter apart; ``spent`` as in :func:`within_budget`.  Of words with equal counts only later ones."""
         counts = letter_counts(word)
-        change = [own - count for own, count in zip(part, counts)]
-        waiting = [(self.root, SPREAD_GROUPS, 1 - sum(c for c in change if c > 0), 1 + sum(c for c in change if c < 0))]
-        found = []
+        waiting, found = [(self.root, SPREAD_GROUPS, spent)], []
         while waiting:
-            node, group, surplus, deficit = waiting.pop()
+            node, group, spent = waiting.pop()
             if group == GROUPS:
-                found += [(other, n) for other, n in node if one_letter_apart(word, other)]
+                found += [other for other in node if (spent or other[0] > word) and one_letter_apart(word, other[0])]
                 continue
             count = counts[group]
             if count in node:
-                waiting.append((node[count], group + 1, surplus, deficit))
-            if surplus and count + 1 in node:
-                waiting.append((node[count + 1], group + 1, 0, deficit))
-            if deficit and count - 1 in node:
-                waiting.append((node[count - 1], group + 1, surplus, 0))
+                waiting.append((node[count], group + 1, spent))
+            if spent < 2 and (other := count - 1 if spent else count + 1) in node:
+                waiting.append((node[other], group + 1, spent + 1))
         return found
 
 
@@ -137,46 +136,52 @@ def near_words(words: DataFrame) -> DataFrame:
     into several tries, each of which sees all searches, so memory stays bounded.
     """
 
+    part_type = pa.list_(pa.int32())
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts = [letter_counts(word)[:SPREAD_GROUPS] for word in batch.column("word").to_pylist()]
+            reached = [[{"part": part, "spent": spent} for part, spent in within_budget(first)] for first in firsts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array([list(first) for first in firsts], pa.list_(pa.int32())),
-                 pa.array([[list(part) for part in within_budget(first)] for first in firsts],
-                          pa.list_(pa.list_(pa.int32())))], names=["word", "n", "part", "reached"])
+                [batch.column("word"), batch.column("n"), pa.array(firsts, part_type),
+                 pa.array(reached, pa.list_(pa.struct([("part", part_type), ("spent", pa.int32())])))],
+                names=["word", "n", "part", "reached"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, stored, trie = None, [], None
         for batch in batches:
-            found = []
-            for word, n, part, block, searches in zip(*(column.to_pylist() for column in batch.columns)):
+            best: dict[str, tuple[int, int, str]] = {}  # number of near words; the most frequent one
+
+            def note(word: str, near: str, n: int) -> None:
+                known, *order = best.get(word, (0, 0, ""))
+                best[word] = (known + 1, *min(order, [-n, near])) if known else (1, -n, near)
+
+            for word, n, part, block, spent in zip(*(column.to_pylist() for column in batch.columns)):
                 if place != (part, block):
                     place, stored, trie = (part, block), [], None
-                if not searches:
+                if spent is None:
                     stored.append((word, n))
                     continue
                 trie = trie or CountTrie(stored)
-                near = trie.near(word, part)
-                if near:
-                    found.append((word, len(near), *min(near, key=lambda other: (-other[1], other[0]))))
-            columns = list(zip(*found)) or [()] * 4
+                for other, other_n in trie.near(word, spent):
+                    note(word, other, other_n)
+                    note(other, word, n)
+            columns = list(zip(*((word, *found) for word, found in best.items()))) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))],
-                names=["word", "n_near", "near", "near_n"])
+                [pa.array(column, kind) for column, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))],
+                names=["word", "n_near", "order", "near"])
 
-    placed = cut_lineage(words.mapInArrow(parts, "word string, n long, part array<int>, reached array<array<int>>"),
-                         "placed_words")
+    placed = cut_lineage(words.mapInArrow(
+        parts, "word string, n long, part array<int>, reached array<struct<part array<int>, spent int>>"), "placed_words")
     blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / PART_WORDS).cast("int").alias("blocks"))
     own = placed.join(blocks, "part").select("word", "n", "part", F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"),
-                                             F.lit(False).alias("searches"))
-    searches = placed.select("word", "n", F.explode("reached").alias("part")).join(blocks, "part") \
-        .select("word", "n", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                F.lit(True).alias("searches"))
-    # Sorted, the words of a trie come first and its searches stream past.
-    found = own.unionByName(searches).repartition("part", "block").sortWithinPartitions("part", "block", "searches") \
-        .mapInArrow(search, "word string, n_near long, near string, near_n long")
-    best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near"))).alias("best")
-    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best) \
+                                             F.lit(None).cast("int").alias("spent"))
+    searches = placed.select("word", "n", F.inline("reached")).join(blocks, "part") \
+        .select("word", "n", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "spent")
+    # Sorted with nulls first, the words of a trie come first and its searches stream past.
+    found = own.unionByName(searches).repartition("part", "block").sortWithinPartitions("part", "block", "spent") \
+        .mapInArrow(search, "word string, n_near long, order long, near string")
+    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("order", "near")).alias("best")) \
         .select("word", "n_near", F.col("best.near").alias("near"), (-F.col("best.order")).alias("near_n"))
 
 

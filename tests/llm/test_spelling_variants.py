@@ -78,6 +78,6 @@ def test_no_rows(spark):
 
 
 def test_helpers():
-    assert len(within_budget((1, 1))) == 7 and (0, 2) in within_budget((1, 1)) and len(within_budget((0, 0))) == 3
+    assert within_budget((1, 1)) == [((1, 1), 0), ((2, 1), 1), ((2, 0), 2), ((1, 2), 1)]
     assert one_letter_apart("colour", "color") and one_letter_apart("grey", "gray") and one_letter_apart("ab", "abb")
     assert not one_letter_apart("listen", "silent") and not one_letter_apart("same", "same")
