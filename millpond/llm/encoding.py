@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from tokenizers import Tokenizer
 
 # Distinct pieces remembered by one Python worker; beyond it the memory starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 LONGEST_REMEMBERED = 64
 
 # Texts are cut into pieces in groups of about this many characters.
@@ -45,12 +45,14 @@ class TextEncoder:
     def __init__(self, tokenizer_path: str, pieces: Callable[[str], list[str]]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
         self.pieces = pieces
+        # Added tokens such as <|endoftext|> take white space and neighbours along; a text that holds one is not cut.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _cut(self, text: str) -> list[str]:
-        return [text] if _UNUSUAL_SPACE.search(text) else self.pieces(text)
+        uncut = _UNUSUAL_SPACE.search(text) or any(token in text for token in self.added)
+        return [text] if uncut else self.pieces(text)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_PIECES:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.llm.components import connected_components
+from millpond.llm.word_hashes import hash_words
 from millpond.session import cut_lineage
 
 BANDS, ROWS = 40, 6
 BATCH = 40  # signature values compared before each look at the posterior
-REMEMBERED_WORDS = 1_000_000
 BLOCK = 256  # documents of one group compared at a time
 MATRIX_COLUMNS = 8192
 
@@ -28,24 +28,13 @@ _NEXT_WORD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, content binary, signature binary, bands array<long>"
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted 64-bit fingerprints of the distinct ``size``-word shingles of a lower-cased (A-Z) text.
 
     A text with fewer words is one shingle; a text without words has none.
     """
     words = (text or b"").lower().split()
-    units = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    units = hash_words(words)
     if not len(units):
         return units
     size = min(size, len(units))
@@ -123,7 +112,12 @@ def _pruned(pairs: DataFrame, signatures: DataFrame, threshold: float, miss: flo
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(alive)) for k in (0, 1)],
                                              names=["low", "high"])
 
-    return _with_both(pairs, signatures, "signature").mapInArrow(keep, "low long, high long")
+    return _with_both(pairs, _needed(signatures, pairs), "signature").mapInArrow(keep, "low long, high long")
+
+
+def _needed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of documents that are in a pair."""
+    return docs.join(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct(), "doc_id", "left_semi")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -159,8 +153,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             keep = pa.array(linked, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(keep) for k in (0, 1)], names=["low", "high"])
 
-    needed = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-    shingles = _shingles(docs.join(needed, "doc_id", "left_semi"), size)
+    shingles = _shingles(_needed(docs, pairs), size)
     return _with_both(pairs, shingles, "shingles").mapInArrow(compare, "low long, high long")
 
 
@@ -234,10 +227,10 @@ def find_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     members = single.select("doc_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     placed = cut_lineage(members.join(buckets, "band"), "buckets")
-    threshold = percent / 100
 
     with_first = placed.where("doc_id > first").select(F.col("first").alias("low"), F.col("doc_id").alias("high"))
-    likely = cut_lineage(_pruned(with_first.distinct(), signed, percent / 100, miss), "likely_pairs")
+    candidates = cut_lineage(with_first.distinct(), "candidate_pairs")
+    likely = cut_lineage(_pruned(candidates, signed, percent / 100, miss), "likely_pairs")
     links = cut_lineage(_linked(likely, texts, shingle_words, percent), "links_to_first")
     groups = connected_components(links)
 

@@ -7,33 +7,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.llm.shared_windows import covered_spans, list_slices, repeated_windows
+from millpond.llm.word_hashes import hash_words
 
 # The white space that bytes.split() cuts at: space, tab, line feed, vertical tab, form feed, return.
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
-REMEMBERED_WORDS = 1_000_000
 TEXT_SCHEMA = "doc_id long, text string, n_words long, n_removed long"
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def _units(texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts.to_pylist():
-        words = (text or b"").split()
-        yield np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+        yield hash_words((text or b"").split())
 
 
 def _pack(text: bytes):

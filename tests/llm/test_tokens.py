@@ -15,15 +15,14 @@ from millpond.llm.jobs import tokenizer_file
 
 def encode(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name, pieces", [("byte_bpe_50k.json", spaced_pieces), ("word_bpe_49k.json", plain_words)])
 def test_pieces_encode_like_whole_texts(name, pieces):
     choose, encoder = random.Random(1), text_encoder(tokenizer_file(name), pieces)
-    texts = ["".join(choose.choice([" ", "\n", "\t", "a", "B", "é", "1", ".", "'s", "中", "\r", "  ", "\xa0", "\x1d", "́"])
-                     for _ in range(30)) for _ in range(400)]
+    texts = ["".join(choose.choice([" ", "\n", "\t", "a", "B", "é", "1", ".", "'s", "中", "\r", "  ", "\xa0", "\x1d", "́", "<|endoftext|>", "<unk>"])
+                     for _ in range(choose.choice([5, 30]))) for _ in range(800)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
