@@ -32,8 +32,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document holds; the character counts follow."""
-    cut = remove_repeated_passages(docs).select("doc_id", "text")
+    """Cut passages of 50 words that an earlier document holds; the character counts follow.  Repeated rows stay."""
+    cut = remove_repeated_passages(docs).select("doc_id", "text").dropDuplicates(["doc_id"])
     return docs.drop("text", "n_chars").join(cut, "doc_id") \
         .selectExpr("doc_id", "text", "lang", "source", "cast(char_length(text) as bigint) as n_chars")
 
