@@ -16,7 +16,7 @@ from millpond.functions.canonical import ACCEPTED_STATUSES, canonical_country, c
 from millpond.functions.text import full_match_unicode
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
-from millpond.operators.incremental import merge_extracts, rows_of_touched_keys, stored_name
+from millpond.operators.incremental import merge_extracts, stored_name
 from millpond.operators.profiling import schema_profile
 from millpond.operators.relational import crosstab_counts, join_small, pivot_sum, value_counts
 from millpond.sources.tables import publish_table, read_table
@@ -318,12 +318,12 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["original_order_id", "customer_id", "status", "total_amount", "discount_amount", "refund_amount",
                "order_date", "extracted_at"]
 
-    def merge(stored: DataFrame | None, new: DataFrame, every: DataFrame | None) -> DataFrame:
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
         rows = new.select(*columns)
         return W.current_order_state(rows if stored is None else stored.unionByName(rows)).select(*columns)
 
     return merge_extracts(raw(spark, data_dir), W.stage_dirty_orders, F.col("extracted_at"),
-                          stored_name("current_orders", data_dir), merge)
+                          stored_name("current_orders", data_dir), ["original_order_id"], merge)
 
 
 UPSERT_LATEST_ORDERS_SQL = "WITH " + STAGED_ORDERS_SQL + """,
@@ -339,13 +339,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of staged orders on (status, country), continued with the extracts since the last run."""
     how = (ORDER_KEY, ["status", "country"], "extracted_at", ["status", "country"])
 
-    def merge(stored: DataFrame | None, new: DataFrame, every: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return W.scd2_history(new, *how)
-        return W.scd2_merge(stored, rows_of_touched_keys(new, every, ORDER_KEY), *how)
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return W.scd2_history(new, *how) if stored is None else W.scd2_merge(stored, new, *how)
 
     return merge_extracts(raw(spark, data_dir), W.stage_dirty_orders, F.col("extracted_at"),
-                          stored_name("order_history", data_dir), merge)
+                          stored_name("order_history", data_dir), ORDER_KEY, merge)
 
 
 ORDER_STATUS_HISTORY_SQL = "WITH " + STAGED_ORDERS_SQL + """,

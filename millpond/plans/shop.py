@@ -11,7 +11,7 @@ from millpond.functions.canonical import EXACT_REGION_GROUPS, classify_region
 from millpond.functions.parsing import iso_date
 from millpond.operators import quality as Q
 from millpond.operators import warehouse as W
-from millpond.operators.incremental import merge_extracts, rows_of_touched_keys, stored_name
+from millpond.operators.incremental import merge_extracts, stored_name
 from millpond.operators.relational import join_small
 from millpond.sources.tables import publish_table, read_table
 
@@ -175,15 +175,17 @@ def incremental_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = ["customer_id", "order_date", "ship_city", "ship_country", "loaded_at"]
 
-    def merge(stored: DataFrame | None, new: DataFrame, every: DataFrame | None) -> DataFrame:
+    def choose(stored: DataFrame | None, new: DataFrame, every: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
         if every is not None:  # with the stored rows, whose files may be gone
             stored, new = None, every.unionByName(stored)
-        taken = W.incremental_load_days(new, "order_date", "loaded_at", stored)
-        rows = taken if stored is None else stored.unionByName(taken.select(*stored.columns))
+        return stored, W.incremental_load_days(new, "order_date", "loaded_at", stored)
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if stored is None else stored.unionByName(new.select(*stored.columns))
         return W.latest_per_key(rows, "order_id", _ADDRESS_ORDER, columns)
 
     return merge_extracts(orders(spark, data_dir), stage_orders, F.to_date("loaded_at"),
-                          stored_name("incremental_orders", data_dir), merge)
+                          stored_name("incremental_orders", data_dir), ["order_id"], merge, choose)
 
 
 INCREMENTAL_SHOP_ORDERS_SQL = "WITH " + STAGED_SHOP_ORDERS_SQL + """,
@@ -201,13 +203,11 @@ def shop_order_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     how = ("order_id", ["ship_city", "ship_country"], "loaded_at",
            ["ship_city", "ship_country", "order_date", "customer_id"], ["customer_id", "order_date"])
 
-    def merge(stored: DataFrame | None, new: DataFrame, every: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return W.scd2_history(new, *how)
-        return W.scd2_merge(stored, rows_of_touched_keys(new, every, ["order_id"]), *how)
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return W.scd2_history(new, *how) if stored is None else W.scd2_merge(stored, new, *how)
 
     return merge_extracts(orders(spark, data_dir), stage_orders, F.col("loaded_at"),
-                          stored_name("address_history", data_dir), merge)
+                          stored_name("address_history", data_dir), ["order_id"], merge)
 
 
 SHOP_ORDER_ADDRESS_HISTORY_SQL = "WITH " + STAGED_SHOP_ORDERS_SQL + """,

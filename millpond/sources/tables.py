@@ -81,6 +81,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def quoted(name: str) -> str:
+    """A table name as it stands in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def publish_table(df: DataFrame, name: str, root: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch readers to it.
@@ -97,6 +102,5 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    quoted = "`" + name.replace("`", "``") + "`"
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS SELECT * FROM parquet.`{path}`")
     return spark.table(name)
