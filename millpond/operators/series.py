@@ -236,19 +236,22 @@ def context_rows(df: DataFrame, by, order, flag: Column, k: int, keep: list[str]
             .select("flag_reading_id", F.col("offset").cast("int").alias("offset"), *keep))
 
 
-def sessions(df: DataFrame, by, ts: str, gap_seconds: int) -> DataFrame:
-    """Run sessions per key: a new session at the first row and after every silence longer than the gap.
+def sessions(df: DataFrame, by, ts: str, gap_seconds: int, peak: str | None = None) -> DataFrame:
+    """Sessions per key: a new one at the first row and after every silence longer than the gap.
 
-    One row per session with its first and last timestamp and the row count; the
-    session number is a running sum of session starts, so the final grouping is
-    an aggregate keyed by (key, session) with no oversized group.
+    One row per session with its first and last timestamp, the row count and, if
+    asked for, the greatest ``peak``.  Rows within one slot of the gap's length always share
+    a session, so they are combined before the shuffle; what is left per key grows
+    with the time covered, not with the density of its series.
     """
-    lagged = with_lag(df, by, [ts], ts, "_prev_ts")
-    start = (F.col("_prev_ts").isNull()
-             | (F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col(ts)) > F.lit(gap_seconds * 1_000_000)))
-    numbered = with_running_sum(lagged.withColumn("_start", start.cast("long")), by, [ts],
-                                F.col("_start"), "_session")
-    return (numbered.groupBy(*by, "_session")
-            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
-                 F.count(F.lit(1)).alias("readings"))
-            .drop("_session"))
+    gap, micros = gap_seconds * 1_000_000, epoch_micros(ts)
+    top = [] if peak is None else [F.max(peak).alias(f"peak_{peak}")]
+    slots = df.groupBy(*by, (micros - F.pmod(micros, F.lit(gap))).alias("_slot")) \
+        .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("readings"), *top)
+    order = Window.partitionBy(*by).orderBy("_slot")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("session_end").over(order), F.col("session_start"))
+    starts = slots.withColumn("_start", F.coalesce(silence > gap, F.lit(True)).cast("long"))
+    return starts.withColumn("_session", F.sum("_start").over(order)).groupBy(*by, "_session") \
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("readings").alias("readings"), *[F.max(c).alias(c) for c in slots.columns if c.startswith("peak_")]) \
+        .drop("_session")

@@ -566,12 +566,10 @@ SELECT flag_reading_id, "offset", p.reading_id, p.machine_id, p.ts, p.temperatur
 FROM o JOIN p ON p.machine_id = o.machine_id AND p.pos = o.fpos + o."offset\""""
 
 
-def machine_run_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                         target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
+def machine_run_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Run sessions per machine, split at silences longer than ``gap_minutes``."""
-    df = _segmented(deduped(spark, data_dir, ["reading_id", "machine_id", "ts"]).select("machine_id", "ts"), target_rows, readings(spark, data_dir))
-    return S.sessions(df, KEY, "ts", gap_minutes * 60).select(
-        "machine_id", "session_start", "session_end", "readings")
+    times = readings(spark, data_dir).select("machine_id", "ts").distinct()
+    return S.sessions(times, KEY, "ts", gap_minutes * 60).select("machine_id", "session_start", "session_end", "readings")
 
 
 MACHINE_RUN_SESSIONS_SQL = """

@@ -59,7 +59,6 @@ SEGMENTED = [
     (S.rolling_temperature_mean, S.ROLLING_TEMPERATURE_MEAN_SQL),
     (S.fill_pressure_gaps, S.FILL_PRESSURE_GAPS_SQL),
     (S.error_context_rows, S.ERROR_CONTEXT_ROWS_SQL),
-    (S.machine_run_sessions, S.MACHINE_RUN_SESSIONS_SQL),
 ]
 
 
