@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpond.functions.text import trim_ws
 from millpond.operators.profiling import type_census
 from millpond.sources.tables import read_table
 
@@ -52,3 +53,26 @@ SELECT CASE WHEN status_code IS NULL THEN 'missing'
             WHEN regexp_full_match(trim(status_code), '[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+)') THEN 'float'
             ELSE 'text' END AS kind, count(*) AS rows
 FROM app_logs GROUP BY 1"""
+
+
+def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that differ only in their numbers, counted per level.
+
+    Each task counts its patterns before the shuffle, so a message that was logged
+    millions of times travels once per task, however long it is.
+    """
+    leveled = F.col("raw_msg").startswith("[") & F.col("raw_msg").contains("]")
+    level = F.when(leveled, F.upper(trim_ws(F.substring_index(F.expr("substr(raw_msg, 2)"), "]", 1))))
+    message = F.when(leveled, F.expr("substr(raw_msg, instr(raw_msg, ']') + 1)")).otherwise(F.col("raw_msg"))
+    return app_logs(spark, data_dir).groupBy(
+        level.alias("level"), F.regexp_replace(trim_ws(message), "[0-9]+", "#").alias("pattern")).agg(
+        F.count("*").alias("messages"), F.count_if(F.col("status_code") == ESCALATE_CODE).alias("server_errors"),
+        F.min("log_id").alias("first_log_id"))
+
+
+LOG_MESSAGE_PATTERNS_SQL = r"""
+WITH m AS (SELECT *, raw_msg LIKE '[%]%' AS leveled FROM app_logs)
+SELECT CASE WHEN leveled THEN upper(trim(substr(raw_msg, 2, strpos(raw_msg, ']') - 2))) END AS level,
+       regexp_replace(trim(CASE WHEN leveled THEN substr(raw_msg, strpos(raw_msg, ']') + 1) ELSE raw_msg END), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS messages, count(*) FILTER (WHERE status_code = '500') AS server_errors, min(log_id) AS first_log_id
+FROM m GROUP BY 1, 2"""
