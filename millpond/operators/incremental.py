@@ -47,7 +47,7 @@ def merge_extracts(raw: DataFrame, stage: Callable[[DataFrame], DataFrame], time
     files = raw.select(*[f"_metadata.{part}" for part in _FILE]).distinct()
     merged = every = None
     new = stage(raw)
-    if stored.folders and spark.catalog.tableExists(progress):
+    if stored.exists and spark.catalog.tableExists(progress):
         merged = spark.table(progress)
         files = files.join(merged, _FILE, "left_anti")
         paths = [row.file_path for row in files.collect()]
@@ -60,11 +60,11 @@ def merge_extracts(raw: DataFrame, stage: Callable[[DataFrame], DataFrame], time
     noted = files.join(F.broadcast(new.agg(F.max(time).alias("merged_up_to"))))
     known = None if merged is None else stored.read()
     known, rows = choose(known, new, every) if choose else (known, _rows_of_touched_keys(new, every, keys))
-    if known is None:
-        result = stored.replace(merge(None, rows))
+    touched = None if known is None else stored.touched(rows)
+    if touched is None or touched >= stored.folders.keys():
+        result = stored.replace(merge(known, rows), expected_rows=raw.count())
     else:
-        touched = stored.touched(rows)
-        result = stored.replace(merge(stored.read(touched), rows), touched) if touched else spark.table(table)
+        result = stored.replace(merge(stored.read(touched), rows), touched)
     publish_table(noted if merged is None else merged.unionByName(noted), progress)
     return result
 

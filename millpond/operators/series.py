@@ -3,9 +3,8 @@
 A window partitioned only by the series key (say ``machine_id``) puts the whole
 series in one task; with one machine holding a third of all rows that task would
 hold a third of the table.  These operators therefore cut every series into
-time segments sized from the key's own density (about ``target_rows`` rows per
-segment), run the window per (key, segment), and stitch the segments together
-with small per-segment tables:
+segments of about ``target_rows`` rows, run the window per (key, segment), and
+stitch the segments together with small per-segment tables:
 
 * the last row / last present value of each segment, carried to the next one
   (lag, forward fill, backward fill, interpolation),
@@ -26,10 +25,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.operators.relational import join_small
+from millpond.session import cut_lineage
 
 SEG = "_seg"
 TARGET_SEGMENT_ROWS = 200_000
+MOST_SEGMENTS = 20_000  # beyond, segments grow
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -39,41 +39,20 @@ def epoch_micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
 
 
-def segment(df: DataFrame, by: list[str], ts: str, target_rows: int = TARGET_SEGMENT_ROWS,
-            stats_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_seg``: a time segment of the key's series holding about ``target_rows`` rows.
+def segment(df: DataFrame, by: list[str], order: list, target_rows: int = TARGET_SEGMENT_ROWS,
+            sized_by: DataFrame | None = None) -> DataFrame:
+    """Add ``_seg``, which numbers stretches of about ``target_rows`` rows in (key, series) order, and store the result.
 
-    The segment width is the key's time span times ``target_rows / n``, so a
-    sparse machine keeps its whole series in one segment while a dense one is cut
-    into many.  The per-key widths are one small aggregate, broadcast after a
-    size check.  ``stats_from`` may name a cheaper frame with the same keys and
-    timestamps (say the raw table before deduplication, read for two columns):
-    the widths only need the density, not exact counts.
+    Spark's range partitioning places the borders at quantiles of a sample, so bursts
+    and far-off timestamps do not matter: a dense series is cut often, and many
+    sparse ones share a segment.  Rows equal in all of ``order`` stay together.  The
+    copy in the checkpoint folder serves all windows and per-segment tables that
+    follow.  ``sized_by`` may name a frame with about as many rows that is cheaper to count.
     """
-    return segment_on(df, by, epoch_micros(ts).cast("double"), target_rows,
-                      None if stats_from is None else stats_from.select(*by, epoch_micros(ts).cast("double").alias("_ax")),
-                      )
-
-
-def segment_on(df: DataFrame, by: list[str], axis: Column, target_rows: int = TARGET_SEGMENT_ROWS,
-               stats_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_seg`` from any numeric axis that is non-decreasing in the series order.
-
-    ``stats_from`` holds the key columns and the axis as ``_ax``.
-    """
-    src, ax = (df, axis) if stats_from is None else (stats_from, F.col("_ax"))
-    stats = (src.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ax).alias("_t0"), F.max(ax).alias("_t1")))
-    width = (F.col("_t1") - F.col("_t0") + F.lit(1.0)) * F.lit(float(target_rows)) / F.col("_n")
-    stats = stats.select(*by, "_t0", width.alias("_w"))
-    if by:
-        out = join_small(df, stats, by, "left")
-    else:
-        # A single series: its one-row summary is attached to every row.
-        out = df.crossJoin(F.broadcast(stats))
-    # Rows outside the summarised range (possible with ``stats_from``) are clamped in.
-    seg = F.coalesce(F.floor((axis - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long")
-    return out.withColumn(SEG, F.greatest(seg, F.lit(0))).drop("_t0", "_w")
+    parts = min((df if sized_by is None else sized_by).count() // target_rows + 1, MOST_SEGMENTS)
+    if parts == 1:
+        return cut_lineage(df.withColumn(SEG, F.lit(0)), "segments")
+    return cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn(SEG, F.spark_partition_id()), "segments")
 
 
 def _order(order) -> list[Column]:

@@ -276,7 +276,7 @@ def mann_whitney(df: DataFrame, group: Column, value: str, a: str, b: str,
     vals = df.where(F.col(value).isNotNull() & group.isin(a, b)).select(
         F.col(value).cast("double").alias("_v"), (group == a).alias("_is_a"))
     counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_t"), F.count_if("_is_a").alias("_ta"))
-    seg = S.segment_on(counts, [], F.col("_v"), target_rows)
+    seg = S.segment(counts, [], ["_v"], target_rows)
     ranked = S.with_running_sum(seg, [], ["_v"], F.col("_t"), "_cum")
     midrank = F.col("_cum") - F.col("_t") + (F.col("_t") + 1) / 2.0
     s = ranked.agg(F.sum(F.col("_ta") * midrank).alias("r_a"), F.sum("_ta").alias("n_a"),
@@ -334,7 +334,7 @@ def shapiro_wilk(df: DataFrame, group: str, value: str, target_rows: int = S.TAR
     vals = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(
         group, F.col(value).cast("double").alias("_x"), F.monotonically_increasing_id().alias("_tie"))
     # Ties among equal values are broken by an arbitrary id: W only depends on the sorted values.
-    seg = S.segment_on(vals, [group], F.col("_x"), target_rows)
+    seg = S.segment(vals, [group], ["_x", "_tie"], target_rows)
     rows = S.with_position(seg, [group], ["_x", "_tie"], "_r", total_out="_n")
     n = F.col("_n").cast("double")
     low_i = F.least(F.col("_r"), F.col("_n") + 1 - F.col("_r"))

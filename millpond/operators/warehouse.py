@@ -178,7 +178,7 @@ def _scd2_windows(base: DataFrame, keys, order) -> DataFrame:
 
 
 def _scd2_segmented(base: DataFrame, keys, order, order_col: str, target_rows: int) -> DataFrame:
-    seg = S.segment(base, keys, order_col, target_rows)
+    seg = S.segment(base, keys, order, target_rows)
     lagged = S.with_lag(seg, keys, order, "_chk", "_prev")
     opens = lagged.where(F.col("_prev").isNull() | ~F.col("_chk").eqNullSafe(F.col("_prev")))
     return S.with_lead(opens, keys, order, order_col, "valid_to").drop("_prev", S.SEG)

@@ -73,16 +73,8 @@ def clean_temperature(c="temperature") -> Column:
 
 
 def _segmented(df: DataFrame, target_rows: int, raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Cut each machine's series into segments and materialise the result once.
-
-    The segment widths come from a two-column read of the raw table.  The
-    segmented frame feeds several windows and per-segment aggregates; storing it
-    in the checkpoint folder lets each of them read it instead of recomputing
-    the deduplication, and lets the job restart from it if an executor is lost.
-    """
-    if columns:
-        df = df.select(*columns)
-    return cut_lineage(S.segment(df, KEY, "ts", target_rows, stats_from=raw), "segmented_readings")
+    """Cut each machine's series into segments, stored once; the raw table tells how many."""
+    return S.segment(df.select(*columns) if columns else df, KEY, ["ts"], target_rows, sized_by=raw)
 
 
 # ---------------------------------------------------------------- outliers
@@ -234,8 +226,8 @@ def machine_instability_rank(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count("t").alias("n"), F.avg("t").alias("mean"), F.stddev_samp("t").alias("std"),
                   F.min("t").alias("min"), F.max("t").alias("max")))
     # A machine with one reading has no deviation and comes last, next to those with none.
-    ranked = S.segment_on(cut_lineage(stats, "machine_stability"), [], -F.coalesce("std", F.lit(0.0)))
-    return S.with_position(ranked, [], [F.col("std").desc_nulls_last(), F.col("machine_id")], "rank") \
+    order = [F.col("std").desc_nulls_last(), F.col("machine_id")]
+    return S.with_position(S.segment(cut_lineage(stats, "machine_stability"), [], order), [], order, "rank") \
         .select("machine_id", "n", "mean", "std", "min", "max", F.col("rank").cast("int").alias("rank"))
 
 
@@ -454,12 +446,13 @@ def early_warning(spark: SparkSession, data_dir: str, k: float = 2.0,
     """Cleaned temperatures with per-machine 2-sigma limits and a NORMAL / ALERT label.
 
     In order: drop NULL and NaN temperatures, dedupe, turn -999 into missing,
-    interpolate by row position within each machine, then label.
+    interpolate by row position within each machine, then label.  The series stays
+    cut into its segments for jobs that go on with it.
     """
     raw = readings(spark, data_dir)
     df = dedupe(raw.where(present("temperature").isNotNull()).select("reading_id", "machine_id", "ts", "temperature")).withColumn("_t", clean_temperature())
     df = S.interpolate(_segmented(df, target_rows, raw, ["reading_id", "machine_id", "ts", "_t"]),
-                       KEY, ["ts"], "_t", "_fixed").drop(S.SEG)
+                       KEY, ["ts"], "_t", "_fixed")
     # The repaired series feeds both the limits and the labels: store it once.
     df = cut_lineage(df.withColumn("temperature", F.col("_fixed")).drop("_fixed", "_t"))
     return A.control_limits(df, F.col("temperature"), KEY, k)
@@ -473,9 +466,8 @@ def early_warning_labels(spark: SparkSession, data_dir: str, publish: bool = Tru
         from millpond.sources.tables import publish_table
         publish_table(_hourly_means(labelled.select("machine_id", "ts", "temperature")), "early_warning_hourly")
         publish_table(_first_peak(labelled), "early_warning_peaks")
-        seg = _segmented(labelled.select("machine_id", "ts", "temperature"), target_rows,
-                         readings(spark, data_dir))
-        jumps = (S.lag_diff(seg, KEY, ["ts"], "temperature", "diff").where(F.abs("diff") >= 5.0)
+        series = labelled.select("machine_id", "ts", "temperature", S.SEG)
+        jumps = (S.lag_diff(series, KEY, ["ts"], "temperature", "diff").where(F.abs("diff") >= 5.0)
                  .groupBy("machine_id").agg(F.count(F.lit(1)).alias("jumps")))
         publish_table(jumps, "early_warning_jumps")
     return labelled.select("reading_id", "machine_id", "ts", "temperature", "lower_limit", "upper_limit", "label")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millpond.operators import incremental
 from millpond.operators.incremental import merge_extracts
+from millpond.sources import buckets
 from millpond.sources.buckets import BucketedTable
 
 SCHEMA = "id long, value string, at timestamp_ntz"
@@ -31,7 +32,8 @@ def bag(df):
     return sorted((row.id, row.value) for row in df.collect())
 
 
-def test_a_small_merge_leaves_other_buckets_alone(spark):
+def test_a_small_merge_leaves_other_buckets_alone(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 8)
     folder = tempfile.mkdtemp(prefix="buckets-")
     extract(spark, folder, [(i, "old", "2024-01-01") for i in range(500)], "overwrite")
     assert merged(spark, folder, "bucket_test").count() == 500

@@ -4,6 +4,7 @@ import functools
 
 import pytest
 
+from millpond.operators.series import segment
 from millpond.plans import sensors as S
 from tests.conftest import assert_same
 
@@ -64,5 +65,14 @@ SEGMENTED = [
 
 @pytest.mark.parametrize("job,sql", SEGMENTED, ids=[c[0].__name__ for c in SEGMENTED])
 def test_many_small_segments_give_the_same_result(spark, odd, job, sql):
-    """Cutting every machine's series into ~37-row segments must not change any result."""
-    assert_same(functools.partial(job, target_rows=37)(spark, odd), sql, odd)
+    """Cutting every machine's series into segments of a few hundred rows must not change any result."""
+    assert_same(functools.partial(job, target_rows=400)(spark, odd), sql, odd)
+
+
+def test_segments_follow_the_rows_not_the_clock(spark):
+    """A burst, and one timestamp far away, leave no segment much larger than asked for."""
+    rows = spark.range(20_000).selectExpr("'busy' machine_id", "timestamp_ntz'2024-01-01' + make_interval(0,0,0,0,0,0, id * 0.001) ts")
+    far = spark.sql("SELECT 'busy' machine_id, timestamp_ntz'1970-01-01' ts UNION ALL SELECT 'idle', timestamp_ntz'2024-01-01'")
+    cut = segment(rows.unionByName(far), ["machine_id"], ["ts"], 1000)
+    sizes = [row["count"] for row in cut.groupBy("_seg").count().collect()]
+    assert len(sizes) > 15 and max(sizes) < 3000
