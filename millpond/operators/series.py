@@ -55,6 +55,22 @@ def segment(df: DataFrame, by: list[str], order: list, target_rows: int = TARGET
     return cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn(SEG, F.spark_partition_id()), "segments")
 
 
+def page(df: DataFrame, order: list, start: int, size: int, out: str = "position",
+         target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
+    """Rows ``start`` to ``start + size`` (exclusive, from 0) of the whole frame in ``order``.
+
+    Row counts per segment show where the page lies; only segments that reach into
+    it are sorted.
+    """
+    cut = segment(df, [], order, target_rows)
+    before = F.sum("_n").over(Window.orderBy(SEG)) - F.col("_n")
+    wanted = cut.groupBy(SEG).agg(F.count("*").alias("_n")).withColumn("_before", before) \
+        .where((F.col("_before") < start + size) & (F.col("_before") + F.col("_n") > start)).drop("_n")
+    position = F.col("_before") + F.row_number().over(_local([], order)) - 1
+    return cut.join(F.broadcast(wanted), SEG).withColumn(out, position) \
+        .where((F.col(out) >= start) & (F.col(out) < start + size)).drop(SEG, "_before")
+
+
 def _order(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millpond.functions.parsing import iso_date
+from millpond.operators import series as S
 from millpond.operators import warehouse as W
 from millpond.plans import orders as O
 from millpond.plans.orders import ORDER_STATUS_HISTORY_SQL, STAGED_ORDERS_SQL
@@ -137,3 +138,24 @@ SELECT day AS extract_day, landed AS landed_rows, kept AS staged_rows, kept / nu
        CASE WHEN landed = 0 THEN 'MISSING' WHEN landed < usual - 3 * spread OR landed > usual + 3 * spread THEN 'UNUSUAL'
             ELSE 'NORMAL' END AS label
 FROM s"""
+
+
+def order_value_page(spark: SparkSession, data_dir: str, start: int | None = None, size: int = 100,
+                     target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
+    """One page of all raw orders by value, greatest first; by default from the middle of the list.
+
+    Equal amounts follow by id, customer, extract and status, so pages neither skip
+    nor repeat a row.
+    """
+    raw = O.raw(spark, data_dir)
+    start = raw.count() // 2 if start is None else start
+    order = [F.desc_nulls_last("total_amount"), "order_id", "customer_id", "extracted_at", "status"]
+    columns = ["order_id", "customer_id", "status", "total_amount", "extracted_at"]
+    return S.page(raw.select(*columns), order, start, size, target_rows=target_rows).select("position", *columns)
+
+
+ORDER_VALUE_PAGE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY total_amount DESC NULLS LAST, order_id NULLS FIRST, customer_id NULLS FIRST,
+                                                 extracted_at NULLS FIRST, status NULLS FIRST) - 1 AS position FROM raw_orders)
+SELECT position, order_id, customer_id, status, total_amount, extracted_at FROM r, (SELECT count(*) // 2 AS start FROM raw_orders)
+WHERE position >= start AND position < start + 100"""

@@ -362,6 +362,29 @@ SELECT reading_id, machine_id, ts,
 FROM sensor_readings"""
 
 
+def reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered reading, whether a later delivery of its machine and time replaces it, and the value that holds.
+
+    Only times delivered more than once are joined back to the readings.
+    """
+    rows = cut_lineage(readings(spark, data_dir).select("reading_id", "machine_id", "ts", "temperature")
+                       .withColumn("_row", F.monotonically_increasing_id()), "numbered_readings")
+    latest = F.max_by(F.struct("reading_id", "temperature", "_row"), F.struct("reading_id", "_row"))
+    repeated = rows.groupBy("machine_id", "ts").agg(F.count("*").alias("n"), latest.alias("latest")).where("n > 1").drop("n")
+    replaced = F.col("latest").isNotNull()
+    return rows.join(repeated, ["machine_id", "ts"], "left").select(
+        "reading_id", "machine_id", "ts", "temperature", (replaced & (F.col("_row") != F.coalesce("latest._row", "_row"))).alias("superseded"),
+        F.coalesce("latest.reading_id", "reading_id").alias("latest_reading_id"),
+        F.when(replaced, F.col("latest.temperature")).otherwise(F.col("temperature")).alias("latest_temperature"))
+
+
+READING_CORRECTIONS_SQL = """
+SELECT reading_id, machine_id, ts, temperature,
+       row_number() OVER (PARTITION BY machine_id, ts ORDER BY reading_id DESC) > 1 AS superseded,
+       first_value(reading_id) OVER w AS latest_reading_id, first_value(temperature) OVER w AS latest_temperature
+FROM sensor_readings WINDOW w AS (PARTITION BY machine_id, ts ORDER BY reading_id DESC)"""
+
+
 def fill_temperature_by_machine_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing (NULL or NaN) temperatures filled with the machine's mean of present values."""
     df = readings(spark, data_dir)

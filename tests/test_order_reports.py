@@ -13,6 +13,7 @@ CASES = [
     (R.order_cohort_retention, R.ORDER_COHORT_RETENTION_SQL),
     (R.quarantine_order_rows, R.QUARANTINE_ORDER_ROWS_SQL),
     (R.daily_extract_monitor, R.DAILY_EXTRACT_MONITOR_SQL),
+    (R.order_value_page, R.ORDER_VALUE_PAGE_SQL),
     (L.log_message_patterns, L.LOG_MESSAGE_PATTERNS_SQL),
 ]
 
@@ -41,3 +42,11 @@ def test_every_cohort_starts_whole(spark, sf001):
     start = R.order_cohort_retention(spark, sf001).where("months_later = 0")
     assert start.where("retention <> 1").count() == 0
     assert start.agg(F.sum("cohort_size")).first()[0] == O.staged(spark, sf001).select("customer_id").distinct().count()
+
+
+def test_pages_follow_each_other(spark, odd):
+    whole = [tuple(row) for row in R.order_value_page(spark, odd, 0, 60, target_rows=500).orderBy("position").collect()]
+    parts = [tuple(row) for start in (0, 25, 50) for row in
+             R.order_value_page(spark, odd, start, 25, target_rows=700).orderBy("position").collect()]
+    assert parts[:60] == whole and [row[0] for row in parts] == list(range(75))
+    assert R.order_value_page(spark, odd, 10 ** 9).count() == 0

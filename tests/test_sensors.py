@@ -25,6 +25,7 @@ CASES = [
     (S.temperature_box_summary, S.TEMPERATURE_BOX_SUMMARY_SQL),
     (S.dedupe_readings, S.DEDUPE_READINGS_SQL),
     (S.flag_duplicate_readings, S.FLAG_DUPLICATE_READINGS_SQL),
+    (S.reading_corrections, S.READING_CORRECTIONS_SQL),
     (S.fill_temperature_by_machine_mean, S.FILL_TEMPERATURE_BY_MACHINE_MEAN_SQL),
     (S.temperature_step_changes, S.TEMPERATURE_STEP_CHANGES_SQL),
     (S.temperature_jump_counts, S.TEMPERATURE_JUMP_COUNTS_SQL),
