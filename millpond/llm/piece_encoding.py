@@ -79,14 +79,15 @@ class PieceEncoder:
 
     def _split(self, text: str) -> list[str]:
         longest, n = self._longest_at(text), len(text)
-        possible = (1 << (n + 1)) - 1  # places from which an encoding may still go on
+        failed = bytearray((n >> 3) + 1)  # one bit for each place from which no encoding goes on
         pieces: list[str] = []
         at, size = 0, longest[0]
         while at < n:
             unknown = longest[at] == 0
             while size > 0 or unknown:
                 piece = text[at:at + (size or 1)]
-                if unknown or (piece in self.reachable and possible >> (at + size) & 1
+                end = at + size
+                if unknown or (piece in self.reachable and not failed[end >> 3] >> (end & 7) & 1
                                and (not pieces or pieces[-1] not in self.reachable
                                     or self.stays_apart(pieces[-1], piece))):
                     break
@@ -96,7 +97,7 @@ class PieceEncoder:
                 at += len(piece)
                 size = longest[at] if at < n else 0
             else:
-                possible &= ~(1 << at)
+                failed[at >> 3] |= 1 << (at & 7)
                 size = len(pieces[-1]) - 1
                 at -= len(pieces.pop())
         return pieces

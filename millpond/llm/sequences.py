@@ -126,19 +126,23 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
 
 
 def read_sequences(path: str, first: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences ``first`` to ``first + count`` of one file with their masks, without reading the rest."""
+    """Sequences ``first`` to ``first + count`` of one file with their masks, without reading the rest.
+
+    There are fewer where the file ends, and none past its end.
+    """
     system, root = _open(path)
     with pa.ipc.open_file(system.open_input_file(f"{root}.arrow")) as reader:
+        size = reader.schema.field("ids").type.list_size
         ids, masks = [], []
-        while count > 0:
-            batch = reader.get_batch(first // SEQUENCES_PER_BATCH)
-            part = batch.slice(first % SEQUENCES_PER_BATCH, count)
+        while count > 0 and first < reader.num_record_batches * SEQUENCES_PER_BATCH:
+            part = reader.get_batch(first // SEQUENCES_PER_BATCH).slice(first % SEQUENCES_PER_BATCH, count)
             if not part.num_rows:
                 break
-            size = part.schema.field("ids").type.list_size
             ids.append(part.column(0).flatten().to_numpy().reshape(-1, size))
             masks.append(part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size))
             first, count = first + part.num_rows, count - part.num_rows
+    if not ids:
+        return np.empty((0, size), np.uint32), np.empty((0, size), bool)
     return (ids[0], masks[0]) if len(ids) == 1 else (np.concatenate(ids), np.concatenate(masks))
 
 

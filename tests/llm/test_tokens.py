@@ -18,6 +18,15 @@ def encode(name: str, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_sequences_that_fill_whole_batches(spark):
+    docs = spark.createDataFrame([(1, " a" * (sequences.SEQUENCES_PER_BATCH * 4 - 1))], "doc_id long, text string")
+    first = sequences.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), length=4).first()
+    assert first.n_tokens == sequences.SEQUENCES_PER_BATCH * 4
+    ids, mask = sequences.read_sequences(first.path, 1, 10 ** 6)
+    assert ids.shape == (sequences.SEQUENCES_PER_BATCH - 1, 4) and mask.all()
+    assert sequences.read_sequences(first.path, 10 ** 6, 1)[0].shape == (0, 4)
+
+
 @pytest.mark.parametrize("name, pieces", [("byte_bpe_50k.json", spaced_pieces), ("word_bpe_49k.json", plain_words)])
 def test_pieces_encode_like_whole_texts(name, pieces):
     choose, encoder = random.Random(1), text_encoder(tokenizer_file(name), pieces)
