@@ -76,6 +76,9 @@ def new_run_folder(root: str, name: str) -> str:
     return f"{root}/{name}/run-{uuid.uuid4().hex}"
 
 
+# Spark deletes a query's shuffle files when the query ends, not at some later garbage collection.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders that cut_lineage made inside the current ``temporary_copies`` block.
 _made: ContextVar[list[str] | None] = ContextVar("stored_copies", default=None)
 
@@ -110,5 +113,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_run_folder(checkpoint_root(spark) + "/tables", name)
     if (made := _made.get()) is not None:
         made.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        # The setting counts when a frame is made, and only this one runs under it: ``df`` may run again.
+        df.select("*").write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.parquet(path)
