@@ -8,7 +8,7 @@ Jobs never invent machine-local folders: lineage is cut in the folder named by
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -84,16 +84,17 @@ _made: ContextVar[list[str] | None] = ContextVar("stored_copies", default=None)
 
 
 @contextmanager
-def temporary_copies(spark: SparkSession) -> Iterator[None]:
+def temporary_copies(spark: SparkSession) -> Iterator[list[str]]:
     """Delete, at the end of the block, the copies that ``cut_lineage`` stored inside it.
 
     For jobs that have written their result elsewhere by then: a DataFrame that
-    still reads such a copy no longer works after the block.
+    still reads such a copy no longer works after the block.  Gives the list of
+    their folders; those taken off it are kept.
     """
     folders: list[str] = []
     token = _made.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _made.reset(token)
         for folder in folders:
@@ -117,7 +118,21 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
         # The setting counts when a frame is made, and only this one runs under it: ``df`` may run again.
-        df.select("*").write.mode("errorifexists").parquet(path)
+        df.select("*").write.mode("errorifexists").option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.parquet(path)
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], name: str = "stage") -> DataFrame:
+    """Store what ``build`` returns as ``cut_lineage`` does, then delete the copies made on the way to it.
+
+    The result stays until the caller removes it or a surrounding ``temporary_copies`` block ends.
+    """
+    outer = _made.get()
+    with temporary_copies(spark) as made:
+        result = cut_lineage(build(), name)
+        path = made.pop()
+    if outer is not None:
+        outer.append(path)
+    return result
