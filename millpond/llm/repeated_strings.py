@@ -150,5 +150,6 @@ def remove_repeated_strings(docs: DataFrame, *, window: int = 100) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     present = repeated_windows(texts, k=window, m=32, units=_units, pack=_pack, windows=windows,
-                               first_windows=lambda table: first_byte_windows(table, window), across_documents=False)
+                               first_windows=lambda table: first_byte_windows(table, window), across_documents=False,
+                               context=True)
     return present.select("doc_id", "text", "runs", "firsts").mapInArrow(cut, TEXT_SCHEMA)

@@ -17,6 +17,12 @@ left with one string needs no comparison: all windows of a string differ, as the
 minimiser lies elsewhere in each.  Minimisers with very many different strings
 are cut into single windows, which are spread and merged on their own, so no
 bucket grows with the most common passage.
+
+Short minimisers recur by chance in texts that share no window, and the more
+text there is, the more do.  With ``context`` the runs are also cut where the
+minimiser passes the middle of the window, and the bucket is named by the
+minimiser together with the half window on its longer side.  Equal windows still
+meet, but far fewer strings travel.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpond.session import cut_lineage
+from millpond.session import cut_lineage, store_result
 
 RUN_SCHEMA = "doc_id long, start int, n int, minimiser long"
 PACKED_SCHEMA = "minimiser long, packed binary, doc_id long, start int, n int"
@@ -80,23 +86,31 @@ def _chunks(documents: Iterable[tuple[int, np.ndarray]], k: int) -> Iterator[lis
         yield group
 
 
-def minimiser_runs(documents: Iterable[tuple[int, np.ndarray]], k: int, m: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one minimiser: document, first window, number of windows, minimiser."""
+def minimiser_runs(documents: Iterable[tuple[int, np.ndarray]], k: int, m: int,
+                   context: bool = False) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one minimiser: document, first window, number of windows, minimiser (with its context)."""
+    half = (k - m + 1) // 2  # one side of the minimiser holds at least as many units of a window
     for group in _chunks(documents, k):
         place, hashes = window_minimisers(np.concatenate([units for _, _, units in group]), k, m)
         sizes = np.array([len(units) for _, _, units in group])
         first = np.cumsum(sizes) - sizes
         past = first + sizes - k + 1
-        changes = np.flatnonzero(place[1:] != place[:-1]) + 1
+        late = place - np.arange(len(place), dtype=np.uint64) > k - m - half
+        changed = place[1:] != place[:-1]
+        changes = np.flatnonzero(changed | (late[1:] != late[:-1]) if context else changed) + 1
         cuts = np.unique(np.concatenate([changes, first, past]))
         part = np.searchsorted(first, cuts, "right") - 1
         real = cuts < past[part]
         counts = np.diff(cuts, append=cuts[-1])[real]
         part, cuts = part[real], cuts[real]
+        lowest = place[cuts].astype(np.int64)
+        keys = hashes[lowest]
+        if context:
+            keys = keys * _MULTIPLIERS[14] + hashes[np.where(late[cuts], lowest - half, lowest + half)] + late[cuts]
         ids, offsets = (np.array([piece[at] for piece in group], np.int64) for at in (0, 1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[part]), pa.array((cuts - first[part] + offsets[part]).astype(np.int32)),
-             pa.array(counts.astype(np.int32)), pa.array(hashes[place[cuts]].view(np.int64))],
+             pa.array(counts.astype(np.int32)), pa.array(keys.view(np.int64))],
             names=["doc_id", "start", "n", "minimiser"])
 
 
@@ -136,19 +150,20 @@ def _by_document(runs: DataFrame, name: str, *fields: str) -> DataFrame:
 def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list], Iterable[np.ndarray]],
                      pack: Callable[[bytes], Callable[[int, int], bytes]],
                      windows: Callable[[bytes], Iterable[bytes]],
-                     first_windows: Callable[[pa.Table], pa.RecordBatch], across_documents: bool) -> DataFrame:
+                     first_windows: Callable[[pa.Table], pa.RecordBatch], across_documents: bool,
+                     context: bool = False) -> DataFrame:
     """``doc_id, text`` with ``runs`` and ``firsts``: its repeated windows are those of runs not in firsts.
 
     ``docs`` holds ``doc_id`` and ``text`` (binary).  ``units`` hashes the units
     of texts, ``pack`` cuts strings from a text, ``windows`` cuts a packed string
     into windows, ``first_windows`` compares the windows of one bucket.  With
     ``across_documents`` every occurrence in the first document counts as first,
-    else only the earliest one.
+    else only the earliest one.  ``context`` names buckets by more than the minimiser.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from minimiser_runs(zip(batch.column(0).to_pylist(), units(batch.column(1))), k, m)
+            yield from minimiser_runs(zip(batch.column(0).to_pylist(), units(batch.column(1))), k, m, context)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,18 +212,23 @@ def repeated_windows(docs: DataFrame, *, k: int, m: int, units: Callable[[list],
     candidates = cut_lineage(_by_document(all_runs.join(repeated, "minimiser", "left_semi"),
                                           "runs", "start", "n", "minimiser"), "candidate_runs")
 
-    strings = cut_lineage(earliest(docs.join(candidates, "doc_id").mapInArrow(packed, PACKED_SCHEMA)), "strings")
-    size = strings.agg(F.sum(F.octet_length("packed"))).first()[0] or 0
-    busy = strings.groupBy("minimiser").count().where(F.col("count") > STRINGS_PER_MINIMISER).select("minimiser")
-    any_busy = not busy.isEmpty()  # without one, no string needs to move for this
-    ordinary = strings.join(busy, "minimiser", "left_anti") if any_busy else strings
-    found = ordinary.repartition(1 + size // BUCKET_BYTES, "minimiser").mapInArrow(compare, FIRST_SCHEMA)
-    if any_busy:
-        found = found.unionByName(
-            earliest(strings.join(busy, "minimiser", "left_semi").select("packed", "doc_id", "starts")
-                     .mapInArrow(single_windows, PACKED_SCHEMA))
-            .select("doc_id", F.explode("starts").alias("start"), "n"))
-    firsts = _by_document(found, "firsts", "start", "n")
+    def first_occurrences() -> DataFrame:
+        # Packed strings are stored before they are merged, so their shuffle and that of the texts never coexist.
+        strings = store_result(docs.sparkSession, lambda: earliest(cut_lineage(
+            docs.join(candidates, "doc_id").mapInArrow(packed, PACKED_SCHEMA), "packed_runs")), "strings")
+        size = strings.agg(F.sum(F.octet_length("packed"))).first()[0] or 0
+        busy = strings.groupBy("minimiser").count().where(F.col("count") > STRINGS_PER_MINIMISER).select("minimiser")
+        any_busy = not busy.isEmpty()  # without one, no string needs to move for this
+        ordinary = strings.join(busy, "minimiser", "left_anti") if any_busy else strings
+        found = ordinary.repartition(1 + size // BUCKET_BYTES, "minimiser").mapInArrow(compare, FIRST_SCHEMA)
+        if any_busy:
+            found = found.unionByName(
+                earliest(strings.join(busy, "minimiser", "left_semi").select("packed", "doc_id", "starts")
+                         .mapInArrow(single_windows, PACKED_SCHEMA))
+                .select("doc_id", F.explode("starts").alias("start"), "n"))
+        return _by_document(found, "firsts", "start", "n")
+
+    firsts = store_result(docs.sparkSession, first_occurrences, "first_windows")
     return docs.join(candidates, "doc_id", "left").join(firsts, "doc_id", "left")
 
 
