@@ -15,7 +15,7 @@ from millpond.llm.near_duplicates import find_near_duplicates
 from millpond.llm.packing import pack_documents
 from millpond.llm.quality import judge_quality
 from millpond.llm.repeated_passages import remove_repeated_passages
-from millpond.session import cut_lineage
+from millpond.session import store_result
 from millpond.sources.tables import read_table
 
 
@@ -52,8 +52,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is stored before the next begins."""
+    """Apply all stages to the documents table; each stage's result is stored, and its own copies deleted, before the next begins."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = store_result(spark, lambda: stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
