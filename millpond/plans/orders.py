@@ -19,7 +19,7 @@ from millpond.operators import warehouse as W
 from millpond.operators.incremental import merge_extracts, stored_name
 from millpond.operators.profiling import schema_profile
 from millpond.operators.relational import crosstab_counts, join_small, pivot_sum, value_counts
-from millpond.sources.tables import publish_table, read_table
+from millpond.sources.tables import publish_table, read_table, table_path
 
 ORDER_KEY = ["original_order_id", "customer_id", "order_date"]
 EMAIL_PATTERN = r"^[\w.-]+@[\w.-]+\.\w+$"
@@ -302,8 +302,11 @@ SELECT status, count(*) AS rows FROM raw_orders WHERE status IS NOT NULL GROUP B
 
 
 def order_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw order column's type and non-null count, with the row count."""
-    return schema_profile(raw(spark, data_dir))
+    """Each column's type and non-null count, with the row count, as the stored files have them.
+
+    The declared schema is left aside, so a new column or a changed type shows.
+    """
+    return schema_profile(spark.read.parquet(table_path(data_dir, "raw_orders")))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

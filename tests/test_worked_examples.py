@@ -65,6 +65,14 @@ def test_contacts_countries_and_customers(spark, orders):
     assert profile["total_amount"] == ("decimal(18,2)", 6, 7) and profile["ship_date"] == ("string", 0, 7)
 
 
+def test_schema_profile_shows_the_stored_columns(spark, tmp_path):
+    """A column that no schema declares, and a type that changed, both show."""
+    spark.sql("SELECT 'x1' AS order_id, TIMESTAMP_NTZ '2024-12-05 00:00:00' AS extracted_at, CAST(NULL AS INT) AS coupon") \
+        .write.parquet(str(tmp_path / "raw_orders.parquet"))
+    assert sorted(rows(O.order_schema_profile(spark, str(tmp_path)))) == [
+        ("coupon", "int", 0, 1), ("extracted_at", "timestamp_ntz", 1, 1), ("order_id", "string", 1, 1)]
+
+
 def test_staging_and_model_tests(spark, orders):
     assert rows(O.stage_dirty_orders(spark, orders), "original_order_id", "status", "country", "region", "order_date") == [
         (1, "pending", "Japan", "Asia", dt.date(2024, 12, 5)), (1, "shipped", "Japan", "Asia", dt.date(2024, 12, 5)),
