@@ -9,7 +9,7 @@ from millpond.functions.parsing import iso_date
 from millpond.operators import series as S
 from millpond.operators import warehouse as W
 from millpond.plans import orders as O
-from millpond.plans.orders import ORDER_STATUS_HISTORY_SQL, STAGED_ORDERS_SQL
+from millpond.plans.orders import ORDER_STATUS_HISTORY_SQL, STAGED_ORDERS_SQL, UPSERT_LATEST_ORDERS_SQL
 from millpond.session import cut_lineage
 from millpond.sources.tables import publish_table
 
@@ -159,3 +159,32 @@ WITH r AS (SELECT *, row_number() OVER (ORDER BY total_amount DESC NULLS LAST, o
                                                  extracted_at NULLS FIRST, status NULLS FIRST) - 1 AS position FROM raw_orders)
 SELECT position, order_id, customer_id, status, total_amount, extracted_at FROM r, (SELECT count(*) // 2 AS start FROM raw_orders)
 WHERE position >= start AND position < start + 100"""
+
+
+def customer_revenue_classes(spark: SparkSession, data_dir: str, a_share: str = "0.80", b_share: str = "0.95",
+                             target_rows: int = S.TARGET_SEGMENT_ROWS) -> DataFrame:
+    """Customers by revenue, greatest first, in classes: A brings in the first 80%, B goes up to 95%, C is the rest.
+
+    Every order counts once, in its current state.  Sums are exact, and positions and running sums come
+    from stretches of ``target_rows`` customers, so no task sorts them all.
+    """
+    customers = O.upsert_latest_orders(spark, data_dir).groupBy("customer_id") \
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+    order = [F.desc("revenue"), "customer_id"]
+    cut = S.segment(customers, [], order, target_rows)
+    ranked = S.with_running_sum(S.with_position(cut, [], order, "position"), [], order, F.col("revenue"), "running_revenue")
+    earlier = F.col("running_revenue") - F.col("revenue")
+    below = [earlier < F.col("_all") * F.lit(share).cast("decimal(4,2)") for share in (a_share, b_share)]
+    return ranked.crossJoin(F.broadcast(cut.agg(F.sum("revenue").cast("decimal(30,2)").alias("_all")))).select(
+        "customer_id", "orders", "revenue", "position", F.col("running_revenue").cast("decimal(38,2)").alias("running_revenue"),
+        F.try_divide(F.col("running_revenue").cast("double"), F.col("_all").cast("double")).alias("running_share"),
+        F.when(below[0], "A").when(below[1], "B").otherwise("C").alias("class"))
+
+
+CUSTOMER_REVENUE_CLASSES_SQL = "WITH latest AS (" + UPSERT_LATEST_ORDERS_SQL + """),
+c AS (SELECT customer_id, count(*) AS orders, sum(total_amount) AS revenue FROM latest GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS position, sum(revenue) OVER w AS running, sum(revenue) OVER () AS total FROM c
+      WINDOW w AS (ORDER BY revenue DESC, customer_id ROWS UNBOUNDED PRECEDING))
+SELECT customer_id, orders, revenue, position, running AS running_revenue, running::DOUBLE / nullif(total, 0)::DOUBLE AS running_share,
+       CASE WHEN 100 * (running - revenue) < 80 * total THEN 'A' WHEN 100 * (running - revenue) < 95 * total THEN 'B' ELSE 'C' END AS class
+FROM r"""

@@ -31,8 +31,12 @@ class LandingReport:
     rejects_path: str | None
 
 
-def read_extract(spark: SparkSession, paths: list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read extract files with a declared schema; CSV keeps rows that do not fit in ``_corrupt_record``."""
+def read_extract(spark: SparkSession, paths: list[str], schema: T.StructType, fmt: str = "parquet",
+                 null_texts: tuple[str, ...] = (), multiline: bool = False) -> DataFrame:
+    """Read extract files with a declared schema; CSV keeps rows that do not fit in ``_corrupt_record``.
+
+    In CSV files, empty values and ``null_texts`` are missing values, and ``multiline`` allows line breaks in texts.
+    """
     if fmt == "parquet":
         for path in paths:
             missing = set(schema.names) - set(spark.read.parquet(path).columns)
@@ -40,21 +44,22 @@ def read_extract(spark: SparkSession, paths: list[str], schema: T.StructType, fm
                 raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
         return spark.read.schema(schema).parquet(*paths)
     if fmt == "csv":
-        # Decimals are read as text: the CSV reader would round them to the declared scale.
-        decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
-        with_corrupt = T.StructType([T.StructField(f.name, T.StringType()) if f in decimals else f
-                                     for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
-        text = (spark.read.schema(with_corrupt)
+        # Values are read as text: the CSV reader would round decimals to the declared scale.
+        as_text = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, CORRUPT]])
+        text = (spark.read.schema(as_text)
                 .option("header", True).option("enforceSchema", False).option("escape", '"').option("mode", "PERMISSIVE")
-                .option("columnNameOfCorruptRecord", CORRUPT).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-                .csv(paths))
-        exact = {f.name: F.expr(f"try_cast(`{f.name}` AS DECIMAL(38, 18))") for f in decimals}
-        fits = {f.name: F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") for f in decimals}
+                .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", multiline).csv(paths))
+        row = F.to_json(F.struct(*schema.names))
+        if null_texts:
+            text = text.withColumns({name: F.when(~F.col(name).isin(*null_texts), F.col(name)) for name in schema.names})
+        typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields if f.dataType != T.StringType()}
         misfit = F.lit(False)
-        for f in decimals:
-            misfit |= F.col(f.name).isNotNull() & ~F.coalesce(exact[f.name] == fits[f.name], F.lit(False))
-        row = F.to_json(F.struct(*[f.name for f in schema.fields]))
-        return text.withColumn(CORRUPT, F.coalesce(CORRUPT, F.when(misfit, row))).withColumns(fits)
+        for name, value in typed.items():
+            fits = value.isNotNull()
+            if isinstance(schema[name].dataType, T.DecimalType):
+                fits = F.coalesce(F.col(name).try_cast("decimal(38, 18)") == value, F.lit(False))
+            misfit |= F.col(name).isNotNull() & ~fits
+        return text.withColumn(CORRUPT, F.coalesce(CORRUPT, F.when(misfit, row))).withColumns(typed)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millpond.plans import jobs as J
 from millpond.plans import logs as L
 from millpond.plans import order_reports as R
 from millpond.plans import orders as O
@@ -14,6 +15,8 @@ CASES = [
     (R.quarantine_order_rows, R.QUARANTINE_ORDER_ROWS_SQL),
     (R.daily_extract_monitor, R.DAILY_EXTRACT_MONITOR_SQL),
     (R.order_value_page, R.ORDER_VALUE_PAGE_SQL),
+    (R.customer_revenue_classes, R.CUSTOMER_REVENUE_CLASSES_SQL),
+    (J.refresh_shop_warehouse, J.REFRESH_SHOP_WAREHOUSE_SQL),
     (L.log_message_patterns, L.LOG_MESSAGE_PATTERNS_SQL),
 ]
 
@@ -50,3 +53,10 @@ def test_pages_follow_each_other(spark, odd):
              R.order_value_page(spark, odd, start, 25, target_rows=700).orderBy("position").collect()]
     assert parts[:60] == whole and [row[0] for row in parts] == list(range(75))
     assert R.order_value_page(spark, odd, 10 ** 9).count() == 0
+
+
+def test_revenue_classes_do_not_depend_on_how_customers_are_cut(spark, odd):
+    parts = R.customer_revenue_classes(spark, odd, target_rows=7).orderBy("position").collect()
+    assert parts == R.customer_revenue_classes(spark, odd).orderBy("position").collect()
+    assert [row.position for row in parts] == list(range(1, len(parts) + 1))
+    assert parts[-1].running_revenue == sum(row.revenue for row in parts) and parts[0]["class"] == "A"
