@@ -214,6 +214,55 @@ def regression_fit(df: DataFrame, x: str, y: str, level: float = 0.95) -> DataFr
     return out.select(*df.columns, fitted.alias("fitted"), (fitted - half).alias("lower"), (fitted + half).alias("upper"))
 
 
+def multiple_regression(df: DataFrame, y: Column, predictors: dict[str, Column], level: float = 0.95) -> DataFrame:
+    """Least-squares fit of ``y`` on a constant and ``predictors``: one row per term, over rows where all have a value.
+
+    One aggregate gives means and covariances; the small system they form is solved from
+    that single row.  With too few rows, or predictors that determine no single fit, only
+    ``term`` and ``n`` are filled.
+    """
+    names = [*predictors, "y"]
+    values = df.select(*[c.cast("double").alias(name) for name, c in (predictors | {"y": y}).items()]).dropna()
+    moments = values.agg(F.count("*").alias("n"), F.array(*[F.avg(a) for a in names]).alias("means"),
+                         F.array(*[F.covar_pop(a, b) for a in names for b in names]).alias("covariances"))
+    terms = ["intercept", *predictors]
+
+    def solve(frames):
+        for frame in frames:
+            for n, means, covariances in frame.itertuples(index=False):
+                yield _fit(terms, n, means, covariances)
+
+    fit = moments.mapInPandas(solve, "term string, estimate double, std_error double, n long, r2 double")
+    half = t_quantile(F.lit(1 - (1 - level) / 2), F.col("n") - len(terms)) * F.col("std_error")
+    return fit.select("term", "estimate", "std_error", F.try_divide("estimate", "std_error").alias("t"),
+                      F.when(F.col("std_error").isNotNull(), F.col("estimate") - half).alias("ci_low"),
+                      F.when(F.col("std_error").isNotNull(), F.col("estimate") + half).alias("ci_high"), "n", "r2")
+
+
+def _fit(terms: list[str], n: int, means, covariances) -> pd.DataFrame:
+    k = len(terms) - 1
+    out = pd.DataFrame({"term": terms, "estimate": None, "std_error": None, "n": n, "r2": None}).astype(
+        {"estimate": "Float64", "std_error": "Float64", "r2": "Float64"})
+    if n <= k + 1:
+        return out
+    means, squares = np.array(means, float), np.array(covariances, float).reshape(k + 1, k + 1) * n
+    spread = np.sqrt(np.diag(squares)[:k])
+    if not spread.all():
+        return out
+    correlation = squares[:k, :k] / np.outer(spread, spread)  # free of the predictors' units
+    if np.linalg.eigvalsh(correlation)[0] < 1e-10:
+        return out
+    inverse = np.linalg.inv(correlation) / np.outer(spread, spread)
+    slopes, total = inverse @ squares[:k, k], squares[k, k]
+    rest = max(total - slopes @ squares[:k, k], 0.0)
+    variance = rest / (n - k - 1)
+    out["estimate"] = np.concatenate([[means[k] - slopes @ means[:k]], slopes])
+    out["std_error"] = np.sqrt(variance * np.concatenate([[1 / n + means[:k] @ inverse @ means[:k]], np.diag(inverse)]))
+    if total > 0:
+        out["r2"] = 1 - rest / total
+    return out
+
+
 # ---------------------------------------------------------------- contingency tables
 
 def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:

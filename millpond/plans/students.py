@@ -255,3 +255,11 @@ def gender_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("class", "n_a", "x_a", "n_b", "x_b", z.alias("z"), ST.normal_upper_p(z).alias("p_a_higher"),
                          ST.normal_upper_p(-z).alias("p_b_higher"), t_student.alias("t_student"),
                          p_student.alias("p_student"), t_welch.alias("t_welch"), p_welch.alias("p_welch"))
+
+
+def math_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression of math scores on study hours, English score, gender and class, each with the others held equal."""
+    df = students(spark, data_dir).where(F.col("gender").isin("Male", "Female") & F.col("class").isin("A", "B", "C"))
+    return ST.multiple_regression(df, F.col("math_score"), {
+        "study_hours": F.col("study_hours"), "english_score": F.col("english_score"), "male": (F.col("gender") == "Male").cast("int"),
+        "class_b": (F.col("class") == "B").cast("int"), "class_c": (F.col("class") == "C").cast("int")})
