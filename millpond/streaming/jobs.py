@@ -1,20 +1,22 @@
 """Streaming jobs over folders of landed files.
 
 Each job reads its source folder as a file stream with a declared schema (files
-are taken oldest first, so the stream follows landing order), processes every
-micro-batch with :func:`millpond.streaming.merge.append_best`, and keeps
-its progress in a checkpoint folder.  ``trigger(availableNow=True)`` drains what
+are taken oldest first, so the stream follows landing order), appends what every
+micro-batch gives to a table that readers collapse, and keeps its progress in a
+checkpoint folder.  ``trigger(availableNow=True)`` drains what
 has landed and stops; a later run with the same checkpoint resumes with the
 files that arrived since.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.functions.common import present, without_sentinel
 from millpond.operators import warehouse as W
+from millpond.operators.series import epoch_micros
 from millpond.sources.tables import MACHINES, RAW_ORDERS, SENSOR_READINGS
 from millpond.streaming.merge import append_best, read_collapsed, read_if_exists
 
@@ -23,8 +25,8 @@ READING_COLUMNS = [f.name for f in SENSOR_READINGS.fields]
 LATE_AFTER_HOURS = 24
 
 
-def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream_df.writeStream.foreachBatch(handler)
+def _run(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    query = (stream_df.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -89,43 +91,51 @@ def alerts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_machine_means(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                         max_files_per_trigger: int = 1, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+                         max_files_per_trigger: int = 1, late_after_hours: int = LATE_AFTER_HOURS,
+                         feed_disorder: str = "1 day") -> DataFrame:
     """Maintain hourly mean temperature per machine, ignoring readings landing over a day late.
 
-    Accepted readings (one per key, smallest reading_id) are kept in a reading
-    table; each micro-batch recomputes only the (machine, hour) cells it touched,
-    reading only their days, and appends them stamped with the batch id.  Hours
-    older than a day before the newest landing can no longer change, so they are
-    never read again: the state a batch works on is bounded by the lateness rule.
+    Of every machine and hour, Spark's state store holds the accepted readings (one per
+    time, smallest reading_id) until no reading of that hour can be on time any more;
+    then it drops them.  Each micro-batch appends the hours that it touched, stamped
+    with the batch id.  ``feed_disorder`` says how far the feed may depart from landing order.
     """
-    readings_table = f"{table}/_accepted"
-    hours_table = f"{table}/hours"
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        on_time = batch.where(F.col("ingested_at") <= F.col("ts") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-        append_best(_with_day(on_time), readings_table, READING_KEY, ["reading_id"], "min", ["ts_date"])
-        # The lateness rule bounds the days of a batch; as literals they prune partitions.
-        days = [row[0] for row in on_time.select(F.to_date("ts")).distinct().collect()]
-        if not days:
-            return
-        touched = (on_time.select("machine_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
-                   .distinct())
-        accepted = read_collapsed_frame(read_if_exists(spark, readings_table).where(F.col("ts_date").isin(days)))
-        cells = (accepted.withColumn("hour_start", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
-                 .join(touched, ["machine_id", "hour_start"], "left_semi")
-                 .groupBy("machine_id", "hour_start")
-                 .agg(F.avg(without_sentinel("temperature", -999.0)).alias("avg_temperature"),
-                      F.count(F.lit(1)).alias("readings"))
-                 .withColumn("batch_id", F.lit(epoch_id).cast("long")))
-        cells.write.mode("append").parquet(hours_table)
-
-    _run(_source(spark, feed, SENSOR_READINGS, max_files_per_trigger), handle, checkpoint)
+    late = F.expr(f"INTERVAL {late_after_hours} HOURS")
+
+    def append(cells: DataFrame, epoch_id: int) -> None:
+        cells.withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(f"{table}/hours")
+
+    def update(key, batches, state):
+        return _update_hour(key, batches, state, late_after_hours)
+
+    readings = _source(spark, feed, SENSOR_READINGS, max_files_per_trigger) \
+        .where(F.col("ingested_at") <= F.col("ts") + late) \
+        .select("machine_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"), epoch_micros("ts").alias("time"),
+                "reading_id", without_sentinel("temperature", -999.0).alias("temperature"),
+                F.col("ingested_at").cast("timestamp").alias("landed")) \
+        .withWatermark("landed", feed_disorder)
+    cells = readings.groupBy("machine_id", "hour_start").applyInPandasWithState(
+        update, "machine_id string, hour_start timestamp_ntz, avg_temperature double, readings long",
+        "time array<long>, reading_id array<long>, temperature array<double>", "update", "EventTimeTimeout")
+    _run(cells, append, checkpoint, "update")
     return hourly_means(spark, table)
 
 
-def read_collapsed_frame(df: DataFrame) -> DataFrame:
-    from millpond.streaming.merge import best_per_key
-    return best_per_key(df, READING_KEY, ["reading_id"], "min")
+def _update_hour(key, batches, state, late_after_hours: int):
+    """Take new readings of one machine and hour into its state and give its current mean."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    columns = ["time", "reading_id", "temperature"]
+    kept = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else None
+    for batch in batches:
+        kept = pd.concat([kept, batch[columns]]).sort_values("reading_id").drop_duplicates("time")
+    kept = kept.astype({"temperature": float})
+    state.update(tuple(kept[column].tolist() for column in columns))
+    closes = pd.Timestamp(key[1], tz="UTC") + pd.Timedelta(hours=1 + late_after_hours)
+    state.setTimeoutTimestamp(int(closes.timestamp() * 1000))
+    yield pd.DataFrame({"machine_id": [key[0]], "hour_start": [key[1]], "avg_temperature": [kept["temperature"].mean()],
+                        "readings": [len(kept)]})
 
 
 def hourly_means(spark: SparkSession, table: str) -> DataFrame:
