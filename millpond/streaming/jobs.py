@@ -5,7 +5,8 @@ are taken oldest first, so the stream follows landing order), appends what every
 micro-batch gives to a table that readers collapse, and keeps its progress in a
 checkpoint folder.  ``trigger(availableNow=True)`` drains what
 has landed and stops; a later run with the same checkpoint resumes with the
-files that arrived since.
+files that arrived since.  All files of a run form one micro-batch, however many
+there are; ``max_files_per_trigger`` cuts a long backlog into several.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ def _run(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "app
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, folder: str, schema, max_files_per_trigger: int) -> DataFrame:
+def _source(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     # Landing zones often nest files in per-day folders; take every file below the folder.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(folder))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _with_day(df: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 
 def land_readings(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the sensor feed into a clean table: one row per (machine_id, ts), smallest reading_id.
 
     Repeated deliveries and re-sent readings never add a second row for a key;
@@ -62,7 +65,7 @@ def clean_readings(spark: SparkSession, table: str) -> DataFrame:
 
 
 def limit_alerts(spark: SparkSession, feed: str, machines_path: str, table: str, checkpoint: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert for every streamed reading above its machine's limit, once per reading_id.
 
     The machine register is a static lookup joined to each micro-batch.
@@ -91,14 +94,15 @@ def alerts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_machine_means(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                         max_files_per_trigger: int = 1, late_after_hours: int = LATE_AFTER_HOURS,
+                         max_files_per_trigger: int | None = None, late_after_hours: int = LATE_AFTER_HOURS,
                          feed_disorder: str = "1 day") -> DataFrame:
     """Maintain hourly mean temperature per machine, ignoring readings landing over a day late.
 
     Of every machine and hour, Spark's state store holds the accepted readings (one per
     time, smallest reading_id) until no reading of that hour can be on time any more;
     then it drops them.  Each micro-batch appends the hours that it touched, stamped
-    with the batch id.  ``feed_disorder`` says how far the feed may depart from landing order.
+    with the batch id.  The files of one micro-batch may hold readings in any order;
+    ``feed_disorder`` says how far micro-batches may depart from landing order.
     """
     late = F.expr(f"INTERVAL {late_after_hours} HOURS")
 
@@ -156,7 +160,7 @@ ORDER_STATE_COLUMNS = ["original_order_id", "customer_id", "status", "total_amou
 
 
 def order_current_state(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply order extracts as they land to a current-state table merged on order id.
 
     Each micro-batch is staged and merged: an order's row is replaced only by a
