@@ -137,7 +137,8 @@ def _update_hour(key, batches, state, late_after_hours: int):
     kept = kept.astype({"temperature": float})
     state.update(tuple(kept[column].tolist() for column in columns))
     closes = pd.Timestamp(key[1], tz="UTC") + pd.Timedelta(hours=1 + late_after_hours)
-    state.setTimeoutTimestamp(int(closes.timestamp() * 1000))
+    # Readings that are behind the watermark, yet within the last step it took, still count.
+    state.setTimeoutTimestamp(max(int(closes.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({"machine_id": [key[0]], "hour_start": [key[1]], "avg_temperature": [kept["temperature"].mean()],
                         "readings": [len(kept)]})
 
