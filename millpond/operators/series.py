@@ -55,6 +55,12 @@ def segment(df: DataFrame, by: list[str], order: list, target_rows: int = TARGET
     return cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn(SEG, F.spark_partition_id()), "segments")
 
 
+def _spread(df: DataFrame, by) -> DataFrame:
+    """Deal the segments to twice as many tasks, so what a task sorts does not grow with the table."""
+    last = df.agg(F.max(SEG)).first()[0]
+    return df.repartition(2 * (last + 1), *by, SEG) if last else df
+
+
 def page(df: DataFrame, order: list, start: int, size: int, out: str = "position",
          target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
     """Rows ``start`` to ``start + size`` (exclusive, from 0) of the whole frame in ``order``.
@@ -99,7 +105,7 @@ def with_lag(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
     wl = _local(by, order)
     seg_last = (df.groupBy(*by, SEG).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
                 .withColumn("_carry", F.lag("_last").over(_over_segments(by))).drop("_last"))
-    local = df.withColumn("_rn", F.row_number().over(wl)).withColumn("_lag", F.lag(value).over(wl))
+    local = _spread(df, by).withColumn("_rn", F.row_number().over(wl)).withColumn("_lag", F.lag(value).over(wl))
     return (_attach(local, seg_last, by)
             .withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_rn", "_lag", "_carry"))
@@ -110,7 +116,7 @@ def with_lead(df: DataFrame, by, order, value: str, out: str) -> DataFrame:
     wl = _local(by, order)
     seg_first = (df.groupBy(*by, SEG).agg(F.min_by(F.col(value), _order_struct(order)).alias("_first"))
                  .withColumn("_carry", F.lead("_first").over(_over_segments(by))).drop("_first"))
-    local = (df.withColumn("_is_last", F.lead(F.lit(1)).over(wl).isNull())
+    local = (_spread(df, by).withColumn("_is_last", F.lead(F.lit(1)).over(wl).isNull())
              .withColumn("_lead", F.lead(value).over(wl)))
     return (_attach(local, seg_first, by)
             .withColumn(out, F.when(F.col("_is_last"), F.col("_carry")).otherwise(F.col("_lead")))
@@ -126,7 +132,7 @@ def with_position(df: DataFrame, by, order, out: str = "pos", total_out: str | N
     if total_out:
         offsets = offsets.withColumn(total_out, F.sum("_c").over(Window.partitionBy(*by)))
     offsets = offsets.drop("_c")
-    local = df.withColumn("_rn", F.row_number().over(wl))
+    local = _spread(df, by).withColumn("_rn", F.row_number().over(wl))
     return (_attach(local, offsets, by).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_rn", "_off"))
 
@@ -138,7 +144,7 @@ def with_running_sum(df: DataFrame, by, order, value: Column, out: str) -> DataF
                .withColumn("_prior", F.coalesce(F.sum("_s").over(
                    _over_segments(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .drop("_s"))
-    local = df.withColumn("_run", F.sum(value).over(wl))
+    local = _spread(df, by).withColumn("_run", F.sum(value).over(wl))
     return (_attach(local, seg_sum, by).withColumn(out, F.col("_prior") + F.col("_run"))
             .drop("_run", "_prior"))
 
@@ -156,7 +162,7 @@ def with_neighbours(df: DataFrame, by, order, value: str, axis: str | None = Non
     place.  Places are those of ``axis``, or row positions in the series.  One
     small table with a row per segment carries positions and both neighbours.
     """
-    df = df.withColumn("_rn", F.row_number().over(_local(by, order)))
+    df = _spread(df, by).withColumn("_rn", F.row_number().over(_local(by, order)))
     place = F.col(axis or "_rn").cast("double")
     point = F.when(F.col(value).isNotNull(), F.struct(place.alias("x"), F.col(value).alias("y")))
     when_present = F.when(F.col(value).isNotNull(), _order_struct(order))

@@ -3,7 +3,9 @@
 import functools
 
 import pytest
+from pyspark.sql import functions as F
 
+from millpond.operators import series
 from millpond.operators.series import segment
 from millpond.plans import sensors as S
 from tests.conftest import assert_same
@@ -77,3 +79,11 @@ def test_segments_follow_the_rows_not_the_clock(spark):
     cut = segment(rows.unionByName(far), ["machine_id"], ["ts"], 1000)
     sizes = [row["count"] for row in cut.groupBy("_seg").count().collect()]
     assert len(sizes) > 15 and max(sizes) < 3000
+
+
+def test_a_task_sorts_few_segments_of_a_long_series(spark):
+    rows = spark.range(20_000).selectExpr("'M1' AS machine_id", "id AS ts", "IF(id % 3 = 0, id, NULL) AS value")
+    cut = series.segment(rows, ["machine_id"], ["ts"], target_rows=500)
+    for out in (series.with_neighbours(cut, ["machine_id"], ["ts"], "value"), series.with_lag(cut, ["machine_id"], ["ts"], "value", "before")):
+        largest = out.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+        assert largest < 5_000
