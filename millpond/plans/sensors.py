@@ -603,9 +603,11 @@ def _hourly_means(df: DataFrame) -> DataFrame:
 
 
 def _first_peak(df: DataFrame) -> DataFrame:
-    t = F.col("temperature")
-    pick = F.min_by(F.struct("reading_id", "ts", "temperature"), F.struct((-t).alias("n"), "ts", "reading_id"))
-    return (df.where(t.isNotNull()).groupBy("machine_id").agg(pick.alias("_p"))
+    # The peaks are a hash aggregate; only readings at their machine's peak are sorted.
+    peaks = df.groupBy(F.col("machine_id").alias("_machine")).agg(F.max("temperature").alias("_max"))
+    at_peak = join_small(df, peaks, F.col("machine_id").eqNullSafe(F.col("_machine"))).where(F.col("temperature") == F.col("_max"))
+    pick = F.min_by(F.struct("reading_id", "ts", "temperature"), F.struct("ts", "reading_id"))
+    return (at_peak.groupBy("machine_id").agg(pick.alias("_p"))
             .select("machine_id", "_p.reading_id", "_p.ts", "_p.temperature"))
 
 

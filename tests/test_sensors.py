@@ -87,3 +87,8 @@ def test_a_task_sorts_few_segments_of_a_long_series(spark):
     for out in (series.with_neighbours(cut, ["machine_id"], ["ts"], "value"), series.with_lag(cut, ["machine_id"], ["ts"], "value", "before")):
         largest = out.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
         assert largest < 5_000
+
+
+def test_first_peak_sorts_only_readings_at_the_peak(spark, odd):
+    plan = S.first_peak_reading(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_max" in plan and "Join" in plan
