@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millpond.session import cut_lineage
+from millpond.session import cut_lineage, small_tasks
 
 SEG = "_seg"
 TARGET_SEGMENT_ROWS = 200_000
@@ -52,7 +52,8 @@ def segment(df: DataFrame, by: list[str], order: list, target_rows: int = TARGET
     parts = min((df if sized_by is None else sized_by).count() // target_rows + 1, MOST_SEGMENTS)
     if parts == 1:
         return cut_lineage(df.withColumn(SEG, F.lit(0)), "segments")
-    return cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn(SEG, F.spark_partition_id()), "segments")
+    with small_tasks(df.sparkSession, parts):
+        return cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn(SEG, F.spark_partition_id()), "segments")
 
 
 def _spread(df: DataFrame, by) -> DataFrame:

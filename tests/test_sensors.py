@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millpond.operators import series
 from millpond.operators.series import segment
 from millpond.plans import sensors as S
+from millpond.session import small_tasks
 from tests.conftest import assert_same
 
 CASES = [
@@ -89,6 +90,14 @@ def test_a_task_sorts_few_segments_of_a_long_series(spark):
         assert largest < 5_000
 
 
+def test_small_tasks_raise_the_partitions_only_inside(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    with small_tasks(spark, 1_000):
+        assert spark.conf.get(setting) == "1000"
+    assert spark.conf.get(setting) == before
+
+
 def test_first_peak_sorts_only_readings_at_the_peak(spark, odd):
     plan = S.first_peak_reading(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert "_max" in plan and "Join" in plan
