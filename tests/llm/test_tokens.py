@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from millpond.llm import packing, piece_encoding, piece_lengths, sequences
+from millpond.llm import encoding, packing, piece_encoding, piece_lengths, sequences
 from millpond.llm.encoding import plain_words, spaced_pieces, text_encoder
 from millpond.llm.jobs import tokenizer_file
 
@@ -36,6 +36,23 @@ def test_pieces_encode_like_whole_texts(name, pieces):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_common_words_stay_known_when_rare_ones_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", 50)
+    encoder, asked = encoding.TextEncoder(tokenizer_file("word_bpe_49k.json"), plain_words), []
+    tokenizer = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, pieces, **settings):
+            asked.extend(piece.strip() for piece in pieces)
+            return tokenizer.encode_batch_fast(pieces, **settings)
+
+    encoder.tokenizer = Recorder()
+    for k in range(20):
+        text = " common " + " ".join(f"rare{k}x{n}" for n in range(20))
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count("common") == 1 and len(encoder.known) + len(encoder.known_before) <= 150
+
+
 def test_token_files_round_trip(awkward, no_rows):
     files = sequences.write_token_files(awkward, tokenizer_file("byte_bpe_50k.json"), length=64)
     got = sorted((r.doc_id, r.start, np.frombuffer(bytes(r.ids), "<u4").tolist())
