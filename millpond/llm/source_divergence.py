@@ -12,11 +12,12 @@ work, and the exact counts that follow remove it.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from millpond.session import cut_lineage
 FIRST_LEVEL = 6  # bytes; each further level is twice as long
 MAP_BITS = 1 << 25
 BUCKET_BITS = 1 << 15  # bits in one row of Spark's bitmap functions
-HELD_COUNTS = 400_000  # counts and terms that one task holds at a time
+HELD_COUNTS = 400_000  # counts that one task holds before it adds them up, and after
 END = b" "  # closes a complete term; no term holds it
 
 # Letters and all bytes of non-ASCII characters are parts of terms, A-Z as a-z.
@@ -33,66 +34,124 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).islower() else byte + 32 if chr(by
               for byte in range(256))
 
 
+def _ended_terms(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray]:
+    """The terms of all texts in order, each with END, and how many every text has."""
+    texts = [text or b"" for text in texts]
+    folded = np.frombuffer(END.join([*texts, b""]).translate(_FOLD), np.uint8)
+    in_term = folded != ord(END)
+    kept = in_term.copy()
+    kept[1:] |= in_term[:-1]  # of the bytes between two terms, the first stays as END
+    data = folded[kept]
+    offsets = np.append(0, np.flatnonzero(data == ord(END)) + 1)
+    places = np.flatnonzero(kept & ~in_term)
+    upto = np.searchsorted(places, np.cumsum([len(text) + 1 for text in texts]))
+    terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return terms, np.diff(upto, prepend=0)
+
+
 def terms_of(text: bytes | None) -> list[bytes]:
     """The terms of a text in UTF-8, in order."""
-    return text.translate(_FOLD).split() if text else []
+    return [term[:-len(END)] for term in _ended_terms([text])[0].to_pylist()]
 
 
-class _Extended(dict):
-    """Maps a term to its prefix of the next level, or to None where a shorter prefix was rare or the term complete."""
+def _beginnings(terms: pa.Array, length: int | None) -> pa.Array:
+    return terms if length is None else pc.binary_slice(terms, 0, length)
 
-    def __init__(self, lang: str, length: int | None, reached: int, bitmap: bytes | None):
-        super().__init__()
-        self.length, self.reached, self.bitmap = length, reached, bitmap
-        self.seed = zlib.crc32(lang.encode() + b"\0")
 
-    def __missing__(self, term: bytes) -> bytes | None:
-        if len(self) >= HELD_COUNTS:
-            self.clear()
-        ended, found = term + END, None
-        if self.length is None or len(ended) > self.reached:
-            place = zlib.crc32(ended[:self.reached], self.seed) % MAP_BITS
-            if self.bitmap is None or self.bitmap[place >> 3] >> (place & 7) & 1:
-                found = ended[:self.length]
-        self[term] = found
-        return found
+class Level(NamedTuple):
+    """Which prefixes a scan counts: those of ``length`` bytes (None: whole terms) that begin with a known one.
 
+    ``bitmap`` marks the known prefixes of ``reached`` bytes (None: whole terms); without it all are known.
+    """
 
-def _counted(docs: DataFrame, keys: list[str], distinct: bool, extended: Callable[[str], _Extended]) -> DataFrame:
-    """Per ``keys`` and prefix, how many documents (or, not distinct, places) hold it.
-
-    Tasks add up what they can hold before anything is shuffled.
+    length: int | None
+    reached: int | None = None
+    bitmap: bytes | None = None
+
+    def prefixes(self, lang: str, terms: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The distinct prefixes of ``terms``, and the place among them for each term, -1 for terms that are not counted."""
+        places = np.full(len(terms), -1)
+        counted = np.arange(len(terms))
+        if self.bitmap is not None:
+            if self.reached:  # shorter terms are complete
+                counted = np.flatnonzero(pc.greater(pc.binary_length(terms), self.reached))
+            known = _beginnings(terms.take(pa.array(counted)), self.reached).dictionary_encode()
+            seed = zlib.crc32(lang.encode() + b"\0")
+            bits = np.array([zlib.crc32(prefix, seed) for prefix in known.dictionary.to_numpy(zero_copy_only=False)], np.int64) % MAP_BITS
+            marked = np.frombuffer(self.bitmap, np.uint8)[bits >> 3] >> (bits & 7) & 1
+            counted = counted[marked[known.indices.to_numpy()] == 1]
+        found = _beginnings(terms.take(pa.array(counted)), self.length).dictionary_encode()
+        places[counted] = found.indices.to_numpy()
+        return found.dictionary, places
+
+
+def counter(keys: list[str], distinct: bool, level: Level,
+            most: int = HELD_COUNTS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts, over batches of ``text`` and ``keys``, the documents (or, not distinct, places) that hold each prefix.
+
+    The first key is the language.  Counts are added up; those of more than ``most`` keys and prefixes are passed on early.
     """
 
-    def rows(counts: dict[tuple, Counter]) -> pa.RecordBatch:
-        prefixes, numbers, owner = [], [], []
-        for place, held in enumerate(counts.values()):
-            held.pop(None, None)
-            prefixes += held
-            numbers += held.values()
-            owner.append(np.full(len(held), place))
-        owner = np.concatenate(owner or [np.zeros(0, np.int64)])
-        groups = [pa.array([group[at] for group in counts], pa.string()).take(pa.array(owner)) for at in range(len(keys))]
-        return pa.RecordBatch.from_arrays([*groups, pa.array(prefixes, pa.binary()), pa.array(numbers, pa.int64())],
-                                          names=[*keys, "prefix", "n"])
+    def count_language(batch: pa.RecordBatch, lang: str) -> pa.Table:
+        numbers: dict[tuple, int] = {}
+        group = np.array([numbers.setdefault(row, len(numbers))
+                          for row in zip(*(column.to_pylist() for column in batch.columns[1:]))])
+        terms, n_terms = _ended_terms(batch.column(0).to_pylist())
+        terms = terms.dictionary_encode()
+        prefixes, places = level.prefixes(lang, terms.dictionary)
+        places = places[terms.indices.to_numpy()]
+        size = max(1, len(prefixes))
+        found = (np.repeat(np.arange(len(group)) if distinct else group, n_terms) * size + places)[places >= 0]
+        if distinct:
+            found.sort()
+            doc, place = np.divmod(found[np.diff(found, prepend=-1) > 0], size)
+            found = group[doc] * size + place
+        found, n = np.unique(found, return_counts=True)
+        owner, place = np.divmod(found, size)
+        groups = [pa.array(column, pa.string()).take(pa.array(owner)) for column in zip(*numbers)]
+        return pa.table([*groups, prefixes.take(pa.array(place)), pa.array(n, pa.int64())], [*keys, "prefix", "n"])
+
+    def rows(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part in counts.to_batches(max_chunksize=100_000):
+            *groups, prefix, n = part.columns
+            yield pa.RecordBatch.from_arrays([*groups, prefix.cast(pa.binary()), n], names=part.schema.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, Counter] = {}
-        prefixes: dict[str, _Extended] = {}
+        held, added = [], 0
         for batch in batches:
-            for text, *group in zip(*(column.to_pylist() for column in batch.columns)):
-                if group[0] not in prefixes:
-                    prefixes[group[0]] = extended(group[0])
-                terms, extend = terms_of(text), prefixes[group[0]].__getitem__
-                counts.setdefault(tuple(group), Counter()).update(
-                    set(map(extend, set(terms))) if distinct else map(extend, terms))
-            if sum(map(len, counts.values())) > HELD_COUNTS:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
+            for lang in batch.column(1).unique().to_pylist():
+                held.append(count_language(batch.filter(pc.equal(batch.column(1), lang)), lang))
+                added += len(held[-1])
+            if added > most:
+                held, added = [_summed(held, keys)], 0
+                if len(held[0]) > most:
+                    yield from rows(held.pop())
+        if held:
+            yield from rows(_summed(held, keys))
 
+    return count
+
+
+def _counted(docs: DataFrame, keys: list[str], distinct: bool, level: Level) -> DataFrame:
+    """Per ``keys`` and prefix, how many documents (or, not distinct, places) hold it."""
     schema = ", ".join(f"{key} string" for key in keys) + ", prefix binary, n long"
-    return docs.select("text", *keys).mapInArrow(count, schema).groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
+    return docs.select("text", *keys).mapInArrow(counter(keys, distinct, level), schema) \
+        .groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
+
+
+def _summed(counts: list[pa.Table], keys: list[str]) -> pa.Table:
+    """One row per ``keys`` and prefix."""
+    whole, code = pa.concat_tables(counts), 0
+    columns = [whole[name].combine_chunks().dictionary_encode() for name in [*keys, "prefix"]]
+    for column in columns:  # one number for all keys is grouped faster than texts
+        code = code * max(1, len(column.dictionary)) + column.indices.to_numpy().astype(np.int64)
+    sums = pa.table([pa.array(code), whole["n"]], ["code", "n"]).group_by("code", use_threads=False).aggregate([("n", "sum")])
+    code, parts = sums["code"].to_numpy(), []
+    for column in reversed(columns):
+        code, place = np.divmod(code, max(1, len(column.dictionary)))
+        parts.append(column.dictionary.take(pa.array(place)))
+    prefix, *groups = parts
+    return pa.table([*reversed(groups), prefix, sums["n_sum"]], [*keys, "prefix", "n"])
 
 
 def _bitmap(prefixes: DataFrame) -> bytes:
@@ -108,17 +167,16 @@ def _bitmap(prefixes: DataFrame) -> bytes:
 
 def common_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, prefix`` (a term and END) of all terms in at least ``min_docs`` documents of the language."""
-    length, reached, bitmap, kept = FIRST_LEVEL, 0, None, []
+    scan, kept = Level(FIRST_LEVEL), []
     while True:
         level = cut_lineage(
-            _counted(docs, ["lang"], True, lambda lang: _Extended(lang, length, reached, bitmap))
-            .where(F.col("n") >= min_docs), "common_prefixes")
+            _counted(docs, ["lang"], True, scan).where(F.col("n") >= min_docs), "common_prefixes")
         complete = F.endswith("prefix", F.lit(END))
         kept.append(level.where(complete).select("lang", "prefix"))
         unfinished = level.where(~complete)
         if unfinished.isEmpty():
             break
-        bitmap, reached, length = _bitmap(unfinished), length, 2 * length
+        scan = Level(2 * scan.length, scan.length, _bitmap(unfinished))
     terms = kept[0]
     for more in kept[1:]:
         terms = terms.unionByName(more)
@@ -152,7 +210,7 @@ def audit_sources(docs: DataFrame, *, min_docs: int = 10, top: int = 10) -> Data
     terms = cut_lineage(common_terms(docs, min_docs), "common_terms")
     bitmap = _bitmap(terms)
     # Every occurrence of the common terms, by source.
-    used = _counted(docs, ["lang", "source"], False, lambda lang: _Extended(lang, None, 1 << 62, bitmap)) \
+    used = _counted(docs, ["lang", "source"], False, Level(None, None, bitmap)) \
         .join(terms, ["lang", "prefix"], "left_semi")
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     used = cut_lineage(used, "term_counts")

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from millpond.llm import source_divergence
 from millpond.llm.source_divergence import audit_sources, common_terms, terms_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, prefix string, n int"
@@ -54,6 +56,24 @@ def test_equals_counting_everything(spark, min_docs):
     assert sorted(map(tuple, got.collect())) == expected(rows, min_docs, 3)
 
 
+@pytest.mark.parametrize("held", [5, 7])  # the made-up rows hold six pairs of language and term
+def test_counts_are_summed_or_passed_on_when_many_are_held(held):
+    docs = pa.table({"text": [b"a b%d c" % i for i in range(3000)], "lang": ["en", "de"] * 1500, "source": ["s"] * 3000})
+    count = source_divergence.counter(["lang", "source"], False, source_divergence.Level(None), held)
+    batches = list(count(iter(docs.to_batches(max_chunksize=100))))
+    got = Counter()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        got[row["lang"], row["source"], row["prefix"]] += row["n"]
+    assert got == Counter((lang, "s", term + b" ") for text, lang in zip(docs["text"].to_pylist(), docs["lang"].to_pylist())
+                          for term in terms_of(text))
+    assert (sum(batch.num_rows for batch in batches) == len(got)) == (held == 7)
+
+
+def test_terms_of_many_texts_are_cut_together():
+    terms, numbers = source_divergence._ended_terms([b"Ab, c", None, b"", b"..", b"d", b"e f "])
+    assert terms.to_pylist() == [b"ab ", b"c ", b"d ", b"e ", b"f "] and numbers.tolist() == [2, 0, 0, 0, 1, 2]
+
+
 def test_no_rows(spark):
     assert audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
