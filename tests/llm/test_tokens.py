@@ -36,9 +36,10 @@ def test_pieces_encode_like_whole_texts(name, pieces):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_common_words_stay_known_when_rare_ones_fill_the_memory(monkeypatch):
+@pytest.mark.parametrize("name, pieces", [("byte_bpe_50k.json", spaced_pieces), ("word_bpe_49k.json", plain_words)])
+def test_common_words_stay_known_when_rare_ones_fill_the_memory(monkeypatch, name, pieces):
     monkeypatch.setattr(encoding, "REMEMBERED_PIECES", 50)
-    encoder, asked = encoding.TextEncoder(tokenizer_file("word_bpe_49k.json"), plain_words), []
+    encoder, asked = encoding.TextEncoder(tokenizer_file(name), pieces), []
     tokenizer = encoder.tokenizer
 
     class Recorder:
